@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast hint for a side whose row count is bounded by construction.
+
+    ``max_rows`` documents the bound the caller relies on (a one-row total, a fixed
+    dimension, one row per bucket). Sides without such a bound are left to the planner,
+    which broadcasts only below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise
+    uses a sort-merge join (adaptive execution may still switch at run time).
+    """
+    if max_rows <= 0:
+        raise ValueError("max_rows must be positive")
+    return F.broadcast(df) if max_rows <= 1_000_000 else df
