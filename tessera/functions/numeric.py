@@ -1,20 +1,23 @@
 """Exact rounding of ratios and percentages.
 
-Ratios of integers are computed in decimal arithmetic, so half-up and half-even
-rounding are exact and do not depend on binary floating point.
+Ratios of integers are rounded with integer arithmetic on ``decimal(38,0)``, so half-up
+and half-even results are exact and never depend on binary floating point or on the
+scale Spark picks for a decimal division.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+_WIDE = "decimal(38,0)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _dec(c) -> Column:
-    return _col(c).cast("decimal(20,0)")
+def _wide(c) -> Column:
+    return _col(c).cast(_WIDE)
 
 
 def half_up(c, scale: int = 0, out: str | None = None) -> Column:
@@ -23,18 +26,31 @@ def half_up(c, scale: int = 0, out: str | None = None) -> Column:
     return r.cast(out) if out else r
 
 
+def _scaled(k: Column, scale: int, out: str | None) -> Column:
+    if scale == 0:
+        return k.cast(out or "bigint")
+    return (k.cast(f"decimal(38,{scale})") / F.lit(10 ** scale).cast(_WIDE)).cast(out or f"decimal(20,{scale})")
+
+
 def ratio_half_up(num, den, scale: int = 0, out: str | None = None, factor: int = 1) -> Column:
-    """``factor * num / den`` rounded half-up to ``scale`` places; NULL when ``den`` is 0 or NULL."""
-    q = (_dec(num) * F.lit(factor)) / F.when(_dec(den) != 0, _dec(den))
-    r = F.round(q, scale)
-    return r.cast(out or (f"decimal(20,{scale})" if scale else "bigint"))
+    """``factor * num / den`` rounded half away from zero to ``scale`` places, exactly.
+    NULL when ``den`` is 0 or NULL; ``den`` must be positive otherwise."""
+    n, d = _wide(num), _wide(den)
+    m = F.lit(2 * factor * 10 ** scale).cast(_WIDE)
+    mag = ((F.abs(n) * m + d) / (F.lit(2).cast(_WIDE) * d))
+    k = F.floor(mag) * F.signum(n).cast(_WIDE)
+    return _scaled(F.when(d != 0, k), scale, out)
 
 
 def ratio_half_even(num, den, scale: int = 0, out: str | None = None, factor: int = 1) -> Column:
-    """``factor * num / den`` rounded half-to-even; NULL when ``den`` is 0 or NULL."""
-    q = (_dec(num) * F.lit(factor)) / F.when(_dec(den) != 0, _dec(den))
-    r = F.bround(q, scale)
-    return r.cast(out or (f"decimal(20,{scale})" if scale else "bigint"))
+    """``factor * num / den`` rounded half-to-even, exactly; NULL when ``den`` is 0 or NULL.
+    ``num`` must be non-negative and ``den`` positive."""
+    n = _wide(num) * F.lit(factor * 10 ** scale).cast(_WIDE)
+    d = _wide(den)
+    q = F.floor(n / d)
+    r = n - q * d
+    k = (F.when(r * 2 > d, q + 1).when((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1), q + 1).otherwise(q))
+    return _scaled(F.when(d != 0, k), scale, out)
 
 
 def pct_half_up(num, den, scale: int = 0, out: str | None = None) -> Column:

@@ -46,7 +46,7 @@ def orphan_rows_of(df: DataFrame, other: DataFrame, key: str, other_key: str | N
     """Whole rows of ``df`` whose key matches no row of ``other`` (an anti join; repeats
     stay separate rows)."""
     other_key = other_key or key
-    return df.join(other.select(F.col(other_key).alias(key)).distinct(), key, "left_anti")
+    return df.join(other.select(F.col(other_key).alias(key)).distinct(), key, "left_anti").select(*df.columns)
 
 
 def compare_join_kinds(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
