@@ -26,7 +26,8 @@ PAID = (BASIC, PRO, ANNUAL)
 # Credit given when a basic monthly payment is followed by an upgrade payment.
 UPGRADE_CREDIT = "9.90"
 
-_BY_CUSTOMER = Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
+def _by_customer():
+    return Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
 
 
 def events(log: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def _events(spark: SparkSession, root: str, until: dt.date | None = None) -> Dat
 
 def with_next(ev: DataFrame) -> DataFrame:
     """Adds the customer's next event: ``next_plan_id`` and ``next_start``."""
-    return (ev.withColumn("next_plan_id", F.lead("plan_id").over(_BY_CUSTOMER))
-              .withColumn("next_start", F.lead("start_date").over(_BY_CUSTOMER)))
+    return (ev.withColumn("next_plan_id", F.lead("plan_id").over(_by_customer()))
+              .withColumn("next_start", F.lead("start_date").over(_by_customer())))
 
 
 def subscriber_count(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +98,7 @@ SELECT customers, churn_events, {ratio_half_up_sql('churn_events', 'customers',
 
 
 def _nth(ev: DataFrame) -> DataFrame:
-    return ev.withColumn("n", F.row_number().over(_BY_CUSTOMER))
+    return ev.withColumn("n", F.row_number().over(_by_customer()))
 
 
 def immediate_churn(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,6 @@ from tessera.sources import read_table
 
 REPAIR_YEARS = 18
 AS_OF = dt.date(2020, 8, 1)
-_OPEN = F.lit(OPEN_END)
 
 # Keys that must be unique before the corrected tables are published.
 TABLE_KEYS = {
@@ -123,7 +122,7 @@ def current_rows(spark: SparkSession, root: str) -> DataFrame:
     jh = read_table(spark, root, "job_history").select("employee_id", "to_date", F.lit("job_history").alias("history"),
                                                        "kind")
     u = sal.unionByName(jh)
-    is_open = F.col("to_date") == _OPEN
+    is_open = F.col("to_date") == F.lit(OPEN_END)
     return u.groupBy("history", "kind").agg(
         F.count_if(is_open).alias("open_rows"),
         F.count_distinct(F.when(is_open, F.col("employee_id"))).alias("employees"),
@@ -138,13 +137,14 @@ SELECT history, kind, count(*) FILTER (WHERE to_date = DATE '9999-01-01') AS ope
 FROM u GROUP BY 1, 2
 """
 
-_BY_EMP = Window.partitionBy("employee_id").orderBy("from_date")
+def _by_emp():
+    return Window.partitionBy("employee_id").orderBy("from_date")
 
 
 def salary_changes_of(sal: DataFrame) -> DataFrame:
     """Every version with the previous amount and the percentage change from it (the old
     amount is the divisor)."""
-    prev = F.lag("amount").over(_BY_EMP)
+    prev = F.lag("amount").over(_by_emp())
     return sal.select("employee_id", "from_date", "to_date", "amount", prev.alias("previous_amount")).withColumn(
         "pct_change", pct_half_up(F.col("amount") - F.col("previous_amount"), "previous_amount", 2, "decimal(12,2)"))
 
@@ -164,8 +164,8 @@ def previous_salary_of(sal: DataFrame) -> DataFrame:
     """Per employee: the reference version (the open one, else the latest), the version
     before it, and whether the employee has left. ``lag`` runs before any filter."""
     w_desc = Window.partitionBy("employee_id").orderBy(F.col("from_date").desc())
-    v = (sal.withColumn("previous_amount", F.lag("amount").over(_BY_EMP))
-            .withColumn("__is_open", F.col("to_date") == _OPEN)
+    v = (sal.withColumn("previous_amount", F.lag("amount").over(_by_emp()))
+            .withColumn("__is_open", F.col("to_date") == F.lit(OPEN_END))
             .withColumn("__any_open", F.max("__is_open").over(Window.partitionBy("employee_id")))
             .withColumn("__rn", F.row_number().over(w_desc)))
     ref = v.filter(F.when(F.col("__any_open"), F.col("__is_open")).otherwise(F.col("__rn") == 1))
@@ -207,15 +207,15 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     A change whose employee already has an open row starting on the effective date is
     already applied and is skipped, so applying a batch twice equals applying it once.
     """
-    open_rows = history.filter(F.col("to_date") == _OPEN)
+    open_rows = history.filter(F.col("to_date") == F.lit(OPEN_END))
     applied = open_rows.select("employee_id", F.col("from_date").alias("effective_date"))
     todo = changes.join(applied, ["employee_id", "effective_date"], "left_anti")
     closing = todo.select("employee_id", F.col("effective_date").alias("__eff"))
     merged = (history.join(closing, "employee_id", "left")
                      .select("employee_id", "amount", "from_date",
-                             F.when((F.col("to_date") == _OPEN) & F.col("__eff").isNotNull(), F.col("__eff"))
+                             F.when((F.col("to_date") == F.lit(OPEN_END)) & F.col("__eff").isNotNull(), F.col("__eff"))
                               .otherwise(F.col("to_date")).alias("to_date")))
-    added = todo.select("employee_id", "amount", F.col("effective_date").alias("from_date"), _OPEN.alias("to_date"))
+    added = todo.select("employee_id", "amount", F.col("effective_date").alias("from_date"), F.lit(OPEN_END).alias("to_date"))
     return merged.unionByName(added)
 
 
@@ -231,7 +231,7 @@ def write_applied_changes(history: DataFrame, changes: DataFrame, path: str) ->
 def snapshot_from(emp: DataFrame, sal: DataFrame, jh: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Per current employee: names, gender, title, salary, department, manager, latest
     rise and three tenures as of ``as_of``. Inputs carry reporting-calendar dates."""
-    is_open = F.col("to_date") == _OPEN
+    is_open = F.col("to_date") == F.lit(OPEN_END)
     rise = (salary_changes_of(sal).filter(is_open)
             .select("employee_id", F.col("amount").alias("salary"), F.col("pct_change").alias("rise_pct")))
     title = jh.filter((F.col("kind") == "title") & is_open).select(
