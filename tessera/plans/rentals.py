@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.functions import title_words
 from tessera.functions.numeric import pct_half_up, ratio_half_even
 from tessera.plans.sqlbits import ratio_half_up_sql
+from tessera.session import materialize
 from tessera.sources import read_table
 
 # --------------------------------------------------------------------- base tables
@@ -360,10 +361,10 @@ def actor_recommendations_from(inter: DataFrame, bridge: DataFrame, tops: DataFr
 
 
 def actor_recommendations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    inter = _inter(spark, root)
+    inter = materialize(_inter(spark, root))
     bridge = actor_bridge(read_table(spark, root, "film"))
     aff = affinity(inter)
-    catrecs = category_recommendations_from(inter, aff, top_categories_from(aff, 2), k)
+    catrecs = materialize(category_recommendations_from(inter, aff, top_categories_from(aff, 2), k))
     return actor_recommendations_from(inter, bridge, top_actor_from(inter, bridge), catrecs, k)
 
 
@@ -398,8 +399,8 @@ def insight_texts(first: DataFrame, second: DataFrame, actor: DataFrame) -> Data
 
 def insight_messages(spark: SparkSession, root: str) -> DataFrame:
     """Three personalised sentences per customer with a top category."""
-    inter = _inter(spark, root)
-    aff = affinity(inter)
+    inter = materialize(_inter(spark, root))
+    aff = materialize(affinity(inter))
     top = top_categories_from(aff, 2)
     bridge = actor_bridge(read_table(spark, root, "film"))
     return insight_texts(first_category_insights_from(aff, top), second_category_share_from(aff, top),
@@ -416,11 +417,12 @@ def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3) -> DataFrame:
     """The campaign table: one row per customer with two top categories, a favourite
     actor, recommendations in each of the three, and three insight sentences. Customers
     missing any part are dropped."""
-    aff = affinity(inter)
-    top = top_categories_from(aff, 2)
+    inter = materialize(inter)
+    aff = materialize(affinity(inter))
+    top = materialize(top_categories_from(aff, 2))
     bridge = actor_bridge(film)
-    catrecs = category_recommendations_from(inter, aff, top, k)
-    tops = top_actor_from(inter, bridge)
+    catrecs = materialize(category_recommendations_from(inter, aff, top, k))
+    tops = materialize(top_actor_from(inter, bridge))
     actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k)
     c1 = _slots(catrecs.filter(F.col("category_rank") == 1), "cat1_reco", k).join(
         top.filter(F.col("category_rank") == 1).select("customer_id", F.col("category").alias("cat_1")), "customer_id")

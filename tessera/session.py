@@ -41,14 +41,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be a shared file system. It is read from the session; a
     local default is set only when nothing is configured (single-machine use and tests).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        try:
+            root = spark.conf.get("spark.checkpoint.dir")
+        except Exception:
+            root = None
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"tessera-ckpt-{uuid.uuid4().hex[:8]}")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Computes ``df`` once and writes it as Parquet below the checkpoint folder, cutting
+    its lineage (one job, no recomputation; later reads are pruned column scans).
+
+    Used for stages that a job reads many times: later stages read the stored rows
+    instead of recomputing the joins behind them, plans stay small, and a lost executor
+    costs only the stage it was running.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stages")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh location below the checkpoint folder for a job's intermediate tables."""
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex[:12]])
