@@ -710,3 +710,38 @@ def signups_by_week(registrations: DataFrame, anchor: dt.date = dt.date(2021, 1,
     from tessera.functions import period_start
     return (registrations.groupBy(period_start("registration_date", anchor).alias("week_start"))
                          .agg(F.count_distinct("runner_id").alias("runners")))
+
+
+_NUMBERED_CTE = f"""
+{_PARSED_CTE.strip()},
+nl AS (SELECT pl.*, row_number() OVER (PARTITION BY order_id ORDER BY pizza_id ASC NULLS FIRST, exclusions, extras,
+                                       customer_id, order_time) AS line_no FROM pl),
+ml AS (SELECT nl.*, m.pizza_name, m.toppings FROM nl JOIN pizza_menu m USING (pizza_id))"""
+
+ORDER_LINE_LABELS_SQL = f"""
+WITH {_NUMBERED_CTE},
+ex AS (SELECT order_id, line_no, unnest(exclusions) AS id, generate_subscripts(exclusions, 1) AS pos FROM ml),
+exn AS (SELECT ex.order_id, ex.line_no, string_agg(t.topping_name, ', ' ORDER BY ex.pos) AS names
+        FROM ex JOIN toppings t ON t.topping_id = ex.id GROUP BY 1, 2),
+xt AS (SELECT order_id, line_no, unnest(extras) AS id, generate_subscripts(extras, 1) AS pos FROM ml),
+xtn AS (SELECT xt.order_id, xt.line_no, string_agg(t.topping_name, ', ' ORDER BY xt.pos) AS names
+        FROM xt JOIN toppings t ON t.topping_id = xt.id GROUP BY 1, 2)
+SELECT ml.order_id, CAST(ml.line_no AS INTEGER) AS line_no,
+       ml.pizza_name || coalesce(' - Exclude ' || exn.names, '') || coalesce(' - Extra ' || xtn.names, '') AS label
+FROM ml LEFT JOIN exn USING (order_id, line_no) LEFT JOIN xtn USING (order_id, line_no)
+"""
+
+INGREDIENT_LISTS_SQL = f"""
+WITH {_NUMBERED_CTE},
+ef AS (SELECT order_id, line_no, pizza_name,
+              list_concat(list_filter(list_distinct({id_list_sql('toppings')}), lambda x: NOT list_contains(exclusions, x)),
+                          extras) AS eff FROM ml),
+u AS (SELECT order_id, line_no, unnest(eff) AS id FROM ef),
+c AS (SELECT u.order_id, u.line_no, t.topping_id, t.topping_name, count(*) AS n
+      FROM u JOIN toppings t ON t.topping_id = u.id GROUP BY 1, 2, 3, 4),
+s AS (SELECT order_id, line_no,
+             string_agg(CASE WHEN n > 1 THEN CAST(n AS VARCHAR) || 'x ' || topping_name ELSE topping_name END, ', '
+                        ORDER BY lower(topping_name), topping_id) AS txt FROM c GROUP BY 1, 2)
+SELECT ef.order_id, CAST(ef.line_no AS INTEGER) AS line_no, ef.pizza_name || ': ' || coalesce(s.txt, '') AS ingredients
+FROM ef LEFT JOIN s USING (order_id, line_no)
+"""
