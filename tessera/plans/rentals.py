@@ -58,10 +58,14 @@ ENRICH_RENTALS_SQL = f"WITH {_INTER_CTE} SELECT * FROM inter"
 
 
 def affinity(inter: DataFrame) -> DataFrame:
-    """Rentals, latest rental and distinct films per customer and category."""
-    return inter.groupBy("customer_id", "category").agg(
-        F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("latest"),
-        F.count_distinct("film_id").alias("films"))
+    """Rentals, latest rental and distinct films per customer and category.
+
+    Two plain hash aggregations (per film, then per category) instead of a distinct
+    count, which would expand every row once per aggregate."""
+    per_film = inter.groupBy("customer_id", "category", "film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("rental_date").alias("latest"))
+    return per_film.groupBy("customer_id", "category").agg(
+        F.sum("n").alias("rentals"), F.max("latest").alias("latest"), F.count(F.lit(1)).alias("films"))
 
 
 def category_affinity(spark: SparkSession, root: str) -> DataFrame:
@@ -299,22 +303,28 @@ SELECT customer_id, category_rank, category, reco_rank, film_id, title, populari
 
 
 def actor_bridge(film: DataFrame) -> DataFrame:
-    """Distinct (film, actor) pairs with the actor's names, from the films' actor lists."""
-    return (film.select("film_id", F.explode("actors").alias("a"))
-                .select("film_id", F.col("a.actor_id").alias("actor_id"), F.col("a.first_name").alias("first_name"),
+    """Distinct (film, actor) pairs from the films' actor lists."""
+    return film.select("film_id", F.explode("actors.actor_id").alias("actor_id")).distinct()
+
+
+def actor_names(film: DataFrame) -> DataFrame:
+    """One row per actor with the names stored for that id."""
+    return (film.select(F.explode("actors").alias("a"))
+                .select(F.col("a.actor_id").alias("actor_id"), F.col("a.first_name").alias("first_name"),
                         F.col("a.last_name").alias("last_name"))
-                .dropDuplicates(["film_id", "actor_id"]))
+                .dropDuplicates(["actor_id"]))
 
 
-def top_actor_from(inter: DataFrame, bridge: DataFrame) -> DataFrame:
+def top_actor_from(inter: DataFrame, bridge: DataFrame, names: DataFrame) -> DataFrame:
     """Each customer's favourite actor: rentals desc, latest desc, first name, last name,
-    actor id. Interactions are reduced to (customer, film) first."""
+    actor id. Interactions are reduced to (customer, film) first and aggregated on ids
+    only; names join afterwards from the small actor table."""
     per_film = inter.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("n"),
                                                            F.max("rental_date").alias("latest"))
     per_actor = (per_film.join(bridge, "film_id")
                  .groupBy("customer_id", "actor_id")
-                 .agg(F.sum("n").alias("rentals"), F.max("latest").alias("latest"),
-                      F.min("first_name").alias("first_name"), F.min("last_name").alias("last_name")))
+                 .agg(F.sum("n").alias("rentals"), F.max("latest").alias("latest"))
+                 .join(names, "actor_id"))
     w = Window.partitionBy("customer_id").orderBy(F.col("rentals").desc(), F.col("latest").desc(),
                                                   F.col("first_name").asc(), F.col("last_name").asc(),
                                                   F.col("actor_id").asc())
@@ -325,7 +335,8 @@ def top_actor_from(inter: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def top_actor(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's favourite actor by rentals, with fixed tie-breaks."""
-    return top_actor_from(_inter(spark, root), actor_bridge(read_table(spark, root, "film")))
+    film = read_table(spark, root, "film")
+    return top_actor_from(_inter(spark, root), actor_bridge(film), actor_names(film))
 
 
 _ACTOR_CTE = """
@@ -362,10 +373,11 @@ def actor_recommendations_from(inter: DataFrame, bridge: DataFrame, tops: DataFr
 
 def actor_recommendations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     inter = materialize(_inter(spark, root))
-    bridge = actor_bridge(read_table(spark, root, "film"))
+    film = read_table(spark, root, "film")
+    bridge = actor_bridge(film)
     aff = affinity(inter)
     catrecs = materialize(category_recommendations_from(inter, aff, top_categories_from(aff, 2), k))
-    return actor_recommendations_from(inter, bridge, top_actor_from(inter, bridge), catrecs, k)
+    return actor_recommendations_from(inter, bridge, top_actor_from(inter, bridge, actor_names(film)), catrecs, k)
 
 
 ACTOR_RECOMMENDATIONS_SQL = f"""
@@ -402,9 +414,9 @@ def insight_messages(spark: SparkSession, root: str) -> DataFrame:
     inter = materialize(_inter(spark, root))
     aff = materialize(affinity(inter))
     top = top_categories_from(aff, 2)
-    bridge = actor_bridge(read_table(spark, root, "film"))
+    film = read_table(spark, root, "film")
     return insight_texts(first_category_insights_from(aff, top), second_category_share_from(aff, top),
-                         top_actor_from(inter, bridge))
+                         top_actor_from(inter, actor_bridge(film), actor_names(film)))
 
 
 def _slots(recs: DataFrame, prefix: str, k: int = 3, by: list[str] | None = None) -> DataFrame:
@@ -422,7 +434,7 @@ def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3) -> DataFrame:
     top = materialize(top_categories_from(aff, 2))
     bridge = actor_bridge(film)
     catrecs = materialize(category_recommendations_from(inter, aff, top, k))
-    tops = materialize(top_actor_from(inter, bridge))
+    tops = materialize(top_actor_from(inter, bridge, actor_names(film)))
     actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k)
     c1 = _slots(catrecs.filter(F.col("category_rank") == 1), "cat1_reco", k).join(
         top.filter(F.col("category_rank") == 1).select("customer_id", F.col("category").alias("cat_1")), "customer_id")

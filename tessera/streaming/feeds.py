@@ -16,9 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.functions import is_none_text
 from tessera.session import checkpoint_root
@@ -150,65 +148,59 @@ def stream_category_affinity(spark: SparkSession, root: str, out: str | None = N
 
 # ------------------------------------------------------------------ hourly items
 
-HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, items BIGINT, orders BIGINT, finished BOOLEAN"
-HOURLY_STATE = "items LONG, order_ids ARRAY<LONG>"
-# Lines may arrive days after their order time; state for an hour is kept this long.
+HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, items BIGINT, orders BIGINT"
+HOURLY_ITEMS_SCHEMA = "window_start TIMESTAMP_NTZ, items BIGINT"
+HOURLY_ORDERS_SCHEMA = "window_start TIMESTAMP_NTZ, orders BIGINT"
+# Lines may arrive days after their order time; an order seen in an hour is remembered
+# this long, so a late line of an already counted order is not counted again.
 HOURLY_LATENESS = "7 days"
 
 
-def _hourly_update_fn(lateness_ms: int):
-    """The per-hour state function. It is built as a closure so that it is shipped to
-    the Python workers by value and needs nothing but pandas there."""
-
-    def update(key, batches, state):
-        # Per hour window: add the new lines, remember the hour's order ids (bounded by
-        # the orders of one hour) and emit the updated totals. Once the watermark passes
-        # the window end plus the lateness, emit a finished row and drop the state.
-        start = key[0]
-        if state.hasTimedOut:
-            items, ids = state.get
-            state.remove()
-            yield pd.DataFrame({"window_start": [start], "window_end": [start + pd.Timedelta(hours=1)],
-                                "items": [items], "orders": [len(ids)], "finished": [True]})
-            return
-        items, ids = state.get if state.exists else (0, [])
-        seen = set(ids)
-        start_ms = None
-        for pdf in batches:
-            items += len(pdf)
-            seen.update(int(x) for x in pdf["order_id"])
-            start_ms = int(pdf["start_ms"].iloc[0])
-        state.update((items, sorted(seen)))
-        state.setTimeoutTimestamp(start_ms + 3_600_000 + lateness_ms)
-        yield pd.DataFrame({"window_start": [start], "window_end": [pd.Timestamp(start) + pd.Timedelta(hours=1)],
-                            "items": [items], "orders": [len(seen)], "finished": [False]})
-
-    return update
+def _hour_windows(lines: DataFrame) -> DataFrame:
+    return lines.select("order_id", "order_time",
+                        F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("window_start"))
 
 
 def hourly_items_stream(lines: DataFrame) -> DataFrame:
-    """Order lines and distinct orders per calendar hour of order time."""
-    # Watermarks need a zoned timestamp: the wall-clock order time is read in the
-    # session time zone, and the window start in the same zone sets the state timeout.
-    keyed = (lines.select("order_id", "order_time")
-                  .withColumn("event_time", F.col("order_time").cast("timestamp"))
-                  .withWatermark("event_time", HOURLY_LATENESS)
-                  .withColumn("window_start", F.date_trunc("hour", "order_time").cast("timestamp_ntz"))
-                  .withColumn("start_ms", F.unix_millis(F.col("window_start").cast("timestamp"))))
-    lateness_ms = int(pd.Timedelta(HOURLY_LATENESS).total_seconds() * 1000)
-    return keyed.groupBy("window_start").applyInPandasWithState(
-        _hourly_update_fn(lateness_ms), HOURLY_SCHEMA, HOURLY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    """Lines per calendar hour of order time (one small state row per hour)."""
+    return _hour_windows(lines).groupBy("window_start").agg(F.count(F.lit(1)).alias("items"))
+
+
+def hourly_orders_stream(lines: DataFrame) -> DataFrame:
+    """Distinct orders per calendar hour: each (order, hour) is kept once while the
+    watermark allows late lines, then counted per hour. Streaming aggregation has no
+    exact distinct count, so the de-duplication state does that job."""
+    # Watermarks need a zoned timestamp; the wall-clock order time is read in the
+    # session time zone, which only shifts when state is dropped, never the counts.
+    keyed = (_hour_windows(lines).withColumn("event_time", F.col("order_time").cast("timestamp"))
+             .withWatermark("event_time", HOURLY_LATENESS))
+    once = keyed.dropDuplicatesWithinWatermark(["order_id", "window_start"])
+    return once.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def maintain_hourly_items(spark: SparkSession, source: str, table: str, checkpoint: str,
                           files_per_trigger: int | None = None) -> None:
-    run_to_end(hourly_items_stream(read_stream(spark, source, "pizza_orders", files_per_trigger)), table, checkpoint)
+    """Runs the two hourly streams (lines and orders) into ``table/items`` and
+    ``table/orders``, each with its own checkpoint."""
+    run_to_end(hourly_items_stream(read_stream(spark, source, "pizza_orders", files_per_trigger)),
+               f"{table}/items", f"{checkpoint}/items")
+    run_to_end(hourly_orders_stream(read_stream(spark, source, "pizza_orders", files_per_trigger)),
+               f"{table}/orders", f"{checkpoint}/orders")
+
+
+def read_hourly_items(spark: SparkSession, table: str) -> DataFrame:
+    """Current hourly totals: the newest line and order counts of every hour window."""
+    items = read_upserts(spark, f"{table}/items", ["window_start"], HOURLY_ITEMS_SCHEMA)
+    orders = read_upserts(spark, f"{table}/orders", ["window_start"], HOURLY_ORDERS_SCHEMA)
+    return (items.join(orders, "window_start", "left")
+                 .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                         "items", F.coalesce("orders", F.lit(0)).alias("orders")))
 
 
 def stream_hourly_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     table, ckpt = _locations(spark, "hourly_items", out)
     maintain_hourly_items(spark, stream_source(root, "pizza_orders"), table, ckpt)
-    return read_upserts(spark, table, ["window_start"], HOURLY_SCHEMA).drop("finished")
+    return read_hourly_items(spark, table)
 
 
 # Plain-SQL statements of the final state each stream reaches once the whole table has

@@ -57,11 +57,9 @@ def test_stream_restart_equals_batch(spark, small_root, tmp_path, name, table, k
     maintain(spark, landing, out, ckpt, files_per_trigger=1)
     _move(paths, landing, 4)
     maintain(spark, landing, out, ckpt, files_per_trigger=1)
-    got = feeds.read_upserts(spark, out, keys, schema)
+    got = (feeds.read_hourly_items(spark, out) if table == "hourly" else feeds.read_upserts(spark, out, keys, schema))
     direct = {"kpis": feeds.stream_runner_kpis, "plan": feeds.stream_current_plan,
               "hourly": feeds.stream_hourly_items}[batch](spark, small_root, str(tmp_path / "one-go"))
-    if "finished" in got.columns:
-        got = got.drop("finished")
     assert got.count() > 0
     assert _equal(got.select(*direct.columns), direct)
 
