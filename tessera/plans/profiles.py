@@ -357,3 +357,32 @@ SELECT 'film' AS side, CAST(degree AS BIGINT) AS degree, count(*) AS entities FR
 UNION ALL
 SELECT 'actor', CAST(degree AS BIGINT), count(*) FROM ad GROUP BY 2
 """
+
+
+def inventory_film_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct film ids only in inventory, only in film, and in both: the second key
+    check before rentals are joined through inventory to films."""
+    return K.key_overlap_counts(read_table(spark, root, "inventory"), read_table(spark, root, "film"), "film_id")
+
+
+INVENTORY_FILM_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT film_id AS k FROM inventory WHERE film_id IS NOT NULL),
+r AS (SELECT DISTINCT film_id AS k FROM film WHERE film_id IS NOT NULL)
+SELECT (SELECT count(*) FROM l WHERE k NOT IN (SELECT k FROM r)) AS left_only,
+       (SELECT count(*) FROM r WHERE k NOT IN (SELECT k FROM l)) AS right_only,
+       (SELECT count(*) FROM l WHERE k IN (SELECT k FROM r)) AS both
+"""
+
+
+def current_salary_range(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest current salary and the spread between them."""
+    vals = _current_amounts(spark, root)
+    return (vals.agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("min_amount"),
+                     F.max("amount").alias("max_amount"))
+                .withColumn("range_amount", F.col("max_amount") - F.col("min_amount")))
+
+
+CURRENT_SALARY_RANGE_SQL = """
+SELECT count(*) AS n, min(amount) AS min_amount, max(amount) AS max_amount, max(amount) - min(amount) AS range_amount
+FROM salary WHERE to_date = DATE '9999-01-01'
+"""

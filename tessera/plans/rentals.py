@@ -477,3 +477,17 @@ def run_campaign(spark: SparkSession, input_root: str, output_root: str) -> dict
     }
     campaign_from(interactions(rental, inventory, film), film).write.mode("overwrite").parquet(paths["campaign"])
     return {"paths": paths, "coverage": coverage}
+
+
+def customer_rental_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Interactions per customer and the number of categories they rented in: the
+    denominators of the share and standing figures in the campaign sentences."""
+    aff = affinity(_inter(spark, root))
+    return aff.groupBy("customer_id").agg(F.sum("rentals").cast("bigint").alias("rentals"),
+                                          F.count(F.lit(1)).alias("categories"))
+
+
+CUSTOMER_RENTAL_TOTALS_SQL = f"""
+WITH {_AFF_CTE}
+SELECT customer_id, CAST(sum(rentals) AS BIGINT) AS rentals, count(*) AS categories FROM aff GROUP BY 1
+"""
