@@ -54,6 +54,12 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return number_lines(parse_lines(raw))
 
 
+def _once(raw: DataFrame) -> DataFrame:
+    """Courier rows with exact repeats removed. Rows that share an order id are copies,
+    so whole-row distinct (a hash aggregation) leaves one row per order."""
+    return raw.distinct()
+
+
 def _parsed_runner(raw: DataFrame) -> DataFrame:
     return raw.select(
         "order_id", "runner_id",
@@ -75,11 +81,12 @@ def _unreadable_reason(p: DataFrame) -> Column:
 def deliveries(raw: DataFrame) -> DataFrame:
     """One typed row per order handed to a courier.
 
-    Rows with equal ``order_id`` are copies, so repeats collapse on the key alone.
+    Rows with equal ``order_id`` are copies, so removing exact repeats leaves one row
+    per order.
     Rows whose pickup, distance or duration is present but unreadable are left out
     (see :func:`quarantined_deliveries`).
     """
-    p = _parsed_runner(raw.dropDuplicates(["order_id"]))
+    p = _parsed_runner(_once(raw))
     return (p.filter(_unreadable_reason(p).isNull())
              .select("order_id", "runner_id", "pickup_time", "distance_km", "duration_min", "cancellation",
                      F.col("cancellation").isNull().alias("delivered")))
@@ -87,14 +94,14 @@ def deliveries(raw: DataFrame) -> DataFrame:
 
 def parsed_deliveries(raw: DataFrame) -> DataFrame:
     """Like :func:`deliveries` but keeps every order; unreadable values become NULL."""
-    p = _parsed_runner(raw.dropDuplicates(["order_id"]))
+    p = _parsed_runner(_once(raw))
     return p.select("order_id", "runner_id", "pickup_time", "distance_km", "duration_min", "cancellation",
                     F.col("cancellation").isNull().alias("delivered"))
 
 
 def quarantined_deliveries(raw: DataFrame) -> DataFrame:
     """Courier rows that cannot be read, with the raw values and a reason."""
-    p = _parsed_runner(raw.dropDuplicates(["order_id"]))
+    p = _parsed_runner(_once(raw))
     return (p.withColumn("reason", _unreadable_reason(p)).filter(F.col("reason").isNotNull())
              .select("order_id", "runner_id", F.col("raw_pickup_time").alias("pickup_time"),
                      F.col("raw_distance").alias("distance"), F.col("raw_duration").alias("duration"),
@@ -219,7 +226,7 @@ FROM pizza_orders GROUP BY 1, 2
 
 def deliveries_per_runner(spark: SparkSession, root: str) -> DataFrame:
     """Per courier: orders handled, orders delivered and whole-percent success rate."""
-    runner = read_table(spark, root, "runner_orders").dropDuplicates(["order_id"])
+    runner = _once(read_table(spark, root, "runner_orders"))
     agg = (runner.groupBy("runner_id")
                  .agg(F.count_distinct("order_id").alias("orders"),
                       F.count_distinct(F.when(is_none_text("cancellation"), F.col("order_id"))).alias("delivered")))

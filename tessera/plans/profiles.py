@@ -14,17 +14,15 @@ window.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions import leading_int
 from tessera.functions.dates import OPEN_END
 from tessera.functions.numeric import pct_half_up, ratio_half_up
 from tessera.operators import keys as K
-from tessera.operators.quantiles import bucket_bounds, equal_count_buckets, value_positions, _bucket_of
+from tessera.operators.quantiles import bucket_bounds, equal_count_buckets, value_positions
 from tessera.plans.sqlbits import leading_int_sql, ratio_half_up_sql
-from tessera.sources import SCHEMAS, read_table
+from tessera.sources import read_table
 
 # ---------------------------------------------------------------------- profiling
 
@@ -213,7 +211,7 @@ SELECT CAST(row_number() OVER (ORDER BY amount DESC) AS INTEGER) AS row_no, amou
 
 def trimmed_profile(spark: SparkSession, root: str, lo: int = 0, hi: int = 201) -> DataFrame:
     """Delivery duration statistics after keeping only ``lo < value < hi``."""
-    runner = read_table(spark, root, "runner_orders").dropDuplicates(["order_id"])
+    runner = read_table(spark, root, "runner_orders").distinct()
     v = runner.select(leading_int("duration").alias("m")).filter((F.col("m") > lo) & (F.col("m") < hi))
     agg = v.agg(F.count(F.lit(1)).alias("n"), F.min("m").alias("min_min"), F.max("m").alias("max_min"),
                 F.sum("m").alias("s"), F.percentile("m", 0.5).alias("med"), F.stddev_samp("m").alias("sd"))

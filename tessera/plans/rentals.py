@@ -420,9 +420,15 @@ def insight_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _slots(recs: DataFrame, prefix: str, k: int = 3, by: list[str] | None = None) -> DataFrame:
-    """Long-to-wide: recommendation titles (title-cased) in ``k`` fixed columns."""
-    cols = [F.max(F.when(F.col("reco_rank") == i, title_words("title"))).alias(f"{prefix}{i}") for i in range(1, k + 1)]
-    return recs.groupBy("customer_id", *(by or [])).agg(*cols)
+    """Long-to-wide: recommendation titles (title-cased) in ``k`` fixed columns; a
+    missing rank gives NULL. Each customer holds at most ``k`` recommendations, so the
+    collected list per group is bounded."""
+    ranked = recs.groupBy("customer_id", *(by or [])).agg(
+        F.collect_list(F.struct("reco_rank", "title")).alias("__r"))
+    def slot(i):
+        return F.element_at(F.filter("__r", lambda x: x["reco_rank"] == i), 1)["title"]
+    return ranked.select("customer_id", *(by or []),
+                         *[title_words(slot(i)).alias(f"{prefix}{i}") for i in range(1, k + 1)])
 
 
 def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3) -> DataFrame:
