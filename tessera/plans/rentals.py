@@ -426,7 +426,7 @@ def _slots(recs: DataFrame, prefix: str, k: int = 3, by: list[str] | None = None
     ranked = recs.groupBy("customer_id", *(by or [])).agg(
         F.collect_list(F.struct("reco_rank", "title")).alias("__r"))
     def slot(i):
-        return F.element_at(F.filter("__r", lambda x: x["reco_rank"] == i), 1)["title"]
+        return F.try_element_at(F.filter("__r", lambda x: x["reco_rank"] == i), F.lit(1))["title"]
     return ranked.select("customer_id", *(by or []),
                          *[title_words(slot(i)).alias(f"{prefix}{i}") for i in range(1, k + 1)])
 
