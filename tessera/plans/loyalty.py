@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.operators import keep_max, keep_max_per_group
+from tessera.operators.history import asof_rows
 from tessera.sources import read_table
 
 
@@ -142,17 +143,13 @@ def _expand(df: DataFrame) -> DataFrame:
 
 def first_after_joining(lines: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Per member, the sales on their earliest sale date on or after joining."""
-    daily = daily_counts(lines, menu).join(members, "customer_id").filter(F.col("sale_date") >= F.col("join_date"))
-    first = daily.withColumn("__d", F.min("sale_date").over(Window.partitionBy("customer_id")))
-    first = first.filter(F.col("sale_date") == F.col("__d"))
+    first = asof_rows(daily_counts(lines, menu), members, "customer_id", F.col("sale_date"), F.col("join_date"), True)
     return _expand(first.select("customer_id", "join_date", "sale_date", "pizza_id", "pizza_name", "n"))
 
 
 def last_before_joining(lines: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Per member, the sales on their latest sale date strictly before joining."""
-    daily = daily_counts(lines, menu).join(members, "customer_id").filter(F.col("sale_date") < F.col("join_date"))
-    last = daily.withColumn("__d", F.max("sale_date").over(Window.partitionBy("customer_id")))
-    last = last.filter(F.col("sale_date") == F.col("__d"))
+    last = asof_rows(daily_counts(lines, menu), members, "customer_id", F.col("sale_date"), F.col("join_date"), False)
     return _expand(last.select("customer_id", "join_date", "sale_date", "pizza_id", "pizza_name", "n"))
 
 

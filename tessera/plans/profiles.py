@@ -20,6 +20,7 @@ from tessera.functions import leading_int
 from tessera.functions.dates import OPEN_END
 from tessera.functions.numeric import pct_half_up, ratio_half_up
 from tessera.operators import keys as K
+from tessera.operators import profiling as P
 from tessera.operators.quantiles import bucket_bounds, equal_count_buckets, value_positions
 from tessera.plans.sqlbits import leading_int_sql, ratio_half_up_sql
 from tessera.sources import read_table
@@ -27,22 +28,9 @@ from tessera.sources import read_table
 # ---------------------------------------------------------------------- profiling
 
 
-def column_profile_of(df: DataFrame) -> DataFrame:
-    """Rows, non-NULL rows and exact distinct non-NULL values of every column, in one
-    aggregation pass, returned one row per column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in df.columns:
-        aggs += [F.count(c).alias(f"nn_{c}"), F.count_distinct(c).alias(f"nd_{c}")]
-    wide = df.agg(*aggs)
-    per_col = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("non_null"),
-                                 F.col(f"nd_{c}").alias("distinct_values")) for c in df.columns])
-    return (wide.select(F.col("__rows").alias("rows"), F.inline(per_col))
-                .select("column_name", "rows", "non_null", "distinct_values"))
-
-
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every rental column."""
-    return column_profile_of(read_table(spark, root, "rental"))
+    return P.distinct_counts(read_table(spark, root, "rental"))
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -52,11 +40,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def frequency_shares(spark: SparkSession, root: str) -> DataFrame:
     """Films per (rating, category) with the grand total and percentage to 2 places."""
-    film = read_table(spark, root, "film")
-    per = film.groupBy("rating", "category").agg(F.count(F.lit(1)).alias("films"))
-    # The grouped result holds one row per combination, so a window over all of it is small.
-    per = per.withColumn("total", F.sum("films").over(Window.partitionBy(F.lit(0))).cast("bigint"))
-    return per.withColumn("pct", pct_half_up("films", "total", 2, "decimal(9,2)"))
+    return P.frequency_shares(read_table(spark, root, "film"), ["rating", "category"], "films")
 
 
 FREQUENCY_SHARES_SQL = f"""
@@ -69,8 +53,8 @@ SELECT rating, category, films, CAST(total AS BIGINT) AS total,
 
 def rows_and_entities(spark: SparkSession, root: str) -> DataFrame:
     """Salary rows and distinct employees per period end date."""
-    sal = read_table(spark, root, "salary")
-    return sal.groupBy("to_date").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("employee_id").alias("employees"))
+    per = P.rows_and_entities(read_table(spark, root, "salary"), ["to_date"], "employee_id")
+    return per.withColumnRenamed("entities", "employees")
 
 
 ROWS_AND_ENTITIES_SQL = "SELECT to_date, count(*) AS rows, count(DISTINCT employee_id) AS employees FROM salary GROUP BY 1"
@@ -79,17 +63,14 @@ REPEAT_PRONE_TABLES = ("rental", "runner_orders", "subscriptions", "pizza_orders
 
 
 def duplicate_summary_of(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct whole rows (NULLs equal) and repeats. Each table is one
-    grouping by all its columns; the per-table rows are unioned, never joined."""
-    parts = []
-    for name, df in tables.items():
-        g = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-        parts.append(g.agg(F.lit(name).alias("table_name"), F.sum("__n").cast("bigint").alias("rows"),
-                           F.count(F.lit(1)).alias("distinct_rows")))
+    """Per table: rows, distinct whole rows (NULLs equal) and repeats; the per-table rows
+    are unioned, never joined."""
+    parts = [P.duplicate_summary(df).select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "repeats")
+             for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("repeats", F.col("rows") - F.col("distinct_rows"))
+    return out
 
 
 def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +86,7 @@ DUPLICATE_SUMMARY_SQL = " UNION ALL ".join(
 
 def duplicate_rows(spark: SparkSession, root: str, min_count: int = 2) -> DataFrame:
     """Subscription rows occurring at least ``min_count`` times, with their copies."""
-    sub = read_table(spark, root, "subscriptions")
-    return (sub.groupBy("customer_id", "plan_id", "start_date").agg(F.count(F.lit(1)).alias("copies"))
-               .filter(F.col("copies") >= min_count))
+    return P.duplicate_rows(read_table(spark, root, "subscriptions"), min_count)
 
 
 DUPLICATE_ROWS_SQL = """
@@ -121,25 +100,12 @@ def _current_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Min, max, mean, median, mode, sample deviation and variance of current salaries
-    per gender. Mean and variance are exact ratios of integer sums."""
+    per gender (employees missing from the employee table are left out)."""
     emp = read_table(spark, root, "employee").select(F.col("id").alias("employee_id"), "gender")
     vals = _current_amounts(spark, root).join(emp, "employee_id")
-    x = F.col("amount").cast("decimal(38,0)")
-    agg = vals.groupBy("gender").agg(
-        F.count(F.lit(1)).alias("n"), F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
-        F.sum(x).alias("s"), F.sum(x * x).alias("ss"),
-        F.percentile("amount", 0.5).alias("med"), F.mode("amount", deterministic=True).alias("mode"),
-        F.stddev_samp("amount").alias("sd"))
-    n = F.col("n").cast("decimal(38,0)")
-    var_num = n * F.col("ss") - F.col("s") * F.col("s")
-    var_den = F.when(F.col("n") > 1, n * (n - 1))
-    return agg.select(
-        "gender", "n", "min_amount", "max_amount",
-        ratio_half_up("s", "n", 2, "decimal(18,2)").alias("mean"),
-        F.round(F.col("med").cast("decimal(38,6)"), 2).cast("decimal(18,2)").alias("median"),
-        F.col("mode").cast("bigint").alias("mode"),
-        F.round(F.col("sd"), 2).cast("decimal(18,2)").alias("stddev"),
-        ratio_half_up(var_num, var_den, 2, "decimal(24,2)").alias("variance"))
+    st = P.summary_stats(vals, "amount", ["gender"])
+    return st.select("gender", "n", F.col("min_value").alias("min_amount"), F.col("max_value").alias("max_amount"),
+                     "mean", "median", F.col("mode").cast("bigint").alias("mode"), "stddev", "variance")
 
 
 SUMMARY_STATS_SQL = f"""
@@ -212,12 +178,11 @@ SELECT CAST(row_number() OVER (ORDER BY amount DESC) AS INTEGER) AS row_no, amou
 def trimmed_profile(spark: SparkSession, root: str, lo: int = 0, hi: int = 201) -> DataFrame:
     """Delivery duration statistics after keeping only ``lo < value < hi``."""
     runner = read_table(spark, root, "runner_orders").distinct()
-    v = runner.select(leading_int("duration").alias("m")).filter((F.col("m") > lo) & (F.col("m") < hi))
-    agg = v.agg(F.count(F.lit(1)).alias("n"), F.min("m").alias("min_min"), F.max("m").alias("max_min"),
-                F.sum("m").alias("s"), F.percentile("m", 0.5).alias("med"), F.stddev_samp("m").alias("sd"))
-    return agg.select("n", "min_min", "max_min", ratio_half_up("s", "n", 2, "decimal(12,2)").alias("mean"),
-                      F.round(F.col("med").cast("decimal(38,6)"), 2).cast("decimal(12,2)").alias("median"),
-                      F.round("sd", 2).cast("decimal(12,2)").alias("stddev"))
+    v = P.trim_outliers(runner.select(leading_int("duration").alias("m")), "m", lo, hi)
+    st = P.summary_stats(v, "m")
+    return st.select("n", F.col("min_value").alias("min_min"), F.col("max_value").alias("max_min"),
+                     F.col("mean").cast("decimal(12,2)").alias("mean"), F.col("median").cast("decimal(12,2)").alias("median"),
+                     F.col("stddev").cast("decimal(12,2)").alias("stddev"))
 
 
 TRIMMED_PROFILE_SQL = f"""
@@ -373,7 +338,7 @@ SELECT (SELECT count(*) FROM l WHERE k NOT IN (SELECT k FROM r)) AS left_only,
 
 
 def current_salary_range(spark: SparkSession, root: str) -> DataFrame:
-    """Lowest and highest current salary and the spread between them."""
+    """Number of current salaries, the lowest and highest, and the spread between them."""
     vals = _current_amounts(spark, root)
     return (vals.agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("min_amount"),
                      F.max("amount").alias("max_amount"))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.dates import OPEN_END, shift_years
 from tessera.functions.numeric import pct_half_up, ratio_half_up
+from tessera.operators import history as H
 from tessera.operators.keys import unique_key_violations
 from tessera.plans.sqlbits import ratio_half_up_sql
 from tessera.sources import read_table
@@ -144,9 +145,8 @@ def _by_emp():
 def salary_changes_of(sal: DataFrame) -> DataFrame:
     """Every version with the previous amount and the percentage change from it (the old
     amount is the divisor)."""
-    prev = F.lag("amount").over(_by_emp())
-    return sal.select("employee_id", "from_date", "to_date", "amount", prev.alias("previous_amount")).withColumn(
-        "pct_change", pct_half_up(F.col("amount") - F.col("previous_amount"), "previous_amount", 2, "decimal(12,2)"))
+    return H.period_changes(sal, "employee_id", "amount").select(
+        "employee_id", "from_date", "to_date", "amount", "previous_amount", "pct_change")
 
 
 def salary_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -162,15 +162,8 @@ SELECT employee_id, from_date, to_date, amount, previous_amount,
 
 def previous_salary_of(sal: DataFrame) -> DataFrame:
     """Per employee: the reference version (the open one, else the latest), the version
-    before it, and whether the employee has left. ``lag`` runs before any filter."""
-    w_desc = Window.partitionBy("employee_id").orderBy(F.col("from_date").desc())
-    v = (sal.withColumn("previous_amount", F.lag("amount").over(_by_emp()))
-            .withColumn("__is_open", F.col("to_date") == F.lit(OPEN_END))
-            .withColumn("__any_open", F.max("__is_open").over(Window.partitionBy("employee_id")))
-            .withColumn("__rn", F.row_number().over(w_desc)))
-    ref = v.filter(F.when(F.col("__any_open"), F.col("__is_open")).otherwise(F.col("__rn") == 1))
-    return ref.select("employee_id", F.col("amount").alias("last_amount"), "previous_amount",
-                      (~F.col("__any_open")).alias("has_left"))
+    before it, and whether the employee has left."""
+    return H.previous_value(sal, "employee_id", "amount")
 
 
 def previous_salary(spark: SparkSession, root: str) -> DataFrame:
@@ -188,10 +181,8 @@ WHERE (any_open AND to_date = DATE '9999-01-01') OR (NOT any_open AND rn = 1)
 
 def latest_salaries(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The latest ``n`` salary versions of every employee, newest first."""
-    sal = read_table(spark, root, "salary")
-    w = Window.partitionBy("employee_id").orderBy(F.col("from_date").desc())
-    return (sal.withColumn("version_rank", F.row_number().over(w).cast("int")).filter(F.col("version_rank") <= n)
-               .select("employee_id", "version_rank", "amount", "from_date", "to_date"))
+    return H.entity_versions(read_table(spark, root, "salary"), "employee_id", n=n).select(
+        "employee_id", "version_rank", "amount", "from_date", "to_date")
 
 
 LATEST_SALARIES_SQL = """
@@ -441,15 +432,6 @@ JOIN gd ON gd.v = snap.department_id JOIN gl ON gl.v = snap.title
 # ------------------------------------------------------------------ timeline
 
 
-def _overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, payload: Sequence[str]) -> DataFrame:
-    """Joins a running slice (``lo``, ``hi``) with periods (``f``, ``t``) that overlap it
-    and narrows the slice to the intersection; touching periods give nothing."""
-    j = left.join(right, on) if isinstance(on, Column) else left.join(right, list(on))
-    j = j.filter((F.col("f") < F.col("hi")) & (F.col("lo") < F.col("t")))
-    return (j.withColumn("lo", F.greatest("lo", "f")).withColumn("hi", F.least("hi", "t"))
-             .select(*[c for c in left.columns], *payload))
-
-
 def intersect_from(sal: DataFrame, jh: DataFrame) -> DataFrame:
     """Career slices where salary, title, department and that department's manager are all
     constant: every combination of overlapping versions, cut to ``[latest from, earliest
@@ -462,9 +444,9 @@ def intersect_from(sal: DataFrame, jh: DataFrame) -> DataFrame:
     m = jh.filter(F.col("kind") == "manager").select(F.col("value").alias("department_id"),
                                                      F.col("employee_id").alias("manager_id"),
                                                      F.col("from_date").alias("f"), F.col("to_date").alias("t"))
-    x = _overlap_join(s, t, ["employee_id"], ["title"])
-    x = _overlap_join(x, d, ["employee_id"], ["department_id"])
-    x = _overlap_join(x, m, ["department_id"], ["manager_id"])
+    x = H.intersect_periods(s, t, ["employee_id"], ["title"])
+    x = H.intersect_periods(x, d, ["employee_id"], ["department_id"])
+    x = H.intersect_periods(x, m, ["department_id"], ["manager_id"])
     return x.select("employee_id", F.col("lo").alias("from_date"), F.col("hi").alias("to_date"), "amount", "title",
                     "department_id", "manager_id")
 
