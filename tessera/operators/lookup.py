@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 
 # Largest dimension inlined into the plan as a literal map. Beyond it the ids are
 # exploded and joined, which scales with the dimension at the cost of a shuffle.
-MAX_INLINE_ENTRIES = 10_000
+MAX_INLINE_ENTRIES = 1_000
 
 
 def lookup_names(df: DataFrame, ids: str, dim: DataFrame, key: str, value: str, out: str,

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tessera.functions import title_words
 from tessera.functions.numeric import pct_half_up, ratio_half_even
 from tessera.plans.sqlbits import ratio_half_up_sql
-from tessera.session import materialize
+from tessera.session import Stages, materialize
 from tessera.sources import read_table
 
 # --------------------------------------------------------------------- base tables
@@ -431,16 +431,16 @@ def _slots(recs: DataFrame, prefix: str, k: int = 3, by: list[str] | None = None
                          *[title_words(slot(i)).alias(f"{prefix}{i}") for i in range(1, k + 1)])
 
 
-def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3) -> DataFrame:
+def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3, stages: Stages | None = None) -> DataFrame:
     """The campaign table: one row per customer with two top categories, a favourite
     actor, recommendations in each of the three, and three insight sentences. Customers
     missing any part are dropped."""
-    inter = materialize(inter)
-    aff = materialize(affinity(inter))
-    top = materialize(top_categories_from(aff, 2))
+    inter = materialize(inter, stages)
+    aff = materialize(affinity(inter), stages)
+    top = materialize(top_categories_from(aff, 2), stages)
     bridge = actor_bridge(film)
-    catrecs = materialize(category_recommendations_from(inter, aff, top, k))
-    tops = materialize(top_actor_from(inter, bridge, actor_names(film)))
+    catrecs = materialize(category_recommendations_from(inter, aff, top, k), stages)
+    tops = materialize(top_actor_from(inter, bridge, actor_names(film)), stages)
     actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k)
     c1 = _slots(catrecs.filter(F.col("category_rank") == 1), "cat1_reco", k).join(
         top.filter(F.col("category_rank") == 1).select("customer_id", F.col("category").alias("cat_1")), "customer_id")
@@ -464,7 +464,8 @@ def campaign_table(spark: SparkSession, root: str) -> DataFrame:
 
 def run_campaign(spark: SparkSession, input_root: str, output_root: str) -> dict:
     """The campaign job: checks key coverage, reports orphans, drops repeat rentals and
-    writes the campaign table below ``output_root``, replacing the previous one.
+    writes the campaign table below ``output_root``, replacing the previous one. The
+    intermediate stages it writes below the checkpoint folder are removed afterwards.
 
     Returns the output paths and the coverage counts (one small aggregate row each).
     """
@@ -481,7 +482,12 @@ def run_campaign(spark: SparkSession, input_root: str, output_root: str) -> dict
         "rental_inventory": key_overlap_counts(rental, inventory, "inventory_id").first().asDict(),
         "inventory_film": key_overlap_counts(inventory, film, "film_id").first().asDict(),
     }
-    campaign_from(interactions(rental, inventory, film), film).write.mode("overwrite").parquet(paths["campaign"])
+    stages = Stages(spark)
+    try:
+        campaign_from(interactions(rental, inventory, film), film, stages=stages).write.mode("overwrite").parquet(
+            paths["campaign"])
+    finally:
+        stages.cleanup()
     return {"paths": paths, "coverage": coverage}
 
 

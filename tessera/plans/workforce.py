@@ -381,10 +381,10 @@ def peer_benchmarks(spark: SparkSession, root: str) -> DataFrame:
 
 PEER_BENCHMARKS_SQL = f"""
 WITH {_SNAPSHOT_CTE}
-SELECT 'tenure' AS dimension, CAST(company_tenure AS VARCHAR) AS value, count(*) AS employees, avg(salary) AS avg_salary FROM snap GROUP BY 2
-UNION ALL SELECT 'gender', gender, count(*), avg(salary) FROM snap GROUP BY 2
-UNION ALL SELECT 'department', department_id, count(*), avg(salary) FROM snap GROUP BY 2
-UNION ALL SELECT 'title', title, count(*), avg(salary) FROM snap GROUP BY 2
+SELECT 'tenure' AS dimension, CAST(company_tenure AS VARCHAR) AS value, count(*) AS employees, CAST(sum(salary) AS DOUBLE) / count(*) AS avg_salary FROM snap GROUP BY 2
+UNION ALL SELECT 'gender', gender, count(*), CAST(sum(salary) AS DOUBLE) / count(*) FROM snap GROUP BY 2
+UNION ALL SELECT 'department', department_id, count(*), CAST(sum(salary) AS DOUBLE) / count(*) FROM snap GROUP BY 2
+UNION ALL SELECT 'title', title, count(*), CAST(sum(salary) AS DOUBLE) / count(*) FROM snap GROUP BY 2
 """
 
 

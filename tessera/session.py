@@ -55,9 +55,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df):
+class Stages:
+    """Tracks the stage folders one job run writes, so the run can remove them (and
+    only them) once its output is written."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def cleanup(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for p in self.paths:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(conf).delete(path, True)
+        self.paths.clear()
+
+
+def materialize(df, stages: Stages | None = None):
     """Computes ``df`` once and writes it as Parquet below the checkpoint folder, cutting
     its lineage (one job, no recomputation; later reads are pruned column scans).
+    With ``stages`` the folder is recorded for removal at the end of the run.
 
     Used for stages that a job reads many times: later stages read the stored rows
     instead of recomputing the joins behind them, plans stay small, and a lost executor
@@ -66,6 +84,8 @@ def materialize(df):
     spark = df.sparkSession
     path = scratch_path(spark, "stages")
     df.write.parquet(path)
+    if stages is not None:
+        stages.paths.append(path)
     return spark.read.parquet(path)
 
 

@@ -101,3 +101,12 @@ def test_run_campaign_writes_outputs(spark, data_root, tmp_path):
     assert table.count() > 0 and len(table.columns) == 16
     assert table.select("customer_id").distinct().count() == table.count()
     assert set(res["coverage"]["rental_inventory"]) == {"left_only", "right_only", "both"}
+
+
+def test_run_campaign_removes_its_stage_folders(spark, data_root, tmp_path):
+    from tessera.session import checkpoint_root
+    stage_root = os.path.join(checkpoint_root(spark), "stages")
+    before = set(os.listdir(stage_root)) if os.path.isdir(stage_root) else set()
+    rentals.run_campaign(spark, data_root, str(tmp_path / "c"))
+    after = set(os.listdir(stage_root)) if os.path.isdir(stage_root) else set()
+    assert after <= before
