@@ -273,9 +273,9 @@ def category_recommendations_from(inter: DataFrame, aff: DataFrame, top: DataFra
     pop = film_popularity_from(inter).withColumnRenamed("rentals", "popularity")
     ranked = _ranked(pop, "category").select("category", "film_rank", "film_id", "title", "popularity")
     seen = inter.select("customer_id", "film_id").distinct()
-    wanted = (top.select("customer_id", "category_rank", "category")
-                 .join(aff.select("customer_id", "category", "films"), ["customer_id", "category"])
-                 .select("customer_id", "category_rank", "category", F.col("films").cast("int").alias("s")))
+    if "films" not in top.columns:
+        top = top.join(aff.select("customer_id", "category", "films"), ["customer_id", "category"])
+    wanted = top.select("customer_id", "category_rank", "category", F.col("films").cast("int").alias("s"))
     recs = _pick_unseen(wanted, "category", ranked, seen, k)
     return recs.select("customer_id", "category_rank", "category", "reco_rank", "film_id", "title", "popularity")
 
@@ -442,15 +442,28 @@ def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3, stages: Stages
     catrecs = materialize(category_recommendations_from(inter, aff, top, k), stages)
     tops = materialize(top_actor_from(inter, bridge, actor_names(film)), stages)
     actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k)
-    c1 = _slots(catrecs.filter(F.col("category_rank") == 1), "cat1_reco", k).join(
-        top.filter(F.col("category_rank") == 1).select("customer_id", F.col("category").alias("cat_1")), "customer_id")
-    c2 = _slots(catrecs.filter(F.col("category_rank") == 2), "cat2_reco", k).join(
-        top.filter(F.col("category_rank") == 2).select("customer_id", F.col("category").alias("cat_2")), "customer_id")
+    def first_where(arr: str, pred, field: str):
+        return F.try_element_at(F.filter(arr, pred), F.lit(1))[field]
+
+    def cat_name(i: int):
+        return first_where("__c", lambda x: x["category_rank"] == i, "category")
+
+    def cat_title(c: int, i: int):
+        return title_words(first_where("__r", lambda x: (x["category_rank"] == c) & (x["reco_rank"] == i), "title"))
+
+    # Both top categories and both sets of recommendation slots come from one bounded
+    # list per customer (at most 2 categories and 2 * k recommendations).
+    cats = (top.groupBy("customer_id").agg(F.collect_list(F.struct("category_rank", "category")).alias("__c"))
+               .select("customer_id", *[cat_name(i).alias(f"cat_{i}") for i in (1, 2)])
+               .filter(F.col("cat_2").isNotNull()))
+    cr = (catrecs.groupBy("customer_id").agg(F.collect_list(F.struct("category_rank", "reco_rank", "title")).alias("__r"))
+                 .select("customer_id", *[cat_title(c, i).alias(f"cat{c}_reco{i}") for c in (1, 2) for i in range(1, k + 1)])
+                 .filter(F.col("cat1_reco1").isNotNull() & F.col("cat2_reco1").isNotNull()))
     ac = _slots(actrecs, "actor_reco", k).join(
         tops.select("customer_id", title_words(F.concat_ws(" ", "first_name", "last_name")).alias("actor")),
         "customer_id")
     msgs = insight_texts(first_category_insights_from(aff, top), second_category_share_from(aff, top), tops)
-    out = c1.join(c2, "customer_id").join(ac, "customer_id").join(msgs, "customer_id")
+    out = cats.join(cr, "customer_id").join(ac, "customer_id").join(msgs, "customer_id")
     return out.select("customer_id", "cat_1", *[f"cat1_reco{i}" for i in range(1, k + 1)],
                       "cat_2", *[f"cat2_reco{i}" for i in range(1, k + 1)],
                       "actor", *[f"actor_reco{i}" for i in range(1, k + 1)],
