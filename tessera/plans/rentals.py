@@ -79,13 +79,14 @@ aff AS (SELECT customer_id, category, count(*) AS rentals, max(rental_date) AS l
 CATEGORY_AFFINITY_SQL = f"WITH {_AFF_CTE} SELECT * FROM aff"
 
 
-def customer_drilldown(spark: SparkSession, root: str, customer: int = 42) -> DataFrame:
-    """One customer's rentals by category and film. The customer filter reaches the
-    rental scan, so only that customer's rows are read past the Parquet filter."""
+def customer_drilldown(spark: SparkSession, root: str, customer: int = 42, by_film: bool = True) -> DataFrame:
+    """One customer's rentals by category and film (or by category alone with
+    ``by_film=False``). The customer filter reaches the rental scan, so only that
+    customer's rows are read past the Parquet filter."""
     rental = read_table(spark, root, "rental").filter(F.col("customer_id") == customer)
     inter = interactions(rental, read_table(spark, root, "inventory"), read_table(spark, root, "film"))
-    return inter.groupBy("category", "film_id", "title").agg(
-        F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("latest"))
+    levels = ["category", "film_id", "title"] if by_film else ["category"]
+    return inter.groupBy(*levels).agg(F.count(F.lit(1)).alias("rentals"), F.max("rental_date").alias("latest"))
 
 
 CUSTOMER_DRILLDOWN_SQL = f"""

@@ -110,3 +110,19 @@ def test_run_campaign_removes_its_stage_folders(spark, data_root, tmp_path):
     rentals.run_campaign(spark, data_root, str(tmp_path / "c"))
     after = set(os.listdir(stage_root)) if os.path.isdir(stage_root) else set()
     assert after <= before
+
+
+def test_cli_report_and_ledger(spark, data_root, tmp_path):
+    from tessera import cli
+    out = str(tmp_path / "recs")
+    cli.main(["report", "subscriptions.churn_rate", "--root", data_root, "--out", out])
+    assert spark.read.parquet(out).count() == 1
+    res = cli.main(["ledger", "--root", data_root, "--out", str(tmp_path / "l")])
+    assert spark.read.parquet(res["ledger"]).count() > 0
+
+
+def test_drilldown_by_category_only(spark, data_root):
+    by_film = rentals.customer_drilldown(spark, data_root)
+    by_cat = rentals.customer_drilldown(spark, data_root, by_film=False)
+    total = lambda df: sum(r.rentals for r in df.collect())
+    assert total(by_film) == total(by_cat) and by_cat.count() <= by_film.count()
