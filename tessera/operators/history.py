@@ -44,7 +44,7 @@ def period_changes(history: DataFrame, key: str, value: str, order_col: str = "f
 
 def previous_value(history: DataFrame, key: str, value: str, order_col: str = "from_date",
                    to_col: str = "to_date", open_end: dt.date = OPEN_END) -> DataFrame:
-    """Per entity: the reference version (the open one, else the latest), the version
+    """Per entity: the anchor version (the open one, else the latest), the version
     just before it and whether the entity has no open version. The previous value is
     taken before any filtering, so it is the true predecessor."""
     by = Window.partitionBy(key)

@@ -45,10 +45,9 @@ DATE_COLUMNS = {
 
 def shift_dates(df: DataFrame, cols: Sequence[str], years: int = REPAIR_YEARS,
                 open_end: dt.date = OPEN_END) -> DataFrame:
-    """Moves the given date columns by whole years, keeping the open-end marker."""
-    for c in cols:
-        df = df.withColumn(c, shift_years(c, years, open_end))
-    return df
+    """Moves the given date columns by whole years, keeping the open-end marker (one
+    projection, whatever the number of columns)."""
+    return df.select(*[shift_years(c, years, open_end).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def repaired(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -161,7 +160,7 @@ SELECT employee_id, from_date, to_date, amount, previous_amount,
 
 
 def previous_salary_of(sal: DataFrame) -> DataFrame:
-    """Per employee: the reference version (the open one, else the latest), the version
+    """Per employee: the anchor version (the open one, else the latest), the version
     before it, and whether the employee has left."""
     return H.previous_value(sal, "employee_id", "amount")
 

@@ -28,6 +28,7 @@ def test_ratings_do_not_depend_on_partitioning(spark, data_root):
 
 
 def test_apply_changes_closes_open_rows_once(spark):
+    # A made-up salary history and change batch.
     hist = spark.createDataFrame([
         (1, 100, dt.date(2000, 1, 1), dt.date(2001, 1, 1)), (1, 110, dt.date(2001, 1, 1), dt.date(9999, 1, 1)),
         (2, 200, dt.date(2000, 5, 1), dt.date(9999, 1, 1)), (3, 300, dt.date(2000, 1, 1), dt.date(2001, 1, 1))],
