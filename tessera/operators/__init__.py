@@ -1,10 +1,9 @@
 """Generic DataFrame operators used by the jobs: top-k per group, ties-kept maxima,
-exact order statistics without a single-partition window, interval intersection and
-bounded broadcasting."""
+exact order statistics without a single-partition window, key diagnostics, profiling
+and effective-dated history operations."""
 
 from tessera.operators.ranking import keep_max, keep_max_per_group, top_k_per_group
 from tessera.operators.quantiles import equal_count_buckets, value_positions
-from tessera.operators.joins import small_side
 
 __all__ = ["keep_max", "keep_max_per_group", "top_k_per_group", "equal_count_buckets",
-           "value_positions", "small_side"]
+           "value_positions"]
