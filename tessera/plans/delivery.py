@@ -752,3 +752,30 @@ s AS (SELECT order_id, line_no,
 SELECT ef.order_id, CAST(ef.line_no AS INTEGER) AS line_no, ef.pizza_name || ': ' || coalesce(s.txt, '') AS ingredients
 FROM ef LEFT JOIN s USING (order_id, line_no)
 """
+
+
+def runner_speed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per courier over picked-up orders with a distance and a non-zero duration: the
+    number of such orders, the distance-weighted average speed (total km over total
+    hours, half-up to 2 places) and the slowest and fastest order speed."""
+    d = parsed_deliveries(read_table(spark, root, "runner_orders")).filter(
+        F.col("pickup_time").isNotNull() & F.col("distance_km").isNotNull() & (F.col("duration_min") > 0))
+    per = d.withColumn("speed", _speed(F.col("distance_km"), F.col("duration_min")))
+    agg = per.groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum((F.col("distance_km") * 100).cast("bigint")).alias("__cents"),
+        F.sum("duration_min").alias("__minutes"), F.min("speed").alias("min_speed_kmh"),
+        F.max("speed").alias("max_speed_kmh"))
+    return agg.select("runner_id", "orders",
+                      ratio_half_up(F.col("__cents") * 60, F.col("__minutes") * 100, 2, "decimal(12,2)").alias("avg_speed_kmh"),
+                      "min_speed_kmh", "max_speed_kmh")
+
+
+RUNNER_SPEED_SUMMARY_SQL = f"""
+WITH {_DELIVERIES_CTE},
+v AS (SELECT runner_id, distance_km, duration_min, {_speed_sql('distance_km', 'duration_min')} AS speed
+      FROM d WHERE pickup_time IS NOT NULL AND distance_km IS NOT NULL AND duration_min > 0)
+SELECT runner_id, count(*) AS orders,
+       {ratio_half_up_sql('sum(CAST(distance_km * 100 AS BIGINT)) * 60', 'sum(duration_min) * 100', 2, out='DECIMAL(12,2)')} AS avg_speed_kmh,
+       min(speed) AS min_speed_kmh, max(speed) AS max_speed_kmh
+FROM v GROUP BY runner_id
+"""

@@ -369,3 +369,19 @@ SELECT customer_id, plan_id, plan_name, payment_date,
        CAST(rn AS INTEGER) AS payment_order
 FROM led
 """
+
+
+def monthly_billing(spark: SparkSession, root: str, until: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Payments and billed amount per calendar month and plan, from the payment ledger:
+    the revenue view of the same billing rules."""
+    led = payment_ledger(spark, root, until)
+    return led.groupBy(F.trunc("payment_date", "month").alias("month_start"), "plan_id", "plan_name").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
+
+
+MONTHLY_BILLING_SQL = f"""
+WITH led AS ({PAYMENT_LEDGER_SQL})
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month_start, plan_id, plan_name, count(*) AS payments,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM led GROUP BY 1, 2, 3
+"""
