@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.functions import is_none_text
 from tessera.session import checkpoint_root
@@ -156,9 +156,15 @@ HOURLY_ORDERS_SCHEMA = "window_start TIMESTAMP_NTZ, orders BIGINT"
 HOURLY_LATENESS = "7 days"
 
 
+def _hour_start(ts) -> Column:
+    """Start of the calendar hour of a zone-less timestamp, built from its parts so that
+    no session time zone is involved."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def _hour_windows(lines: DataFrame) -> DataFrame:
-    return lines.select("order_id", "order_time",
-                        F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("window_start"))
+    return lines.select("order_id", "order_time", _hour_start("order_time").alias("window_start"))
 
 
 def hourly_items_stream(lines: DataFrame) -> DataFrame:
