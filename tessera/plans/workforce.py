@@ -550,3 +550,27 @@ def employee_history_report(spark: SparkSession, root: str, as_of: dt.date = AS_
 def recent_employee_events(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The newest ``n`` labelled slices per employee from the deep-dive report."""
     return employee_history_report(spark, root).filter(F.col("event_no") <= n)
+
+
+def department_headcount_by_year(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Employees in each department on 1 January of each year up to ``as_of`` (reporting
+    calendar): a period ``[from, to)`` counts for year Y when it holds Y-01-01. Each
+    period expands to the bounded list of years it covers, then one aggregation counts."""
+    d = repaired(spark, root, "job_history").filter(F.col("kind") == "department")
+    jan1 = lambda y: F.make_date(y, F.lit(1), F.lit(1))
+    first = F.when(F.col("from_date") == jan1(F.year("from_date")), F.year("from_date")).otherwise(F.year("from_date") + 1)
+    last_open = F.when(F.col("to_date") > jan1(F.year("to_date")), F.year("to_date")).otherwise(F.year("to_date") - 1)
+    last = F.least(last_open, F.lit(as_of.year))
+    years = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    per = d.select("employee_id", F.col("value").alias("department_id"), F.explode(years).alias("year"))
+    return per.groupBy("department_id", "year").agg(F.count_distinct("employee_id").alias("employees"))
+
+
+DEPARTMENT_HEADCOUNT_BY_YEAR_SQL = f"""
+WITH d AS (SELECT employee_id, value AS department_id, {_shift_sql('from_date')} AS f, {_shift_sql('to_date')} AS t
+           FROM job_history WHERE kind = 'department'),
+y AS (SELECT CAST(range AS INTEGER) AS year FROM range(1900, 2021))
+SELECT d.department_id, y.year, count(DISTINCT d.employee_id) AS employees
+FROM d JOIN y ON d.f <= make_date(y.year, 1, 1) AND make_date(y.year, 1, 1) < d.t
+GROUP BY 1, 2
+"""
