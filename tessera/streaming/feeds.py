@@ -13,7 +13,7 @@ last committed batch: nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -60,6 +60,17 @@ def read_upserts(spark: SparkSession, table: str, keys: Sequence[str], schema: s
     return latest.select(*keys, "v.*").select(*cols)
 
 
+def compact_upserts(spark: SparkSession, table: str, keys: Sequence[str], schema: str, out: str) -> str:
+    """Writes the current rows of an upsert table (newest per key) as one compacted
+    batch folder below ``out``, a new location. A stream can then be restarted against
+    ``out`` with a fresh checkpoint fed from the compacted state, and the old log retired
+    by its owner."""
+    current = read_upserts(spark, table, keys, schema)
+    path = f"{out}/{BATCH_COLUMN}=0"
+    current.write.mode("overwrite").parquet(path)
+    return path
+
+
 def run_to_end(df: DataFrame, table: str, checkpoint: str, mode: str = "update") -> None:
     """Processes everything available now, then stops (a restartable batch-style run)."""
     q = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -68,7 +79,7 @@ def run_to_end(df: DataFrame, table: str, checkpoint: str, mode: str = "update")
 
 
 def _locations(spark: SparkSession, job: str, out: str | None) -> tuple[str, str]:
-    base = out or f"{checkpoint_root(spark)}/streams/{job}-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    base = out or f"{checkpoint_root(spark)}/streams/{job}-{uuid.uuid4().hex[:12]}"
     return f"{base}/table", f"{base}/checkpoint"
 
 # ------------------------------------------------------------------- runner KPIs

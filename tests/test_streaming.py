@@ -74,3 +74,13 @@ def test_affinity_stream_restart(spark, small_root, tmp_path):
     got = feeds.read_upserts(spark, out, ["customer_id", "category"], feeds.AFFINITY_SCHEMA)
     from tessera.plans.rentals import category_affinity
     assert _equal(got, category_affinity(spark, small_root))
+
+
+def test_compaction_keeps_current_rows(spark, small_root, tmp_path):
+    out = str(tmp_path / "kpis")
+    got = feeds.stream_runner_kpis(spark, small_root, out)
+    compacted = feeds.compact_upserts(spark, f"{out}/table", ["runner_id"], feeds.RUNNER_KPI_SCHEMA,
+                                      str(tmp_path / "compacted"))
+    again = feeds.read_upserts(spark, str(tmp_path / "compacted"), ["runner_id"], feeds.RUNNER_KPI_SCHEMA)
+    assert compacted.endswith("batch_id=0")
+    assert _equal(again, got)
