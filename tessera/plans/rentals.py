@@ -148,7 +148,14 @@ SELECT category, count(*) AS customers, CAST(sum(rentals) // count(*) AS BIGINT)
 """
 
 
-def standing(aff: DataFrame, top: DataFrame) -> DataFrame:
+def customer_summary(aff: DataFrame, k: int = 2) -> DataFrame:
+    """Per customer from the affinity table in one aggregation: all their rentals and the
+    number of top categories they get (their categories, at most ``k``)."""
+    return aff.groupBy("customer_id").agg(F.sum("rentals").alias("total"),
+                                          F.least(F.count(F.lit(1)), F.lit(k)).alias("w"))
+
+
+def standing(aff: DataFrame, summary: DataFrame) -> DataFrame:
     """Per (category, rentals): the weighted share of customers with strictly more rentals
     in the category, as a whole-number 'top X percent' (half-to-even, 0 becomes 1).
 
@@ -156,8 +163,8 @@ def standing(aff: DataFrame, top: DataFrame) -> DataFrame:
     under two top categories weighs twice. The per-category histogram of rental counts
     holds one row per distinct count, so its window is small whatever the data size.
     """
-    weights = top.groupBy("customer_id").agg(F.count(F.lit(1)).alias("w"))
-    hist = (aff.join(weights, "customer_id").groupBy("category", "rentals").agg(F.sum("w").alias("wsum")))
+    hist = (aff.join(summary.select("customer_id", "w"), "customer_id")
+               .groupBy("category", "rentals").agg(F.sum("w").alias("wsum")))
     above = Window.partitionBy("category").orderBy(F.col("rentals").desc()).rowsBetween(Window.unboundedPreceding, -1)
     hist = (hist.withColumn("r", F.coalesce(F.sum("wsum").over(above), F.lit(0)))
                 .withColumn("n", F.sum("wsum").over(Window.partitionBy("category"))))
@@ -165,10 +172,11 @@ def standing(aff: DataFrame, top: DataFrame) -> DataFrame:
     return hist.select("category", "rentals", F.when(pct == 0, F.lit(1)).otherwise(pct).cast("bigint").alias("percentile"))
 
 
-def first_category_insights_from(aff: DataFrame, top: DataFrame) -> DataFrame:
+def first_category_insights_from(aff: DataFrame, top: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    summary = summary if summary is not None else customer_summary(aff)
     first = top.filter(F.col("category_rank") == 1).select("customer_id", "category", "rentals")
     avg = category_averages_from(aff).select("category", "average")
-    return (first.join(avg, "category").join(standing(aff, top), ["category", "rentals"])
+    return (first.join(avg, "category").join(standing(aff, summary), ["category", "rentals"])
                  .select("customer_id", "category", "rentals",
                          (F.col("rentals") - F.col("average")).cast("bigint").alias("excess"), "percentile"))
 
@@ -209,8 +217,8 @@ APPROX_CATEGORY_PERCENTILE_SQL = ("SELECT customer_id, category, rentals, percen
                                   + FIRST_CATEGORY_INSIGHTS_SQL + ")")
 
 
-def second_category_share_from(aff: DataFrame, top: DataFrame) -> DataFrame:
-    totals = aff.groupBy("customer_id").agg(F.sum("rentals").alias("total"))
+def second_category_share_from(aff: DataFrame, top: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    totals = (summary if summary is not None else customer_summary(aff)).select("customer_id", "total")
     second = top.filter(F.col("category_rank") == 2).select("customer_id", "category", "rentals")
     return (second.join(totals, "customer_id")
                   .select("customer_id", "category", "rentals", F.col("total").cast("bigint").alias("total"),
@@ -415,8 +423,9 @@ def insight_messages(spark: SparkSession, root: str) -> DataFrame:
     inter = materialize(_inter(spark, root))
     aff = materialize(affinity(inter))
     top = top_categories_from(aff, 2)
+    summary = customer_summary(aff)
     film = read_table(spark, root, "film")
-    return insight_texts(first_category_insights_from(aff, top), second_category_share_from(aff, top),
+    return insight_texts(first_category_insights_from(aff, top, summary), second_category_share_from(aff, top, summary),
                          top_actor_from(inter, actor_bridge(film), actor_names(film)))
 
 
@@ -463,7 +472,9 @@ def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3, stages: Stages
     ac = _slots(actrecs, "actor_reco", k).join(
         tops.select("customer_id", title_words(F.concat_ws(" ", "first_name", "last_name")).alias("actor")),
         "customer_id")
-    msgs = insight_texts(first_category_insights_from(aff, top), second_category_share_from(aff, top), tops)
+    summary = customer_summary(aff)
+    msgs = insight_texts(first_category_insights_from(aff, top, summary), second_category_share_from(aff, top, summary),
+                         tops)
     out = cats.join(cr, "customer_id").join(ac, "customer_id").join(msgs, "customer_id")
     return out.select("customer_id", "cat_1", *[f"cat1_reco{i}" for i in range(1, k + 1)],
                       "cat_2", *[f"cat2_reco{i}" for i in range(1, k + 1)],
