@@ -320,15 +320,17 @@ FROM h JOIN d USING (order_id) WHERE d.pickup_time IS NOT NULL
 """
 
 
-def pickup_lag_by_runner(spark: SparkSession, root: str) -> DataFrame:
-    """Mean whole minutes from order to pickup per courier, each order once, to 3 places."""
+def pickup_lag_by_runner(spark: SparkSession, root: str, by: tuple[str, ...] = ("runner_id",)) -> DataFrame:
+    """Mean whole minutes from order to pickup, each order once, to 3 places, per value
+    of ``by`` (courier by default; ``by=()`` gives the overall mean)."""
     lines, runner = _tables(spark, root, "pizza_orders", "runner_orders")
     d = parsed_deliveries(runner).filter(F.col("pickup_time").isNotNull())
-    heads = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    heads = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"),
+                                          F.min("customer_id").alias("customer_id"))
     lag = F.timestamp_diff("MINUTE", "order_time", "pickup_time")
-    per = (heads.join(d, "order_id").groupBy("runner_id")
+    per = (heads.join(d, "order_id").groupBy(*by)
                 .agg(F.sum(lag).alias("s"), F.count(F.lit(1)).alias("orders")))
-    return per.select("runner_id", ratio_half_up("s", "orders", 3, out="decimal(12,3)").alias("avg_lag_min"), "orders")
+    return per.select(*by, ratio_half_up("s", "orders", 3, out="decimal(12,3)").alias("avg_lag_min"), "orders")
 
 
 PICKUP_LAG_BY_RUNNER_SQL = f"""

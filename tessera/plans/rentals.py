@@ -155,15 +155,17 @@ def customer_summary(aff: DataFrame, k: int = 2) -> DataFrame:
                                           F.least(F.count(F.lit(1)), F.lit(k)).alias("w"))
 
 
-def standing(aff: DataFrame, summary: DataFrame) -> DataFrame:
+def standing(aff: DataFrame, summary: DataFrame, weighted: bool = True) -> DataFrame:
     """Per (category, rentals): the weighted share of customers with strictly more rentals
     in the category, as a whole-number 'top X percent' (half-to-even, 0 becomes 1).
 
     Each customer counts with the number of their top categories, so a customer listed
-    under two top categories weighs twice. The per-category histogram of rental counts
-    holds one row per distinct count, so its window is small whatever the data size.
+    under two top categories weighs twice; ``weighted=False`` counts every customer once
+    (the textbook percent rank). The per-category histogram of rental counts holds one
+    row per distinct count, so its window is small whatever the data size.
     """
-    hist = (aff.join(summary.select("customer_id", "w"), "customer_id")
+    weights = summary.select("customer_id", "w" if weighted else F.lit(1).alias("w"))
+    hist = (aff.join(weights, "customer_id")
                .groupBy("category", "rentals").agg(F.sum("w").alias("wsum")))
     above = Window.partitionBy("category").orderBy(F.col("rentals").desc()).rowsBetween(Window.unboundedPreceding, -1)
     hist = (hist.withColumn("r", F.coalesce(F.sum("wsum").over(above), F.lit(0)))

@@ -105,3 +105,16 @@ def test_asof_rows_keep_ties(spark):
     assert fwd == [(1, "a"), (1, "b")]
     assert back == [(2, "e")]
     assert Counter(fwd)
+
+
+def test_overall_pickup_lag_and_unweighted_standing(spark, data_root):
+    from tessera.plans import delivery, rentals
+    per = delivery.pickup_lag_by_runner(spark, data_root).collect()
+    overall = delivery.pickup_lag_by_runner(spark, data_root, by=()).first()
+    assert overall.orders == sum(r.orders for r in per)
+    inter = rentals.enrich_rentals(spark, data_root)
+    aff = rentals.affinity(inter)
+    summ = rentals.customer_summary(aff)
+    w = {(r.category, r.rentals): r.percentile for r in rentals.standing(aff, summ).collect()}
+    u = {(r.category, r.rentals): r.percentile for r in rentals.standing(aff, summ, weighted=False).collect()}
+    assert set(w) == set(u) and all(1 <= v <= 100 for v in u.values())
