@@ -543,7 +543,7 @@ def ingredient_lists(spark: SparkSession, root: str) -> DataFrame:
                          "distinct_ids", tops, "topping_id", "topping_name", "entries", keep_id=True)
     entries = F.transform("entries", lambda e: F.struct(
         F.lower(e["name"]).alias("k"), e["id"].alias("id"), e["name"].alias("name"),
-        F.size(F.filter("effective", lambda x: x == e["id"])).alias("n")))
+        (F.size("effective") - F.size(F.array_remove("effective", e["id"]))).alias("n")))
     text = F.array_join(F.transform(F.array_sort(entries), lambda e: F.when(
         e["n"] > 1, F.concat(e["n"].cast("string"), F.lit("x "), e["name"])).otherwise(e["name"])), ", ")
     return named.select("order_id", "line_no", F.concat("pizza_name", F.lit(": "), text).alias("ingredients"))
