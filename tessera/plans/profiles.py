@@ -74,6 +74,7 @@ def duplicate_summary_of(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct whole rows and repeats of each raw table that may hold repeats."""
     return duplicate_summary_of({t: read_table(spark, root, t) for t in REPEAT_PRONE_TABLES})
 
 

@@ -105,6 +105,7 @@ def top_categories_from(aff: DataFrame, k: int = 2) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Each customer's first ``k`` categories by rentals, latest rental, then name."""
     return top_categories_from(affinity(_inter(spark, root)), k).select(
         "customer_id", "category_rank", "category", "rentals", "latest")
 
@@ -139,6 +140,7 @@ def category_averages_from(aff: DataFrame) -> DataFrame:
 
 
 def category_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: active customers and the floor of their mean rentals there."""
     return category_averages_from(affinity(_inter(spark, root)))
 
 
@@ -250,6 +252,7 @@ def film_popularity_from(inter: DataFrame) -> DataFrame:
 
 
 def film_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals per film with its title and category; films never rented are absent."""
     return film_popularity_from(_inter(spark, root)).select("film_id", "title", "category", "rentals")
 
 
@@ -383,6 +386,8 @@ def actor_recommendations_from(inter: DataFrame, bridge: DataFrame, tops: DataFr
 
 
 def actor_recommendations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` popular films with each customer's favourite actor that they have not
+    rented and were not already recommended by category."""
     inter = materialize(_inter(spark, root))
     film = read_table(spark, root, "film")
     bridge = actor_bridge(film)

@@ -298,6 +298,7 @@ def segments(ev: DataFrame, until: dt.date) -> DataFrame:
 
 
 def billing_segments(spark: SparkSession, root: str, until: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+    """Each paid period of each customer up to ``until``, with how it ended."""
     return segments(_events(spark, root), until)
 
 

@@ -149,6 +149,7 @@ def salary_changes_of(sal: DataFrame) -> DataFrame:
 
 
 def salary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every salary version with the previous amount and the percentage change from it."""
     return salary_changes_of(read_table(spark, root, "salary"))
 
 
@@ -166,6 +167,8 @@ def previous_salary_of(sal: DataFrame) -> DataFrame:
 
 
 def previous_salary(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee: the current (or last) salary, the one before it, and whether they have
+    left."""
     return previous_salary_of(read_table(spark, root, "salary"))
 
 
@@ -246,6 +249,8 @@ def snapshot_from(emp: DataFrame, sal: DataFrame, jh: DataFrame, as_of: dt.date
 
 
 def current_employee_snapshot(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per current employee as of ``as_of``: names, gender, title, salary, department,
+    manager, latest rise and three tenures."""
     return snapshot_from(repaired(spark, root, "employee"), repaired(spark, root, "salary"),
                          repaired(spark, root, "job_history"), as_of)
 
@@ -406,6 +411,8 @@ def benchmark_comparison_from(snap: DataFrame) -> DataFrame:
 
 
 def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each current employee's salary against the rounded mean of their tenure, gender,
+    department and title peers, with whole-percent gaps."""
     return benchmark_comparison_from(current_employee_snapshot(spark, root))
 
 
@@ -493,6 +500,8 @@ def change_events_of(slices: DataFrame) -> DataFrame:
 
 
 def change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Career slices (raw dates) labelled by what changed from the previous slice, with the
+    salary change in amount and percent."""
     ev = change_events_of(intersect_histories(spark, root))
     return ev.drop("title", "department_id", "manager_id")
 
@@ -543,6 +552,8 @@ def history_report_from(emp: DataFrame, sal: DataFrame, jh: DataFrame, as_of: dt
 
 
 def employee_history_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The per-employee deep-dive: every labelled career slice with names, age, tenure,
+    benchmarks and the latest rise, numbered newest first."""
     return history_report_from(repaired(spark, root, "employee"), repaired(spark, root, "salary"),
                                repaired(spark, root, "job_history"), as_of)
 

@@ -124,6 +124,7 @@ def maintain_current_plan(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def stream_current_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each customer's current plan, after streaming the whole subscription log."""
     table, ckpt = _locations(spark, "current_plan", out)
     maintain_current_plan(spark, stream_source(root, "subscriptions"), table, ckpt)
     return read_upserts(spark, table, ["customer_id"], CURRENT_PLAN_SCHEMA)
@@ -153,6 +154,8 @@ def maintain_category_affinity(spark: SparkSession, source: str, root: str, tabl
 
 
 def stream_category_affinity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rentals and latest rental per customer and category, after streaming the whole rental
+    table."""
     table, ckpt = _locations(spark, "category_affinity", out)
     maintain_category_affinity(spark, stream_source(root, "rental"), root, table, ckpt)
     return read_upserts(spark, table, ["customer_id", "category"], AFFINITY_SCHEMA)
@@ -215,6 +218,8 @@ def read_hourly_items(spark: SparkSession, table: str) -> DataFrame:
 
 
 def stream_hourly_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Order lines and distinct orders per hour of order time, after streaming the whole
+    order-line table."""
     table, ckpt = _locations(spark, "hourly_items", out)
     maintain_hourly_items(spark, stream_source(root, "pizza_orders"), table, ckpt)
     return read_hourly_items(spark, table)
