@@ -350,3 +350,51 @@ CURRENT_SALARY_RANGE_SQL = """
 SELECT count(*) AS n, min(amount) AS min_amount, max(amount) AS max_amount, max(amount) - min(amount) AS range_amount
 FROM salary WHERE to_date = DATE '9999-01-01'
 """
+
+
+
+def salary_central_tendency(spark: SparkSession, root: str) -> DataFrame:
+    """Mean (exact, half-up to 2 places), exact interpolated median and mode (lowest on a
+    tie) of current salaries, in one aggregation."""
+    return _current_amounts(spark, root).agg(
+        F.sum("amount").alias("s"), F.count(F.lit(1)).alias("n"),
+        F.percentile("amount", 0.5).alias("med"), F.mode("amount", deterministic=True).alias("mode")).select(
+        ratio_half_up("s", "n", 2, "decimal(18,2)").alias("mean"),
+        F.round(F.col("med").cast("decimal(38,6)"), 2).cast("decimal(18,2)").alias("median"),
+        F.col("mode").cast("bigint").alias("mode"))
+
+
+SALARY_CENTRAL_TENDENCY_SQL = f"""
+WITH v AS (SELECT amount FROM salary WHERE to_date = DATE '9999-01-01'),
+m AS (SELECT amount, count(*) AS c FROM v GROUP BY 1)
+SELECT {ratio_half_up_sql('sum(amount)', 'count(*)', 2, 1, 'DECIMAL(18,2)')} AS mean,
+       CAST(round(CAST(quantile_cont(amount, 0.5) AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS median,
+       (SELECT min(amount) FROM m WHERE c = (SELECT max(c) FROM m)) AS mode
+FROM v
+"""
+
+
+def rental_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of rental lengths in whole days (return date minus rental date)
+    over returned rentals, each rental id once."""
+    r = read_table(spark, root, "rental").select("rental_id", "rental_date", "return_date").distinct()
+    days = r.filter(F.col("return_date").isNotNull()).select(
+        F.datediff(F.to_date("return_date"), F.to_date("rental_date")).cast("bigint").alias("days"))
+    return P.summary_stats(days, "days").select(
+        "n", F.col("min_value").alias("min_days"), F.col("max_value").alias("max_days"), "mean", "median",
+        F.col("mode").cast("bigint").alias("mode"), "stddev", "variance")
+
+
+RENTAL_DURATION_STATS_SQL = f"""
+WITH v AS (SELECT CAST(CAST(return_date AS DATE) - CAST(rental_date AS DATE) AS BIGINT) AS days
+           FROM (SELECT DISTINCT rental_id, rental_date, return_date FROM rental) WHERE return_date IS NOT NULL),
+m AS (SELECT days, count(*) AS c FROM v GROUP BY 1),
+a AS (SELECT count(*) AS n, min(days) AS min_days, max(days) AS max_days, sum(CAST(days AS HUGEINT)) AS s,
+             sum(CAST(days AS HUGEINT) * days) AS ss, quantile_cont(days, 0.5) AS med, stddev_samp(days) AS sd FROM v)
+SELECT n, min_days, max_days, {ratio_half_up_sql('s', 'n', 2, 1, 'DECIMAL(18,2)')} AS mean,
+       CAST(round(CAST(med AS DECIMAL(38,6)), 2) AS DECIMAL(18,2)) AS median,
+       (SELECT min(days) FROM m WHERE c = (SELECT max(c) FROM m)) AS mode,
+       CAST(round(sd, 2) AS DECIMAL(18,2)) AS stddev,
+       {ratio_half_up_sql('n * ss - s * s', 'CASE WHEN n > 1 THEN n * (n - 1) END', 2, 1, 'DECIMAL(24,2)')} AS variance
+FROM a
+"""

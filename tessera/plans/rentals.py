@@ -535,3 +535,19 @@ CUSTOMER_RENTAL_TOTALS_SQL = f"""
 WITH {_AFF_CTE}
 SELECT customer_id, CAST(sum(rentals) AS BIGINT) AS rentals, count(*) AS categories FROM aff GROUP BY 1
 """
+
+
+def actor_film_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor and film: the film's rentals over all customers, for films rented at
+    least once; the candidate list behind actor recommendations."""
+    film = read_table(spark, root, "film")
+    pop = film_popularity_from(_inter(spark, root)).select("film_id", "title", F.col("rentals").alias("popularity"))
+    return pop.join(actor_bridge(film), "film_id").select("actor_id", "film_id", "title", "popularity")
+
+
+ACTOR_FILM_POPULARITY_SQL = f"""
+WITH {_INTER_CTE},
+pop AS (SELECT film_id, title, count(*) AS popularity FROM inter GROUP BY 1, 2),
+b AS (SELECT DISTINCT film_id, a.actor_id AS actor_id FROM (SELECT film_id, unnest(actors) AS a FROM film))
+SELECT b.actor_id, pop.film_id, pop.title, pop.popularity FROM pop JOIN b USING (film_id)
+"""
