@@ -1,0 +1,32 @@
+"""Checked broadcasting of dimension tables.
+
+Joining a fact table to a dimension on a low-cardinality key (ten pizzas, five plans,
+sixteen categories) must not shuffle: a sort-merge join would send every fact row of
+one key to one task. Dimensions are therefore broadcast explicitly, but only after a
+size check, so the decision does not depend on ``spark.sql.autoBroadcastJoinThreshold``
+and a dimension that grows past the bound falls back to the planner's choice (adaptive
+execution still converts or splits joins at run time).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest estimated size of a side broadcast by this module.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (file sizes scaled by the projected
+    columns for a scan); no job runs. None when no estimate is available."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return None
+    return int(size) if isinstance(size, int) else int(str(size.toString()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df

@@ -17,22 +17,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.operators import keep_max, keep_max_per_group
+from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.history import asof_rows
 from tessera.sources import read_table
 
 
 def dated_sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales with their date, pizza name and price."""
-    return (lines.join(menu.select("pizza_id", "pizza_name", "price"), "pizza_id")
+    return (lines.join(bounded_broadcast(menu.select("pizza_id", "pizza_name", "price")), "pizza_id")
                  .withColumn("sale_date", F.to_date("order_time")))
 
 
 def daily_counts(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """(customer, sale_date, pizza) with the number of sales; the reduced form of sales."""
-    known = lines.join(menu.select("pizza_id"), "pizza_id", "left_semi")
+    known = lines.join(bounded_broadcast(menu.select("pizza_id")), "pizza_id", "left_semi")
     counts = (known.groupBy("customer_id", F.to_date("order_time").alias("sale_date"), "pizza_id")
                    .agg(F.count(F.lit(1)).alias("n")))
-    return counts.join(menu.select("pizza_id", "pizza_name", "price"), "pizza_id")
+    return counts.join(bounded_broadcast(menu.select("pizza_id", "pizza_name", "price")), "pizza_id")
 
 
 def _lines_menu(spark: SparkSession, root: str):
@@ -47,7 +48,7 @@ def customer_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_per_customer(lines: DataFrame, menu: DataFrame) -> DataFrame:
     per = lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))
-    return (per.join(menu.select("pizza_id", "price"), "pizza_id")
+    return (per.join(bounded_broadcast(menu.select("pizza_id", "price")), "pizza_id")
                .groupBy("customer_id").agg(F.sum(F.col("n") * F.col("price")).cast("bigint").alias("spend")))
 
 
@@ -90,7 +91,7 @@ def best_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The most-bought pizza(s) overall and the count; ties kept."""
     lines, menu = _lines_menu(spark, root)
     per = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    per = per.join(menu.select("pizza_id", "pizza_name"), "pizza_id")
+    per = per.join(bounded_broadcast(menu.select("pizza_id", "pizza_name")), "pizza_id")
     return keep_max(per, "items").select("pizza_id", "pizza_name", "items")
 
 
@@ -104,10 +105,10 @@ SELECT * FROM c WHERE items = (SELECT max(items) FROM c)
 def favourite_items(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's most-bought pizza(s); ties kept."""
     lines, menu = _lines_menu(spark, root)
-    per = (lines.join(menu.select("pizza_id"), "pizza_id", "left_semi")
+    per = (lines.join(bounded_broadcast(menu.select("pizza_id")), "pizza_id", "left_semi")
                 .groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("items")))
     top = keep_max_per_group(per, ["customer_id"], "items")
-    return top.join(menu.select("pizza_id", "pizza_name"), "pizza_id").select(
+    return top.join(bounded_broadcast(menu.select("pizza_id", "pizza_name")), "pizza_id").select(
         "customer_id", "pizza_id", "pizza_name", "items")
 
 
@@ -122,7 +123,7 @@ def loyalty_points(spark: SparkSession, root: str, bonus: int = 1, rate: int = 1
     """Points per customer: ``rate`` per currency unit, times ``factor`` on the bonus pizza."""
     lines, menu = _lines_menu(spark, root)
     per = lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))
-    j = per.join(menu.select("pizza_id", "price"), "pizza_id")
+    j = per.join(bounded_broadcast(menu.select("pizza_id", "price")), "pizza_id")
     pts = F.col("n") * F.col("price") * rate * F.when(F.col("pizza_id") == bonus, factor).otherwise(1)
     return j.groupBy("customer_id").agg(F.sum(pts).cast("bigint").alias("points"))
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions import title_words
 from tessera.functions.numeric import pct_half_up, ratio_half_even
+from tessera.operators.broadcast import bounded_broadcast
 from tessera.plans.sqlbits import ratio_half_up_sql
 from tessera.session import Stages, materialize
 from tessera.sources import read_table
@@ -35,7 +36,7 @@ def interactions(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> Da
     """One row per rental with film, title, category and time; orphans dropped."""
     r = rental.select("rental_id", "customer_id", "rental_date", "inventory_id").dropDuplicates(["rental_id"])
     return (r.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-             .join(film.select("film_id", "title", "category"), "film_id")
+             .join(bounded_broadcast(film.select("film_id", "title", "category")), "film_id")
              .select("rental_id", "customer_id", "rental_date", "film_id", "title", "category"))
 
 
@@ -277,7 +278,7 @@ def _pick_unseen(wanted: DataFrame, by: str, ranked: DataFrame, excluded: DataFr
     product.
     """
     cand = (wanted.withColumn("film_rank", F.explode(F.sequence(F.lit(1), F.col("s") + k)))
-                  .join(ranked, [by, "film_rank"])
+                  .join(bounded_broadcast(ranked), [by, "film_rank"])
                   .join(excluded, ["customer_id", "film_id"], "left_anti"))
     w = Window.partitionBy("customer_id", by).orderBy("film_rank")
     return cand.withColumn("reco_rank", F.row_number().over(w).cast("int")).filter(F.col("reco_rank") <= k)
@@ -335,10 +336,10 @@ def top_actor_from(inter: DataFrame, bridge: DataFrame, names: DataFrame) -> Dat
     only; names join afterwards from the small actor table."""
     per_film = inter.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("n"),
                                                            F.max("rental_date").alias("latest"))
-    per_actor = (per_film.join(bridge, "film_id")
+    per_actor = (per_film.join(bounded_broadcast(bridge), "film_id")
                  .groupBy("customer_id", "actor_id")
                  .agg(F.sum("n").alias("rentals"), F.max("latest").alias("latest"))
-                 .join(names, "actor_id"))
+                 .join(bounded_broadcast(names), "actor_id"))
     w = Window.partitionBy("customer_id").orderBy(F.col("rentals").desc(), F.col("latest").desc(),
                                                   F.col("first_name").asc(), F.col("last_name").asc(),
                                                   F.col("actor_id").asc())
