@@ -56,3 +56,32 @@ def test_exact_rounding(spark):
     even = [r[0] for r in df.select(ratio_half_even("a", "b", 0, "bigint")).collect()]
     assert even[3:6] == [2, 4, 1]
     assert F is not None
+
+
+def _py_id_list(text):
+    """The id-list rule in plain Python, as the model the Spark expression must match."""
+    import re as _re
+    if text is None or text.strip().lower() in ("", "null", "nan"):
+        return []
+    out = []
+    for tok in text.split(","):
+        tok = tok.strip(" ")
+        if _re.fullmatch(r"[+-]?[0-9]+", tok) and -2**31 <= int(tok) < 2**31:
+            out.append(int(tok))
+    return out
+
+
+def test_id_list_matches_python_model(spark):
+    from hypothesis import given, settings, strategies as st, HealthCheck
+    pieces = st.sampled_from(["1", "2", " 3", "4 ", "12", "007", "-5", "+6", "x", "2.5", "", " ", "null", "NaN",
+                              "99", "99999999999"])
+    texts = st.one_of(st.none(), st.lists(pieces, max_size=6).map(", ".join), st.lists(pieces, max_size=6).map(",".join))
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(texts, min_size=30, max_size=60))
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r[0] for r in df.select(id_list("t")).collect()]
+        assert got == [_py_id_list(t) for t in batch]
+
+    check()
