@@ -19,7 +19,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tessera.functions import id_list, is_none_text, leading_decimal, leading_int, none_to_null
+from tessera.functions import id_list, is_none_text, leading_decimal, leading_int, none_to_null, period_start
 from tessera.functions.numeric import ratio_half_up
 from tessera.operators import keep_max
 from tessera.operators.broadcast import bounded_broadcast
@@ -718,7 +718,6 @@ def signups_by_week(registrations: DataFrame, anchor: dt.date = dt.date(2021, 1,
 
     ``registrations`` holds ``runner_id`` and ``registration_date``.
     """
-    from tessera.functions import period_start
     return (registrations.groupBy(period_start("registration_date", anchor).alias("week_start"))
                          .agg(F.count_distinct("runner_id").alias("runners")))
 
