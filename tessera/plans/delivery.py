@@ -383,6 +383,10 @@ GROUP BY 1, 2, 3
 """
 
 
+# Widest matrix built; a wider menu is reported in long form (customer_pizza_counts).
+MAX_MATRIX_COLUMNS = 1_000
+
+
 def customer_pizza_matrix(spark: SparkSession, root: str, pizza_ids: list[int] | None = None) -> DataFrame:
     """Items per customer with one zero-filled column ``pizza_<id>`` per menu pizza.
 
@@ -391,7 +395,11 @@ def customer_pizza_matrix(spark: SparkSession, root: str, pizza_ids: list[int] |
     """
     lines, menu = _tables(spark, root, "pizza_orders", "pizza_menu")
     if pizza_ids is None:
-        pizza_ids = [r.pizza_id for r in menu.select("pizza_id").orderBy("pizza_id").limit(10_000).collect()]
+        ids = menu.select("pizza_id").orderBy("pizza_id").limit(MAX_MATRIX_COLUMNS + 1).collect()
+        if len(ids) > MAX_MATRIX_COLUMNS:
+            raise ValueError(f"the menu has more than {MAX_MATRIX_COLUMNS} pizzas; use customer_pizza_counts, "
+                             "the long form of this matrix")
+        pizza_ids = [r.pizza_id for r in ids]
     known = lines.join(bounded_broadcast(menu.select("pizza_id")), "pizza_id", "left_semi")
     return known.groupBy("customer_id").agg(*[
         F.count(F.when(F.col("pizza_id") == k, F.lit(1))).alias(f"pizza_{k}") for k in pizza_ids])
