@@ -552,3 +552,32 @@ pop AS (SELECT film_id, title, count(*) AS popularity FROM inter GROUP BY 1, 2),
 b AS (SELECT DISTINCT film_id, a.actor_id AS actor_id FROM (SELECT film_id, unnest(actors) AS a FROM film))
 SELECT b.actor_id, pop.film_id, pop.title, pop.popularity FROM pop JOIN b USING (film_id)
 """
+
+
+def campaign_coverage(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """How many customers survive each requirement of the campaign table, in order:
+    any rental, a second top category, recommendations in both categories, a favourite
+    actor, actor recommendations. Explains why a small sample can give an empty table."""
+    inter = materialize(_inter(spark, root))
+    film = read_table(spark, root, "film")
+    aff = affinity(inter)
+    top = top_categories_from(aff, 2)
+    catrecs = materialize(category_recommendations_from(inter, aff, top, k))
+    bridge = actor_bridge(film)
+    tops = top_actor_from(inter, bridge, actor_names(film))
+    actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k)
+    ids = lambda df: df.select("customer_id").distinct()
+    with_two = ids(top.filter(F.col("category_rank") == 2))
+    with_recs = (catrecs.groupBy("customer_id").agg(F.count_distinct("category_rank").alias("c"))
+                        .filter(F.col("c") == 2).select("customer_id"))
+    stages = [("rented", ids(inter)), ("two_categories", with_two),
+              ("both_category_recommendations", with_two.join(with_recs, "customer_id")),
+              ("favourite_actor", with_two.join(with_recs, "customer_id").join(ids(tops), "customer_id")),
+              ("actor_recommendations", with_two.join(with_recs, "customer_id").join(ids(tops), "customer_id")
+                                                .join(ids(actrecs), "customer_id"))]
+    parts = [df.agg(F.lit(i).alias("step"), F.lit(name).alias("stage"), F.count(F.lit(1)).alias("customers"))
+             for i, (name, df) in enumerate(stages, start=1)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.col("step").cast("int").alias("step"), "stage", "customers")

@@ -83,3 +83,11 @@ def test_history_report_laws(spark, data_root):
     recent = workforce.recent_employee_events(spark, data_root)
     assert recent.groupBy("employee_id").count().agg(F.max("count")).first()[0] <= 5
     assert recent.count() == sum(min(5, len(v)) for v in by_emp.values())
+
+
+def test_campaign_coverage_ends_at_campaign_size(spark, data_root):
+    cov = rentals.campaign_coverage(spark, data_root).orderBy("step").collect()
+    counts = [r.customers for r in cov]
+    assert counts == sorted(counts, reverse=True)
+    assert counts[-1] == rentals.campaign_table(spark, data_root).count()
+    assert counts[0] == rentals.enrich_rentals(spark, data_root).select("customer_id").distinct().count()
