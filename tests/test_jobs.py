@@ -127,3 +127,15 @@ def test_drilldown_by_category_only(spark, data_root):
     by_cat = rentals.customer_drilldown(spark, data_root, by_film=False)
     total = lambda df: sum(r.rentals for r in df.collect())
     assert total(by_film) == total(by_cat) and by_cat.count() <= by_film.count()
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from tessera.session import checkpoint_root, materialize
+    root = checkpoint_root(spark)
+    assert root.rstrip("/") in (spark.sparkContext.getCheckpointDir() or "").rstrip("/") or \
+        (spark.sparkContext.getConf().get("spark.checkpoint.dir") or "").rstrip("/") == root
+    stage = materialize(spark.range(3))
+    assert stage.count() == 3
+    from urllib.parse import urlparse
+    files = [urlparse(str(f)).path for f in stage._jdf.inputFiles()]
+    assert files and all(os.path.realpath(f).startswith(os.path.realpath(urlparse(root).path)) for f in files)
