@@ -24,12 +24,11 @@ def value_positions(df: DataFrame, value: str, ranges: int = 64, descending: boo
     # Approximate split points of the distinct values, a bounded list of at most `ranges`.
     splits = sorted(set(x for x in hist.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.01)
                         if x is not None))
-    if descending:
-        range_id = F.size(F.filter(F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>"),
-                                   lambda s: s > v))
-    else:
-        range_id = F.size(F.filter(F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>"),
-                                   lambda s: s < v))
+    # Range of a value: the number of split points below it (above it when descending),
+    # as a plain sum of comparisons so the expression needs no lambda.
+    range_id = F.lit(0)
+    for s in splits:
+        range_id = range_id + F.when((F.lit(s) > v) if descending else (F.lit(s) < v), 1).otherwise(0)
     hist = hist.withColumn("__range", range_id)
     order = v.desc() if descending else v.asc()
     within = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
