@@ -59,3 +59,21 @@ def test_tail_ranks_match_brute_force(spark, values, n):
     want = brute_tail(values, n)
     # Equal values take consecutive row numbers in either order, so compare per row number.
     assert [(r.row_no, r.x, r.rnk, r.dense_rnk) for r in got] == want
+
+
+def test_tail_ranks_first_query_of_a_fresh_session(data_root):
+    """Runs as the first query of a new Spark process, where a lambda-based range
+    expression once failed to bind."""
+    import os
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = ("import sys; sys.path.insert(0, %r)\n"
+            "from pyspark.sql import SparkSession\n"
+            "spark = SparkSession.builder.master('local[4]').config('spark.ui.enabled', 'false')"
+            ".config('spark.sql.shuffle.partitions', '8').getOrCreate()\n"
+            "from tessera.plans import profiles\n"
+            "print(profiles.tail_ranks(spark, %r).count())\n") % (repo, data_root)
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert int(out.stdout.strip().splitlines()[-1]) > 0
