@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.session import Stages, materialize
@@ -10,6 +11,24 @@ from tessera.session import Stages, materialize
 FILTER_BITS = 1 << 22
 
 
+def spanning_links(adjacent: np.ndarray) -> list[tuple[int, int]]:
+    """Links (member, first member) that hold the same components together as ``adjacent``."""
+    left = np.ones(len(adjacent), bool)
+    out = []
+    for root in range(len(adjacent)):
+        if not left[root]:
+            continue
+        reached = np.zeros(len(adjacent), bool)
+        reached[root] = True
+        front = reached
+        while front.any():
+            front = adjacent[front].any(axis=0) & ~reached
+            reached |= front
+        left &= ~reached
+        out += [(int(i), root) for i in np.flatnonzero(reached) if i != root]
+    return out
+
+
 def connected_components(links: DataFrame, stages: Stages) -> DataFrame:
     """``node``, ``root`` (the smallest node reachable) for every node of ``links``, which
     has the columns ``a`` and ``b``.

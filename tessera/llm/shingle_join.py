@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import read_corpus
-from tessera.llm.components import connected_components, worth_joining
+from tessera.llm.components import connected_components, spanning_links, worth_joining
 from tessera.session import Stages, materialize
 
 SHINGLE_WORDS = 5
@@ -231,24 +231,6 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     return LINK_DEN * common >= LINK_NUM * union
 
 
-def spanning_links(adjacent: np.ndarray) -> list[tuple[int, int]]:
-    """Links (member, first member) that hold the same components together as ``adjacent``."""
-    left = np.ones(len(adjacent), bool)
-    out = []
-    for root in range(len(adjacent)):
-        if not left[root]:
-            continue
-        reached = np.zeros(len(adjacent), bool)
-        reached[root] = True
-        front = reached
-        while front.any():
-            front = adjacent[front].any(axis=0) & ~reached
-            reached |= front
-        left &= ~reached
-        out += [(int(i), root) for i in np.flatnonzero(reached) if i != root]
-    return out
-
-
 def _compare(cell: pd.DataFrame) -> pd.DataFrame:
     cell = cell.drop_duplicates("node")
     nodes = cell["node"].to_numpy()
