@@ -10,8 +10,9 @@ only share a passage rarely meet.
 
 Sets of equal size band are compared; a set near the border of its band also gives
 signatures for the band pair. Exact copies have one set and are treated as one. Groups that
-share a signature are compared in blocks inside tasks, which return the few links that
-hold a component together, never all pairs. Texts are hashed in 64 bits.
+share a signature are compared in blocks inside tasks, first by short sketches that rule out most
+pairs for certain, then by their whole sets. Tasks return the few links that hold a
+component together, never all pairs. Texts are hashed in 64 bits.
 
 Defined results for odd input: documents without words link with nothing; a document of
 fewer than five words is one shingle; rows that repeat a ``doc_id`` each take part; a
@@ -20,7 +21,8 @@ component's id is its smallest ``doc_id``, nulls aside.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -125,15 +127,49 @@ def _texts(batch: pa.RecordBatch, at: int) -> Iterator[str | None]:
     return (x.as_py() for x in batch.column(at))
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """One bit for about each shingle: whether an odd number of them fall on it. Two sketches
+    never differ in more bits than their sets differ in shingles."""
+    size = max(8, 1 << len(hashes).bit_length())
+    return np.packbits(np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def _folded(bits: int, size: int, to: int) -> int:
+    """The sketch of ``size`` bits that its set would have with ``to`` bits."""
+    while size > to:
+        size //= 2
+        bits = (bits >> size) ^ (bits & ((1 << size) - 1))
+    return bits
+
+
+def may_link(sketches: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """For each set whether it may link with any other of these; never wrongly false."""
+    width = min(map(len, sketches))
+    bits = [_folded(int.from_bytes(s, "little"), 8 * len(s), 8 * width) for s in sketches]
+    if len(bits) <= 16:
+        found = np.zeros(len(bits), bool)
+        for i in range(len(bits)):
+            for j in range(i):
+                if (bits[i] ^ bits[j]).bit_count() <= _most_differences(int(sizes[i]), int(sizes[j])):
+                    found[i] = found[j] = True
+        return found
+    signs = np.unpackbits(np.frombuffer(b"".join(b.to_bytes(width, "little") for b in bits), np.uint8).reshape(len(bits), width), axis=1)
+    signs = signs.astype(np.float32) * 2 - 1
+    close = (8 * width - signs @ signs.T) / 2 <= _most_differences(sizes[:, None], sizes[None, :])
+    np.fill_diagonal(close, False)
+    return close.any(axis=1)
+
+
 def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, sizes = [], []
+        ids, sizes, sketches = [], [], []
         for text in _texts(batch, 1):
             hashes = shingles(text)
             sizes.append(len(hashes))
             ids.append(set_id(hashes) if len(hashes) else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64())],
-                                         ["doc_id", "node", "n_shingles"])
+            sketches.append(sketch(hashes) if len(hashes) else None)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                                          pa.array(sketches, pa.binary())], ["doc_id", "node", "n_shingles", "sketch"])
 
 
 def _sign_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,17 +267,44 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     return LINK_DEN * common >= LINK_NUM * union
 
 
-def _compare(cell: pd.DataFrame) -> pd.DataFrame:
+def _in_cells(compare: Callable[[pd.DataFrame], pd.DataFrame]):
+    """Applies ``compare`` to the rows of each ``cell``, from rows in order of cells. Most
+    cells are pairs, too small for a grouped function call each."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = None
+        for batch in itertools.chain(batches, [None]):
+            rows = kept if batch is None else batch if kept is None else pd.concat([kept, batch], ignore_index=True)
+            if rows is None:
+                continue
+            cells = rows["cell"].to_numpy()
+            first = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]]) if len(cells) else []
+            ends = np.r_[first[1:], len(cells)] if batch is None else first[1:]
+            done = [found for a, b in zip(first, ends) if b - a > 1 and len(found := compare(rows.iloc[a:b]))]
+            if done:
+                yield pd.concat(done, ignore_index=True)
+            kept = rows.iloc[ends[-1]:].reset_index(drop=True) if len(ends) else rows
+    return run
+
+
+def _candidates(cell: pd.DataFrame) -> pd.DataFrame:
+    return cell.loc[may_link(list(cell["sketch"]), cell["n_shingles"].to_numpy()), ["cell", "node"]]
+
+
+def _links(cell: pd.DataFrame) -> pd.DataFrame:
     cell = cell.drop_duplicates("node")
     nodes = cell["node"].to_numpy()
     links = spanning_links(linked([np.frombuffer(h, np.uint64) for h in cell["hashes"]])) if len(cell) > 1 else []
     return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
 
 
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell").sortWithinPartitions("cell")
+
+
 def similar_documents(documents: DataFrame, stages: Stages) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``."""
     texts = documents.select("doc_id", "text")
-    named = materialize(texts.mapInArrow(_name_sets, "doc_id long, node long, n_shingles long"), stages)
+    named = materialize(texts.mapInArrow(_name_sets, "doc_id long, node long, n_shingles long, sketch binary"), stages)
     signed = texts.filter("doc_id is not null").select("text").mapInArrow(_sign_sets, "signature long, node long")
     members = materialize(signed.repartition("signature").sortWithinPartitions("signature", "node")
                           .mapInArrow(_shared_groups, "group long, block int, node long").distinct(), stages)
@@ -250,19 +313,21 @@ def similar_documents(documents: DataFrame, stages: Stages) -> DataFrame:
     other = F.explode(F.when(F.col("last") == 0, F.array(F.lit(0)))
                       .otherwise(F.filter(F.sequence(F.lit(0), F.col("last")), lambda j: j != F.col("block"))))
     cells = (members.join(blocks, "group").select("group", "node", "block", other.alias("other"))
-             .select("group", "node", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+             .select(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node"))
+    sketches = named.filter("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
+    candidates = materialize(_by_cell(cells.join(sketches, "node")).mapInPandas(_in_cells(_candidates), "cell long, node long"), stages)
     # One text for each set that is to be compared.
     first = named.filter("doc_id is not null and node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    needed = materialize(members.select("node").distinct().join(first, "node").select("doc_id").distinct(), stages)
+    needed = materialize(candidates.select("node").distinct().join(first, "node").select("doc_id").distinct(), stages)
     sets = (texts.filter(worth_joining(F.col("doc_id"), needed, "doc_id")).join(needed, "doc_id", "left_semi").select("text")
             .mapInArrow(_set_rows, "node long, hashes binary"))
-    links = cells.join(sets, "node").groupBy("group", "i", "j").applyInPandas(_compare, "a long, b long")
+    links = _by_cell(candidates.join(sets, "node")).mapInPandas(_in_cells(_links), "a long, b long")
     roots = connected_components(links, stages)
     smallest = roots.join(first, "node").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     joined = roots.join(smallest, "root").select("node", "component_id")
     components = (first.join(joined, "node", "left")
                   .select("node", F.coalesce("component_id", "doc_id").alias("component_id")))
-    return (named.join(components, "node", "left")
+    return (named.drop("sketch").join(components, "node", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
