@@ -10,9 +10,9 @@ only share a passage rarely meet.
 
 Sets of equal size band are compared; a set near the border of its band also gives
 signatures for the band pair. Exact copies have one set and are treated as one. Groups that
-share a signature are compared in blocks inside tasks, first by short sketches that rule out most
-pairs for certain, then by their whole sets. Tasks return the few links that hold a
-component together, never all pairs. Texts are hashed in 64 bits.
+share a signature are compared inside tasks by short sketches, which rule out most pairs for
+certain; the families that remain are compared by their whole sets. Large groups are cut
+into blocks, and tasks return the few links that hold a component together, never all pairs. Texts are hashed in 64 bits.
 
 Defined results for odd input: documents without words link with nothing; a document of
 fewer than five words is one shingle; rows that repeat a ``doc_id`` each take part; a
@@ -143,21 +143,17 @@ def _folded(bits: int, size: int, to: int) -> int:
 
 
 def may_link(sketches: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """For each set whether it may link with any other of these; never wrongly false."""
+    """Which of these sets may link, as a square matrix; never wrongly false."""
     width = min(map(len, sketches))
     bits = [_folded(int.from_bytes(s, "little"), 8 * len(s), 8 * width) for s in sketches]
-    if len(bits) <= 16:
-        found = np.zeros(len(bits), bool)
-        for i in range(len(bits)):
-            for j in range(i):
-                if (bits[i] ^ bits[j]).bit_count() <= _most_differences(int(sizes[i]), int(sizes[j])):
-                    found[i] = found[j] = True
-        return found
+    if len(bits) == 2:
+        close = (bits[0] ^ bits[1]).bit_count() <= _most_differences(int(sizes[0]), int(sizes[1]))
+        return np.array([[False, close], [close, False]])
     signs = np.unpackbits(np.frombuffer(b"".join(b.to_bytes(width, "little") for b in bits), np.uint8).reshape(len(bits), width), axis=1)
     signs = signs.astype(np.float32) * 2 - 1
     close = (8 * width - signs @ signs.T) / 2 <= _most_differences(sizes[:, None], sizes[None, :])
     np.fill_diagonal(close, False)
-    return close.any(axis=1)
+    return close
 
 
 def _name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,38 +263,37 @@ def linked(sets: list[np.ndarray]) -> np.ndarray:
     return LINK_DEN * common >= LINK_NUM * union
 
 
-def _in_cells(compare: Callable[[pd.DataFrame], pd.DataFrame]):
-    """Applies ``compare`` to the rows of each ``cell``, from rows in order of cells. Most
-    cells are pairs, too small for a grouped function call each."""
+def _links_in_cells(cells: DataFrame, graph: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Links ``a``, ``b`` that hold together what ``graph`` connects among the nodes of each
+    ``cell``. ``graph`` gets the rows after ``cell`` and ``node`` as arrays. Most cells are
+    pairs, too small for a grouped function call each, so tasks go through sorted rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept = None
         for batch in itertools.chain(batches, [None]):
             rows = kept if batch is None else batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-            if rows is None:
+            if rows is None or not len(rows):
                 continue
-            cells = rows["cell"].to_numpy()
-            first = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]]) if len(cells) else []
-            ends = np.r_[first[1:], len(cells)] if batch is None else first[1:]
-            done = [found for a, b in zip(first, ends) if b - a > 1 and len(found := compare(rows.iloc[a:b]))]
-            if done:
-                yield pd.concat(done, ignore_index=True)
-            kept = rows.iloc[ends[-1]:].reset_index(drop=True) if len(ends) else rows
-    return run
-
-
-def _candidates(cell: pd.DataFrame) -> pd.DataFrame:
-    return cell.loc[may_link(list(cell["sketch"]), cell["n_shingles"].to_numpy()), ["cell", "node"]]
-
-
-def _links(cell: pd.DataFrame) -> pd.DataFrame:
-    cell = cell.drop_duplicates("node")
-    nodes = cell["node"].to_numpy()
-    links = spanning_links(linked([np.frombuffer(h, np.uint64) for h in cell["hashes"]])) if len(cell) > 1 else []
-    return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
-
-
-def _by_cell(rows: DataFrame) -> DataFrame:
-    return rows.repartition("cell").sortWithinPartitions("cell")
+            cell, node, *columns = (rows[c].to_numpy() for c in rows)
+            first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+            ends = np.r_[first[1:], len(cell)] if batch is None else first[1:]
+            links = []
+            for a, b in zip(first.tolist(), ends.tolist()):
+                if b - a > 1:
+                    links += [(node[a + i], node[a + j]) for i, j in spanning_links(graph(*[c[a:b] for c in columns]))]
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
+            kept = rows.iloc[first[-1]:].reset_index(drop=True)
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a long, b long")
+
+
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Rows of ``cell`` and ``node`` in which every two nodes of a group meet. A group of
+    several blocks has a cell for every pair of blocks."""
+    blocks = members.groupBy(group).agg((F.max("block") + 1).alias("blocks"))
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0)))
+                      .otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("block"))))
+    return (members.join(blocks, group).select(group, "node", "block", other.alias("other"))
+            .select(F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node"))
 
 
 def similar_documents(documents: DataFrame, stages: Stages) -> DataFrame:
@@ -308,20 +303,21 @@ def similar_documents(documents: DataFrame, stages: Stages) -> DataFrame:
     signed = texts.filter("doc_id is not null").select("text").mapInArrow(_sign_sets, "signature long, node long")
     members = materialize(signed.repartition("signature").sortWithinPartitions("signature", "node")
                           .mapInArrow(_shared_groups, "group long, block int, node long").distinct(), stages)
-    # A group of several blocks is compared block by block; every pair of blocks is a cell.
-    blocks = members.groupBy("group").agg(F.max("block").alias("last"))
-    other = F.explode(F.when(F.col("last") == 0, F.array(F.lit(0)))
-                      .otherwise(F.filter(F.sequence(F.lit(0), F.col("last")), lambda j: j != F.col("block"))))
-    cells = (members.join(blocks, "group").select("group", "node", "block", other.alias("other"))
-             .select(F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), "node"))
     sketches = named.filter("node is not null").select("node", "n_shingles", "sketch").dropDuplicates(["node"])
-    candidates = materialize(_by_cell(cells.join(sketches, "node")).mapInPandas(_in_cells(_candidates), "cell long, node long"), stages)
+    plausible = _links_in_cells(_in_blocks(members, "group").join(sketches, "node").select("cell", "node", "sketch", "n_shingles"),
+                                lambda sketch, n: may_link(list(sketch), n))
+    # Links lie within the components of the plausible ones, so each set is sent once.
+    families = connected_components(plausible, stages)
+    blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    families = materialize(families.join(blocks, "root").select("root", "node", F.pmod(F.hash("node"), F.col("blocks")).alias("block")), stages)
+
     # One text for each set that is to be compared.
     first = named.filter("doc_id is not null and node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    needed = materialize(candidates.select("node").distinct().join(first, "node").select("doc_id").distinct(), stages)
+    needed = materialize(families.select("node").join(first, "node").select("doc_id").distinct(), stages)
     sets = (texts.filter(worth_joining(F.col("doc_id"), needed, "doc_id")).join(needed, "doc_id", "left_semi").select("text")
-            .mapInArrow(_set_rows, "node long, hashes binary"))
-    links = _by_cell(candidates.join(sets, "node")).mapInPandas(_in_cells(_links), "a long, b long")
+            .mapInArrow(_set_rows, "node long, hashes binary").dropDuplicates(["node"]))
+    links = _links_in_cells(_in_blocks(families, "root").join(sets, "node").select("cell", "node", "hashes"),
+                            lambda hashes: linked([np.frombuffer(h, np.uint64) for h in hashes]))
     roots = connected_components(links, stages)
     smallest = roots.join(first, "node").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     joined = roots.join(smallest, "root").select("node", "component_id")
