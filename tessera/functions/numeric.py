@@ -32,13 +32,19 @@ def _scaled(k: Column, scale: int, out: str | None) -> Column:
     return (k.cast(f"decimal(38,{scale})") / F.lit(10 ** scale).cast(_WIDE)).cast(out or f"decimal(20,{scale})")
 
 
+def _quotient(n: Column, d: Column) -> Column:
+    """The whole quotient. Without its remainder the division is exact, where a decimal
+    division with one would round at its sixth place."""
+    n, d = n.cast(_WIDE), F.nullif(d.cast(_WIDE), F.lit(0).cast(_WIDE))
+    return ((n - n % d) / d).cast(_WIDE)
+
+
 def ratio_half_up(num, den, scale: int = 0, out: str | None = None, factor: int = 1) -> Column:
     """``factor * num / den`` rounded half away from zero to ``scale`` places, exactly.
     NULL when ``den`` is 0 or NULL; ``den`` must be positive otherwise."""
     n, d = _wide(num), _wide(den)
     m = F.lit(2 * factor * 10 ** scale).cast(_WIDE)
-    mag = ((F.abs(n) * m + d) / (F.lit(2).cast(_WIDE) * d))
-    k = F.floor(mag) * F.signum(n).cast(_WIDE)
+    k = _quotient(F.abs(n) * m + d, F.lit(2).cast(_WIDE) * d) * F.signum(n).cast(_WIDE)
     return _scaled(F.when(d != 0, k), scale, out)
 
 
@@ -47,7 +53,7 @@ def ratio_half_even(num, den, scale: int = 0, out: str | None = None, factor: in
     ``num`` must be non-negative and ``den`` positive."""
     n = _wide(num) * F.lit(factor * 10 ** scale).cast(_WIDE)
     d = _wide(den)
-    q = F.floor(n / d)
+    q = _quotient(n, d)
     r = n - q * d
     k = (F.when(r * 2 > d, q + 1).when((r * 2 == d) & (F.pmod(q, F.lit(2)) == 1), q + 1).otherwise(q))
     return _scaled(F.when(d != 0, k), scale, out)

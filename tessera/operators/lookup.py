@@ -1,44 +1,26 @@
-"""Turning arrays of ids into arrays of names from a small dimension table."""
+"""Turning arrays of ids into arrays of names from a dimension table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, functions as F
 
-# Largest dimension inlined into the plan as a literal map. Beyond it the ids are
-# exploded and joined, which scales with the dimension at the cost of a shuffle.
-MAX_INLINE_ENTRIES = 1_000
+from tessera.session import materialize
 
 
-def lookup_names(df: DataFrame, ids: str, dim: DataFrame, key: str, value: str, out: str,
-                 keep_id: bool = False, row_key: Sequence[str] | None = None) -> DataFrame:
+def lookup_names(df: DataFrame, ids: str, dim: DataFrame, key: str, value: str, out: str, keep_id: bool = False) -> DataFrame:
     """Adds ``out``: the names of the ids in ``df[ids]``, in array order and with repeats,
     skipping ids missing from ``dim``. With ``keep_id`` the elements are
     ``struct(id, name)``.
 
-    A dimension of at most ``MAX_INLINE_ENTRIES`` rows (its size is checked here) becomes
-    a literal map, so the lookup needs no shuffle. A larger one is joined after exploding
-    the ids, which needs ``row_key`` columns that identify rows of ``df``.
+    Each distinct list is named once, by an ordinary join with ``dim``. The named lists are
+    stored, so Spark knows their true size when it joins them back to the rows.
     """
-    rows = dim.select(key, value).limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(rows) <= MAX_INLINE_ENTRIES:
-        if rows:
-            m = F.create_map(*[F.lit(x) for r in rows for x in (r[0], r[1])])
-        else:
-            m = F.create_map().cast(f"map<{dict(dim.dtypes)[key]},string>")
-        known = F.filter(ids, lambda x: F.map_contains_key(m, x))
-        if keep_id:
-            names = F.transform(known, lambda x: F.struct(x.alias("id"), F.element_at(m, x).alias("name")))
-        else:
-            names = F.transform(known, lambda x: F.element_at(m, x))
-        return df.withColumn(out, names)
-    if not row_key:
-        raise ValueError("row_key is needed to look names up in a large dimension")
-    exploded = df.select(*row_key, F.posexplode(ids).alias("__pos", "__id"))
-    joined = exploded.join(dim.select(F.col(key).alias("__id"), F.col(value).alias("__name")), "__id")
-    elem = (F.struct(F.col("__id").alias("id"), F.col("__name").alias("name")) if keep_id else F.col("__name"))
-    agg = joined.groupBy(*row_key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__pos", elem.alias("v")))), lambda s: s["v"]).alias(out))
-    empty = F.array().cast(agg.schema[out].dataType.simpleString())
-    return (df.join(agg, list(row_key), "left").withColumn(out, F.coalesce(F.col(out), empty)))
+    lists = df.select(F.col(ids).alias("__ids")).filter(F.size("__ids") > 0).distinct()
+    names = dim.select(F.col(key).alias("__id"), F.col(value).alias("__name"))
+    element = F.struct(F.col("__id").alias("id"), F.col("__name").alias("name")) if keep_id else F.col("__name")
+    named = (lists.select("__ids", F.posexplode("__ids").alias("__pos", "__id")).join(names, "__id")
+             .groupBy("__ids").agg(F.array_sort(F.collect_list(F.struct("__pos", element.alias("v")))).alias("__found"))
+             .select("__ids", F.transform("__found", lambda s: s["v"]).alias(out)))
+    named = materialize(named)
+    nothing = F.array().cast(named.schema[out].dataType)
+    return (df.join(named, df[ids] == named["__ids"], "left").drop("__ids").withColumn(out, F.coalesce(out, nothing)))

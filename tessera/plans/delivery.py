@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from tessera.functions import id_list, is_none_text, leading_decimal, leading_int, none_to_null, period_start
 from tessera.functions.numeric import ratio_half_up
 from tessera.operators import keep_max
-from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.lookup import lookup_names
 from tessera.plans.sqlbits import (
     clean_text_sql, id_list_sql, leading_decimal_sql, leading_int_sql, none_sql, ratio_half_up_sql,
@@ -121,7 +120,7 @@ def delivered_lines(lines: DataFrame, raw_runner: DataFrame) -> DataFrame:
 
 def sales(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Lines whose pizza is on the menu, with its name and price (fixed dimension)."""
-    return lines.join(bounded_broadcast(menu.select("pizza_id", "pizza_name", "price")), "pizza_id", "inner")
+    return lines.join(menu.select("pizza_id", "pizza_name", "price"), "pizza_id", "inner")
 
 
 def _tables(spark: SparkSession, root: str, *names: str):
@@ -372,7 +371,7 @@ def customer_pizza_counts(spark: SparkSession, root: str) -> DataFrame:
     """Ordered items per customer and menu pizza, delivered or not."""
     lines, menu = _tables(spark, root, "pizza_orders", "pizza_menu")
     per = lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    return per.join(bounded_broadcast(menu.select("pizza_id", "pizza_name")), "pizza_id").select(
+    return per.join(menu.select("pizza_id", "pizza_name"), "pizza_id").select(
         "customer_id", "pizza_id", "pizza_name", "items")
 
 
@@ -383,24 +382,17 @@ GROUP BY 1, 2, 3
 """
 
 
-# Widest matrix built; a wider menu is reported in long form (customer_pizza_counts).
-MAX_MATRIX_COLUMNS = 1_000
-
-
 def customer_pizza_matrix(spark: SparkSession, root: str, pizza_ids: list[int] | None = None) -> DataFrame:
     """Items per customer with one zero-filled column ``pizza_<id>`` per menu pizza.
 
-    The column list comes from the menu (a fixed dimension, read once and bounded);
+    The column list comes from the menu (a fixed dimension, read once);
     counting is one aggregation pass with a conditional count per column.
     """
     lines, menu = _tables(spark, root, "pizza_orders", "pizza_menu")
     if pizza_ids is None:
-        ids = menu.select("pizza_id").orderBy("pizza_id").limit(MAX_MATRIX_COLUMNS + 1).collect()
-        if len(ids) > MAX_MATRIX_COLUMNS:
-            raise ValueError(f"the menu has more than {MAX_MATRIX_COLUMNS} pizzas; use customer_pizza_counts, "
-                             "the long form of this matrix")
+        ids = menu.select("pizza_id").orderBy("pizza_id").collect()
         pizza_ids = [r.pizza_id for r in ids]
-    known = lines.join(bounded_broadcast(menu.select("pizza_id")), "pizza_id", "left_semi")
+    known = lines.join(menu.select("pizza_id"), "pizza_id", "left_semi")
     return known.groupBy("customer_id").agg(*[
         F.count(F.when(F.col("pizza_id") == k, F.lit(1))).alias(f"pizza_{k}") for k in pizza_ids])
 
@@ -415,7 +407,7 @@ def delivered_by_pizza(spark: SparkSession, root: str) -> DataFrame:
     """Delivered items per menu pizza."""
     lines, runner, menu = _tables(spark, root, "pizza_orders", "runner_orders", "pizza_menu")
     per = delivered_lines(lines, runner).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"))
-    return per.join(bounded_broadcast(menu.select("pizza_id", "pizza_name")), "pizza_id").select(
+    return per.join(menu.select("pizza_id", "pizza_name"), "pizza_id").select(
         "pizza_id", "pizza_name", "items")
 
 
@@ -541,7 +533,7 @@ def effective_ingredients(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Adds ``effective``: the recipe's ids as a set, minus every excluded id, plus each
     extra occurrence (a bag). Lines must carry parsed ``exclusions`` and ``extras``."""
     rec = _recipes(menu).select("pizza_id", "pizza_name", "recipe")
-    return (lines.join(bounded_broadcast(rec), "pizza_id")
+    return (lines.join(rec, "pizza_id")
                  .withColumn("effective", F.concat(F.array_except(F.array_distinct("recipe"), "exclusions"), "extras")))
 
 
@@ -594,7 +586,7 @@ def revenue_by_pizza(spark: SparkSession, root: str, fee: int = 1) -> DataFrame:
     lines, runner, menu = _tables(spark, root, "pizza_orders", "runner_orders", "pizza_menu")
     dl = parse_lines(delivered_lines(lines, runner))
     per = dl.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("items"), F.sum(F.size("extras")).alias("n_extras"))
-    j = per.join(bounded_broadcast(menu.select("pizza_id", "price")), "pizza_id")
+    j = per.join(menu.select("pizza_id", "price"), "pizza_id")
     revenue = F.col("items") * F.col("price")
     return j.select("pizza_id", "items", revenue.cast("bigint").alias("revenue"),
                     (revenue + F.lit(fee) * F.col("n_extras")).cast("bigint").alias("revenue_with_extras"))
@@ -620,7 +612,7 @@ def net_revenue(spark: SparkSession, root: str, per_km: str = "0.30") -> DataFra
     lines, runner, menu = _tables(spark, root, "pizza_orders", "runner_orders", "pizza_menu")
     d = parsed_deliveries(runner).filter("delivered")
     dl = lines.join(d.select("order_id"), "order_id", "left_semi")
-    rev_parts = (dl.join(bounded_broadcast(menu.select("pizza_id", "price")), "pizza_id")
+    rev_parts = (dl.join(menu.select("pizza_id", "price"), "pizza_id")
                    .select(F.col("price").cast("decimal(18,2)").alias("rev"), F.lit(None).cast("decimal(9,2)").alias("km")))
     km_parts = (d.join(lines.select("order_id"), "order_id", "left_semi")
                  .select(F.lit(None).cast("decimal(18,2)").alias("rev"), F.col("distance_km").alias("km")))

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions import title_words
 from tessera.functions.numeric import pct_half_up, ratio_half_even
-from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.keys import key_overlap_counts, orphan_rows_of
 from tessera.plans.sqlbits import ratio_half_up_sql
 from tessera.session import Stages, materialize
@@ -37,7 +36,7 @@ def interactions(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> Da
     """One row per rental with film, title, category and time; orphans dropped."""
     r = rental.select("rental_id", "customer_id", "rental_date", "inventory_id").dropDuplicates(["rental_id"])
     return (r.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-             .join(bounded_broadcast(film.select("film_id", "title", "category")), "film_id")
+             .join(film.select("film_id", "title", "category"), "film_id")
              .select("rental_id", "customer_id", "rental_date", "film_id", "title", "category"))
 
 
@@ -276,10 +275,12 @@ def _pick_unseen(wanted: DataFrame, by: str, ranked: DataFrame, excluded: DataFr
 
     At most ``s`` of the customer's excluded films can precede the answer, so only ranks
     1..k+s are generated: an equi-join on (by, rank), never a customer-by-catalogue
-    product.
+    product. The ranked films are stored first, so Spark knows how few they are and does not
+    shuffle all customers by category or rank.
     """
+    ranked = materialize(ranked)
     cand = (wanted.withColumn("film_rank", F.explode(F.sequence(F.lit(1), F.col("s") + k)))
-                  .join(bounded_broadcast(ranked), [by, "film_rank"])
+                  .join(ranked, [by, "film_rank"])
                   .join(excluded, ["customer_id", "film_id"], "left_anti"))
     w = Window.partitionBy("customer_id", by).orderBy("film_rank")
     return cand.withColumn("reco_rank", F.row_number().over(w).cast("int")).filter(F.col("reco_rank") <= k)
@@ -337,22 +338,22 @@ def top_actor_from(inter: DataFrame, bridge: DataFrame, names: DataFrame) -> Dat
     only; names join afterwards from the small actor table."""
     per_film = inter.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("n"),
                                                            F.max("rental_date").alias("latest"))
-    per_actor = (per_film.join(bounded_broadcast(bridge), "film_id")
+    per_actor = (per_film.join(bridge, "film_id")
                  .groupBy("customer_id", "actor_id")
-                 .agg(F.sum("n").alias("rentals"), F.max("latest").alias("latest"))
-                 .join(bounded_broadcast(names), "actor_id"))
+                 .agg(F.sum("n").alias("rentals"), F.count("*").alias("films"), F.max("latest").alias("latest"))
+                 .join(names, "actor_id"))
     w = Window.partitionBy("customer_id").orderBy(F.col("rentals").desc(), F.col("latest").desc(),
                                                   F.col("first_name").asc(), F.col("last_name").asc(),
                                                   F.col("actor_id").asc())
     return (per_actor.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") == 1)
                      .select("customer_id", "actor_id", "first_name", "last_name",
-                             F.col("rentals").cast("bigint").alias("rentals"), "latest"))
+                             F.col("rentals").cast("bigint").alias("rentals"), "latest", "films"))
 
 
 def top_actor(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's favourite actor by rentals, with fixed tie-breaks."""
     film = read_table(spark, root, "film")
-    return top_actor_from(_inter(spark, root), actor_bridge(film), actor_names(film))
+    return top_actor_from(_inter(spark, root), actor_bridge(film), actor_names(film)).drop("films")
 
 
 _ACTOR_CTE = """
@@ -415,14 +416,16 @@ SELECT customer_id, actor_id, reco_rank, film_id, title, popularity FROM (
 def insight_texts(first: DataFrame, second: DataFrame, actor: DataFrame) -> DataFrame:
     """Three sentences per customer: top category standing, second category share and
     favourite actor. Customers lacking a part get NULL for that sentence."""
+    standing = (F.when(F.col("excess") > 0, F.format_string("%d more than", "excess"))
+                .when(F.col("excess") < 0, F.format_string("%d fewer than", -F.col("excess"))).otherwise("as many as"))
     f = first.select("customer_id", F.format_string(
-        "You rented %d %s films, %d more than the average %s customer, putting you in the top %d%% of %s fans.",
-        "rentals", "category", "excess", "category", "percentile", "category").alias("insight_cat_1"))
+        "You rented %d %s films, %s the average %s customer, putting you in the top %d%% of %s fans.",
+        "rentals", "category", standing, "category", "percentile", "category").alias("insight_cat_1"))
     s = second.select("customer_id", F.format_string(
         "You also rented %d %s films, %d%% of all your rentals.", "rentals", "category", "share_pct"
     ).alias("insight_cat_2"))
     a = actor.select("customer_id", F.format_string(
-        "You rented %d films featuring %s.", "rentals",
+        "You rented %d films featuring %s.", "films",
         title_words(F.concat_ws(" ", "first_name", "last_name"))).alias("insight_actor"))
     return f.join(s, "customer_id", "left").join(a, "customer_id", "left")
 

@@ -18,7 +18,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.numeric import pct_half_up, ratio_half_even
-from tessera.operators.broadcast import bounded_broadcast
 from tessera.plans.sqlbits import ratio_half_up_sql
 from tessera.sources import read_table
 
@@ -73,7 +72,7 @@ def plan_events_after(spark: SparkSession, root: str, after: dt.date = dt.date(2
     plans = read_table(spark, root, "plans")
     per = _events(spark, root).filter(F.col("start_date") > F.lit(after)).groupBy("plan_id").agg(
         F.count(F.lit(1)).alias("events"))
-    return per.join(bounded_broadcast(plans.select("plan_id", "plan_name")), "plan_id").select(
+    return per.join(plans.select("plan_id", "plan_name"), "plan_id").select(
         "plan_id", "plan_name", "events")
 
 
@@ -126,7 +125,7 @@ def _mix(per_plan: DataFrame, plans: DataFrame, pct: Column) -> DataFrame:
     row per plan, so the unpartitioned window is bounded by the plan catalogue."""
     total = F.sum("customers").over(Window.partitionBy(F.lit(0)))
     return (per_plan.withColumn("__total", total).withColumn("pct", pct)
-                    .join(bounded_broadcast(plans.select("plan_id", "plan_name")), "plan_id")
+                    .join(plans.select("plan_id", "plan_name"), "plan_id")
                     .select("plan_id", "plan_name", "customers", "pct"))
 
 
@@ -333,7 +332,7 @@ def payment_ledger_from(ev: DataFrame, plans: DataFrame, until: dt.date) -> Data
     """Amount and per-customer sequence number of each payment; a pro or annual payment
     that directly follows a basic one is reduced by the basic price credit."""
     pays = payment_schedule(segments(ev, until)).join(
-        bounded_broadcast(plans.select("plan_id", "plan_name", "price")), "plan_id")
+        plans.select("plan_id", "plan_name", "price"), "plan_id")
     w = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id", "start_date")
     prev = F.lag("plan_id").over(w)
     credit = F.when((prev == BASIC) & F.col("plan_id").isin(PRO, ANNUAL), F.lit(UPGRADE_CREDIT).cast("decimal(9,2)")) \

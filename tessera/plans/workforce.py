@@ -193,22 +193,37 @@ SELECT * FROM (SELECT employee_id, CAST(row_number() OVER (PARTITION BY employee
 """
 
 
+def _new_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes not applied yet, one for each employee and date (the highest amount), with
+    ``open_from``, the start of the employee's open row."""
+    known = history.select("employee_id", F.col("from_date").alias("effective_date"))
+    opened = (history.filter(F.col("to_date") == F.lit(OPEN_END)).groupBy("employee_id").agg(F.max("from_date").alias("open_from")))
+    return (changes.groupBy("employee_id", "effective_date").agg(F.max("amount").alias("amount"))
+            .join(known, ["employee_id", "effective_date"], "left_anti").join(opened, "employee_id", "left"))
+
+
+def back_dated_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that :func:`apply_changes` sets aside, with the reason."""
+    return (_new_changes(history, changes).filter(F.col("effective_date") < F.col("open_from"))
+            .select("employee_id", "amount", "effective_date", F.lit("takes effect before the open salary began").alias("reason")))
+
+
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Merges salary changes (``employee_id, amount, effective_date``) into a salary
-    history: the open row is closed on the effective date and a new open row is added.
+    history: the open row is closed on the first effective date, and each change lasts until
+    the employee's next one.
 
-    A change whose employee already has an open row starting on the effective date is
-    already applied and is skipped, so applying a batch twice equals applying it once.
+    A change whose employee already has a row starting on the effective date is already
+    applied and is skipped, so applying a batch twice equals applying it once. Changes from
+    before the open row are left out; see :func:`back_dated_changes`.
     """
-    open_rows = history.filter(F.col("to_date") == F.lit(OPEN_END))
-    applied = open_rows.select("employee_id", F.col("from_date").alias("effective_date"))
-    todo = changes.join(applied, ["employee_id", "effective_date"], "left_anti")
-    closing = todo.select("employee_id", F.col("effective_date").alias("__eff"))
+    todo = _new_changes(history, changes).filter(F.col("open_from").isNull() | (F.col("effective_date") > F.col("open_from")))
+    closing = todo.groupBy("employee_id").agg(F.min("effective_date").alias("closed"))
     merged = (history.join(closing, "employee_id", "left")
-                     .select("employee_id", "amount", "from_date",
-                             F.when((F.col("to_date") == F.lit(OPEN_END)) & F.col("__eff").isNotNull(), F.col("__eff"))
-                              .otherwise(F.col("to_date")).alias("to_date")))
-    added = todo.select("employee_id", "amount", F.col("effective_date").alias("from_date"), F.lit(OPEN_END).alias("to_date"))
+              .select("employee_id", "amount", "from_date",
+                      F.when(F.col("to_date") == F.lit(OPEN_END), F.coalesce("closed", "to_date")).otherwise(F.col("to_date")).alias("to_date")))
+    following = F.lead("effective_date").over(Window.partitionBy("employee_id").orderBy("effective_date"))
+    added = todo.select("employee_id", "amount", F.col("effective_date").alias("from_date"), F.coalesce(following, F.lit(OPEN_END)).alias("to_date"))
     return merged.unionByName(added)
 
 

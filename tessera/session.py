@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams keep the ids they have seen; these outgrow an executor's heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -38,8 +39,9 @@ def build_session(app: str = "tessera", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system. It is read from the session; a
-    local default is set only when nothing is configured (single-machine use and tests).
+    On a cluster this must be a shared file system. It is read from the session; when
+    nothing is configured, a new folder below the session's warehouse serves, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -49,7 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"tessera-ckpt-{uuid.uuid4().hex[:8]}")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/checkpoints-{uuid.uuid4().hex[:8]}"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

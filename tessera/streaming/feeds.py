@@ -13,6 +13,7 @@ last committed batch: nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -60,17 +61,6 @@ def read_upserts(spark: SparkSession, table: str, keys: Sequence[str], schema: s
     return latest.select(*keys, "v.*").select(*cols)
 
 
-def compact_upserts(spark: SparkSession, table: str, keys: Sequence[str], schema: str, out: str) -> str:
-    """Writes the current rows of an upsert table (newest per key) as one compacted
-    batch folder below ``out``, a new location. A stream can then be restarted against
-    ``out`` with a fresh checkpoint fed from the compacted state, and the old log retired
-    by its owner."""
-    current = read_upserts(spark, table, keys, schema)
-    path = f"{out}/{BATCH_COLUMN}=0"
-    current.write.mode("overwrite").parquet(path)
-    return path
-
-
 def run_to_end(df: DataFrame, table: str, checkpoint: str, mode: str = "update") -> None:
     """Processes everything available now, then stops (a restartable batch-style run)."""
     q = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -162,11 +152,8 @@ def stream_category_affinity(spark: SparkSession, root: str, out: str | None = N
 # ------------------------------------------------------------------ hourly items
 
 HOURLY_SCHEMA = "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, items BIGINT, orders BIGINT"
-HOURLY_ITEMS_SCHEMA = "window_start TIMESTAMP_NTZ, items BIGINT"
-HOURLY_ORDERS_SCHEMA = "window_start TIMESTAMP_NTZ, orders BIGINT"
-# Lines may arrive days after their order time; an order seen in an hour is remembered
-# this long, so a late line of an already counted order is not counted again.
-HOURLY_LATENESS = "7 days"
+# The maintained state: the lines of each order in each hour.
+HOURLY_STATE_SCHEMA = "order_id BIGINT, window_start TIMESTAMP_NTZ, items BIGINT"
 
 
 def _hour_start(ts) -> Column:
@@ -176,44 +163,30 @@ def _hour_start(ts) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
-def _hour_windows(lines: DataFrame) -> DataFrame:
-    return lines.select("order_id", "order_time", _hour_start("order_time").alias("window_start"))
-
-
-def hourly_items_stream(lines: DataFrame) -> DataFrame:
-    """Lines per calendar hour of order time (one small state row per hour)."""
-    return _hour_windows(lines).groupBy("window_start").agg(F.count(F.lit(1)).alias("items"))
-
-
 def hourly_orders_stream(lines: DataFrame) -> DataFrame:
-    """Distinct orders per calendar hour: each (order, hour) is kept once while the
-    watermark allows late lines, then counted per hour. Streaming aggregation has no
-    exact distinct count, so the de-duplication state does that job."""
-    # Watermarks need a zoned timestamp; the wall-clock order time is read in the
-    # session time zone, which only shifts when state is dropped, never the counts.
-    keyed = (_hour_windows(lines).withColumn("event_time", F.col("order_time").cast("timestamp"))
-             .withWatermark("event_time", HOURLY_LATENESS))
-    once = keyed.dropDuplicatesWithinWatermark(["order_id", "window_start"])
-    return once.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+    """Lines per order and calendar hour of order time. No watermark is set, so a line counts
+    however late it comes; the seen orders are state that a long-running job keeps in the
+    RocksDB state store."""
+    return (lines.select("order_id", _hour_start("order_time").alias("window_start"))
+            .groupBy("order_id", "window_start").agg(F.count(F.lit(1)).alias("items")))
 
 
 def maintain_hourly_items(spark: SparkSession, source: str, table: str, checkpoint: str,
                           files_per_trigger: int | None = None) -> None:
-    """Runs the two hourly streams (lines and orders) into ``table/items`` and
-    ``table/orders``, each with its own checkpoint."""
-    run_to_end(hourly_items_stream(read_stream(spark, source, "pizza_orders", files_per_trigger)),
-               f"{table}/items", f"{checkpoint}/items")
-    run_to_end(hourly_orders_stream(read_stream(spark, source, "pizza_orders", files_per_trigger)),
-               f"{table}/orders", f"{checkpoint}/orders")
+    run_to_end(hourly_orders_stream(read_stream(spark, source, "pizza_orders", files_per_trigger)), table, checkpoint)
 
 
 def read_hourly_items(spark: SparkSession, table: str) -> DataFrame:
-    """Current hourly totals: the newest line and order counts of every hour window."""
-    items = read_upserts(spark, f"{table}/items", ["window_start"], HOURLY_ITEMS_SCHEMA)
-    orders = read_upserts(spark, f"{table}/orders", ["window_start"], HOURLY_ORDERS_SCHEMA)
-    return (items.join(orders, "window_start", "left")
-                 .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                         "items", F.coalesce("orders", F.lit(0)).alias("orders")))
+    """Hourly totals: lines and different orders of every hour window."""
+    orders = read_upserts(spark, table, ["order_id", "window_start"], HOURLY_STATE_SCHEMA)
+    return (orders.groupBy("window_start").agg(F.sum("items").alias("items"), F.count("order_id").alias("orders"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "items", "orders"))
+
+
+def write_finished_hours(spark: SparkSession, table: str, before: dt.datetime, path: str) -> None:
+    """Writes the hour windows that ended by ``before`` to ``path``, a new location."""
+    finished = F.col("window_end") <= F.lit(before.isoformat(sep=" ")).cast("timestamp_ntz")
+    read_hourly_items(spark, table).filter(finished).write.parquet(path)
 
 
 def stream_hourly_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

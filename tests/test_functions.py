@@ -6,6 +6,7 @@ import decimal
 from pyspark.sql import functions as F
 
 from tessera.functions import id_list, is_none_text, leading_decimal, leading_int, none_to_null, title_words
+from tessera.functions import numeric as N
 from tessera.functions.dates import period_start, shift_years
 
 
@@ -85,3 +86,18 @@ def test_id_list_matches_python_model(spark):
         assert got == [_py_id_list(t) for t in batch]
 
     check()
+
+
+def test_ratios_are_exact_for_large_divisors(spark):
+    import random
+    random.seed(5)
+    pairs = [(5_000_000, 10_000_001), (1, 2), (3, 2), (0, 7)]
+    for _ in range(300):
+        d = random.randrange(1, 10 ** 12)
+        n = d // 2 + d * random.randrange(50)
+        pairs += [(n, d), (max(0, n - 1), d), (n + 1, d)]
+    df = spark.createDataFrame(pairs, "n long, d long").select("n", "d", N.ratio_half_up("n", "d").alias("up"), N.ratio_half_even("n", "d").alias("even"))
+    for n, d, up, even in df.collect():
+        q, r = divmod(n, d)
+        assert up == q + (2 * r >= d), (n, d)
+        assert even == q + (2 * r > d or (2 * r == d and q % 2 == 1)), (n, d)

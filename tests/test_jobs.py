@@ -45,6 +45,30 @@ def test_apply_changes_closes_open_rows_once(spark):
     assert sorted(tuple(r) for r in twice.collect()) == rows
 
 
+def test_several_changes_for_one_employee_follow_each_other(spark):
+    # A made-up salary history; the change of 1999 comes before the open row.
+    end = dt.date(9999, 1, 1)
+    hist = spark.createDataFrame([(1, 100, dt.date(2000, 1, 1), end)], "employee_id long, amount long, from_date date, to_date date")
+    changes = spark.createDataFrame([(1, 120, dt.date(2002, 9, 1)), (1, 110, dt.date(2001, 9, 1)), (1, 90, dt.date(1999, 1, 1))],
+                                    "employee_id long, amount long, effective_date date")
+    once = workforce.apply_changes(hist, changes)
+    expected = [(1, 100, dt.date(2000, 1, 1), dt.date(2001, 9, 1)), (1, 110, dt.date(2001, 9, 1), dt.date(2002, 9, 1)),
+                (1, 120, dt.date(2002, 9, 1), end)]
+    assert sorted(tuple(r) for r in once.collect()) == expected
+    assert sorted(tuple(r) for r in workforce.apply_changes(once, changes).collect()) == expected
+    assert [r.amount for r in workforce.back_dated_changes(hist, changes).collect()] == [90]
+
+
+def test_sentences_below_at_and_above_the_average(spark):
+    first = spark.createDataFrame([(1, "Action", 5, -2, 60), (2, "Action", 7, 0, 40), (3, "Action", 9, 2, 10)],
+                                  "customer_id long, category string, rentals long, excess long, percentile int")
+    second = spark.createDataFrame([], "customer_id long, category string, rentals long, share_pct int")
+    actor = spark.createDataFrame([(1, "ANN", "LEE", 3, 2)], "customer_id long, first_name string, last_name string, rentals long, films long")
+    texts = {r.customer_id: r for r in rentals.insight_texts(first, second, actor).collect()}
+    assert [" ".join(texts[i].insight_cat_1.split(", ")[1].split()[:3]) for i in (1, 2, 3)] == ["2 fewer than", "as many as", "2 more than"]
+    assert texts[1].insight_actor == "You rented 2 films featuring Ann Lee."
+
+
 def test_snapshot_is_stale_until_refreshed(spark, tmp_path):
     src = str(tmp_path / "src")
     spark.createDataFrame([(1,)], "x int").write.parquet(src)

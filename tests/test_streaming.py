@@ -2,6 +2,7 @@
 checkpoint; the final tables must equal the batch results with nothing lost or counted
 twice."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -76,11 +77,15 @@ def test_affinity_stream_restart(spark, small_root, tmp_path):
     assert _equal(got, category_affinity(spark, small_root))
 
 
-def test_compaction_keeps_current_rows(spark, small_root, tmp_path):
-    out = str(tmp_path / "kpis")
-    got = feeds.stream_runner_kpis(spark, small_root, out)
-    compacted = feeds.compact_upserts(spark, f"{out}/table", ["runner_id"], feeds.RUNNER_KPI_SCHEMA,
-                                      str(tmp_path / "compacted"))
-    again = feeds.read_upserts(spark, str(tmp_path / "compacted"), ["runner_id"], feeds.RUNNER_KPI_SCHEMA)
-    assert compacted.endswith("batch_id=0")
-    assert _equal(again, got)
+def test_hourly_items_count_lines_months_late(spark, tmp_path):
+    """Files come in any order, some lines months after others of their hour and order."""
+    hour = dt.datetime(2023, 5, 1, 10)
+    files = [[(1, hour), (2, hour)], [(3, dt.datetime(2023, 9, 1, 8))], [(1, hour), (4, hour)]]
+    landing, table, checkpoint = (str(tmp_path / x) for x in ("landing", "table", "checkpoint"))
+    for lines in files:
+        rows = [(order, 7, 1, None, None, at + dt.timedelta(minutes=5)) for order, at in lines]
+        spark.createDataFrame(rows, feeds.SCHEMAS["pizza_orders"]).coalesce(1).write.mode("append").parquet(landing)
+        feeds.maintain_hourly_items(spark, landing, table, checkpoint)
+    feeds.write_finished_hours(spark, table, dt.datetime(2023, 6, 1), str(tmp_path / "finished"))
+    end = hour + dt.timedelta(hours=1)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "finished")).collect()] == [(hour, end, 4, 3)]
