@@ -4,8 +4,8 @@ Lines are compared as sets of words; a later line goes when its Jaccard similari
 earlier one is at least 0.8. Lines with fewer than ``MIN_WORDS`` different words stay, as
 short lines repeat by nature.
 
-Equal sets are one entry of the join, so a line that stands in a third of all documents is
-compared once. Words are ordered by rarity. Two similar sets must share a word among the
+Words stand between spaces and are compared without case. Equal sets are one entry of the
+join, so a line that stands in a third of all documents is compared once. Words are ordered by rarity. Two similar sets must share a word among the
 first few of that order (the prefix), at places that leave enough words behind them, and
 must be of similar size. Only pairs that pass are compared in full.
 
@@ -30,34 +30,42 @@ MIN_WORDS = 5
 SIMILAR_NUM, SIMILAR_DEN = 8, 10
 # Slots of the rarity table.
 RARITY_SLOTS = 1 << 20
-# Words are anything between characters other than letters and digits.
-_GAPS = r"[^\p{L}\p{N}]++"
+
+
+def _words(line: Column) -> Column:
+    return F.split(F.lower(line), " ")
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its number from 0) and ``hashes``, the different words of each
-    line long enough to be compared."""
-    words = F.filter(F.split(F.lower("content"), _GAPS), lambda w: w != "")
-    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    """``doc_id``, ``line`` (its number from 0) and ``content`` of the lines long enough to
+    be compared."""
     return (documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "content"))
-            .filter(F.length("content") >= 2 * MIN_WORDS - 1)
-            .select("doc_id", "line", hashes.alias("hashes")).filter(F.size("hashes") >= MIN_WORDS))
+            .filter(F.length("content") >= 2 * MIN_WORDS - 1))
 
 
-def _rarity(lines: DataFrame) -> DataFrame:
-    """One row with an array: for each slot the magnitude of the number of lines that hold a
-    word of this slot."""
-    slot = F.pmod(F.col("word"), F.lit(RARITY_SLOTS))
-    counts = lines.select(F.explode_outer("hashes").alias("word")).groupBy(slot.alias("slot")).agg(F.count("*").alias("n"))
-    return (lines.sparkSession.range(RARITY_SLOTS).withColumnRenamed("id", "slot").join(counts, "slot", "left")
+def _rarity(documents: DataFrame) -> DataFrame:
+    """One row with an array: for each slot the magnitude of the number of words that fall
+    on it."""
+    words = _lines(documents).select(F.explode_outer(_words(F.col("content"))).alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).alias("slot")).agg(F.count("*").alias("n"))
+    return (documents.sparkSession.range(RARITY_SLOTS).withColumnRenamed("id", "slot").join(counts, "slot", "left")
             .select("slot", F.floor(F.log2(F.coalesce("n", F.lit(0)) + 1) * 2).cast("byte").alias("magnitude"))
             .agg(F.array_sort(F.collect_list(F.struct("slot", "magnitude"))).alias("all")).select(F.col("all")["magnitude"].alias("rarity")))
 
 
-def _ordered(hashes: Column, rarity: Column) -> Column:
-    """Words as numbers whose order is that of rarity: magnitude first, hash after it."""
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftleft(F.get(rarity, F.pmod(h, F.lit(RARITY_SLOTS)).cast("int")).cast("long"), 56)
-                                    .bitwiseOR(F.shiftrightunsigned(h, 8))))
+def _word_sets(documents: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Adds ``words`` to the lines of enough different words: these as numbers whose order is
+    that of rarity, magnitude first and hash after it."""
+    hashes = F.transform(F.filter(_words(F.col("content")), lambda w: w != ""), lambda w: F.xxhash64(w))
+    number = lambda h: (F.shiftleft(F.get(F.col("rarity"), F.pmod(h, F.lit(RARITY_SLOTS)).cast("int")).cast("long"), 56)
+                        .bitwiseOR(F.shiftrightunsigned(h, 8)))
+    return (_lines(documents).select("doc_id", "line", F.array_distinct(hashes).alias("hashes")).filter(F.size("hashes") >= MIN_WORDS)
+            .select("doc_id", "line", "hashes", rarity.scalar().alias("rarity"))
+            .select("doc_id", "line", F.sort_array(F.transform("hashes", number)).alias("words")))
+
+
+def _bit(word: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
@@ -68,41 +76,44 @@ def _least_overlap(a: Column, b: Column) -> Column:
 def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     """``doc_id`` and ``lines``, the sorted numbers of the lines to remove, for documents
     that have any."""
-    lines = _lines(documents)
-    rarity = materialize(_rarity(lines), stages)
+    rarity = materialize(_rarity(documents), stages)
+    size = F.size("words")
+    prefix = size - F.ceil(size * SIMILAR_NUM / SIMILAR_DEN).cast("int") + 1
+    # Whether an odd number of words falls on each of 64 bits: two sets differ in at least as
+    # many words as these bits differ.
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(_bit(w)))
     # A set is named by its words; where it stands first decides which line is the earlier.
-    name = F.aggregate("hashes", F.size("hashes").cast("long"), lambda s, h: s.bitwiseXOR(F.xxhash64(h)))
     place = F.struct("doc_id", "line")
-    named = materialize(lines.select("doc_id", "line", name.alias("set")), stages)
+    named = materialize(_word_sets(documents, rarity).select(
+        "doc_id", "line", F.xxhash64("words").alias("set"), size.cast("short").alias("size"), parity.alias("parity"),
+        F.slice("words", 1, prefix).alias("prefix")), stages)
     sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
 
-    size = F.size("words")
-    prefix = size - F.ceil(size * SIMILAR_NUM / SIMILAR_DEN).cast("int") + 1
-    index = (lines.select(name.alias("set"), "hashes", rarity.scalar().alias("rarity"))
-             .select("set", _ordered(F.col("hashes"), F.col("rarity")).alias("words"))
-             .select("set", size.cast("short").alias("size"), F.posexplode_outer(F.slice("words", 1, prefix)).alias("at", "word"))
-             .select("word", "set", "size", F.col("at").cast("short").alias("at")))
-    # Words in the prefix of one set only meet nothing.
-    shared = index.groupBy("word").agg(F.min("set").alias("a"), F.max("set").alias("b")).filter("a != b").select("word")
-    index = materialize(index.join(shared, "word", "left_semi").distinct(), stages)
-    left, right = (index.select("word", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "at")]) for side in "ab")
+    index = (named.join(sets.select("set", "first.*"), ["set", "doc_id", "line"], "left_semi")
+             .select("set", "size", "parity", F.posexplode_outer("prefix").alias("at", "word"))
+             .select("word", "set", "size", "parity", F.col("at").cast("short").alias("at")))
+    left, right = (index.select("word", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "at")]) for side in "ab")
     behind = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
+    needed = _least_overlap(F.col("a_size"), F.col("b_size"))
     pairs = (left.join(right, "word")
              .filter((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set") < F.col("b_set"))))
              .filter(F.col("a_size") * SIMILAR_DEN >= F.col("b_size") * SIMILAR_NUM)
-             .filter(F.least("a_at", "b_at") + behind >= _least_overlap(F.col("a_size"), F.col("b_size")))
+             .filter(F.least("a_at", "b_at") + behind >= needed)
+             .filter(F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= F.col("a_size") + F.col("b_size") - 2 * needed)
              .select("a_set", "b_set").distinct())
     pairs = materialize(pairs, stages)
 
     # The words of the sets in question, from where each stands first.
     asked = pairs.select(F.col("a_set").alias("set")).unionByName(pairs.select(F.col("b_set").alias("set"))).distinct()
     asked = materialize(asked.join(sets, "set").select("set", "first.doc_id", "first.line"), stages)
-    whole = _lines(documents.filter(worth_joining(F.col("doc_id"), asked, "doc_id"))).select(name.alias("set"), "hashes")
-    whole = whole.join(asked.select("set"), "set", "left_semi").groupBy("set").agg(F.first("hashes").alias("hashes"))
-    common = F.size(F.array_intersect("a_hashes", "b_hashes"))
-    similar = (pairs.join(whole.select(F.col("set").alias("a_set"), F.col("hashes").alias("a_hashes")), "a_set")
-               .join(whole.select(F.col("set").alias("b_set"), F.col("hashes").alias("b_hashes")), "b_set")
-               .filter(common * SIMILAR_DEN >= (F.size("a_hashes") + F.size("b_hashes") - common) * SIMILAR_NUM)
+    whole = (_word_sets(documents.filter(worth_joining(F.col("doc_id"), asked, "doc_id")), rarity)
+             .join(asked.drop("set"), ["doc_id", "line"], "left_semi").select(F.xxhash64("words").alias("set"), "words")
+             .dropDuplicates(["set"]))
+    whole = materialize(whole, stages)
+    common = F.size(F.array_intersect("a_words", "b_words"))
+    similar = (pairs.join(whole.select(F.col("set").alias("a_set"), F.col("words").alias("a_words")), "a_set")
+               .join(whole.select(F.col("set").alias("b_set"), F.col("words").alias("b_words")), "b_set")
+               .filter(common * SIMILAR_DEN >= (F.size("a_words") + F.size("b_words") - common) * SIMILAR_NUM)
                .select("a_set", "b_set"))
     both = materialize(similar, stages)
     both = both.unionByName(both.select(F.col("b_set").alias("a_set"), F.col("a_set").alias("b_set")))
