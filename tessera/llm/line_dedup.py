@@ -53,13 +53,14 @@ def _rarity(documents: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_list(F.struct("slot", "magnitude"))).alias("all")).select(F.col("all")["magnitude"].alias("rarity")))
 
 
-def _word_sets(documents: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Adds ``words`` to the lines of enough different words: these as numbers whose order is
-    that of rarity, magnitude first and hash after it."""
+def _word_sets(documents: DataFrame, rarity: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Adds ``words`` to the (wanted) lines of enough different words: these as numbers whose
+    order is that of rarity, magnitude first and hash after it."""
     hashes = F.transform(F.filter(_words(F.col("content")), lambda w: w != ""), lambda w: F.xxhash64(w))
     number = lambda h: (F.shiftleft(F.get(F.col("rarity"), F.pmod(h, F.lit(RARITY_SLOTS)).cast("int")).cast("long"), 56)
                         .bitwiseOR(F.shiftrightunsigned(h, 8)))
-    return (_lines(documents).select("doc_id", "line", F.array_distinct(hashes).alias("hashes")).filter(F.size("hashes") >= MIN_WORDS)
+    lines = _lines(documents) if wanted is None else _lines(documents).filter(wanted)
+    return (lines.select("doc_id", "line", F.array_distinct(hashes).alias("hashes")).filter(F.size("hashes") >= MIN_WORDS)
             .select("doc_id", "line", "hashes", rarity.scalar().alias("rarity"))
             .select("doc_id", "line", F.sort_array(F.transform("hashes", number)).alias("words")))
 
@@ -103,22 +104,35 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
              .select("a_set", "b_set").distinct())
     pairs = materialize(pairs, stages)
 
+    # Only earlier lines matter to a set: each pair goes from the later set to the earlier one.
+    firsts = lambda side: sets.select(F.col("set").alias(f"{side}_set"), F.col("first").alias(f"{side}_first"))
+    later = F.col("a_first") > F.col("b_first")
+    placed = pairs.join(firsts("a"), "a_set").join(firsts("b"), "b_set")
+    pairs = materialize(placed.select(F.when(later, F.col("a_set")).otherwise(F.col("b_set")).alias("set"),
+                                      F.when(later, F.col("b_set")).otherwise(F.col("a_set")).alias("other_set"),
+                                      F.least("a_first", "b_first").alias("other")), stages)
+
     # The words of the sets in question, from where each stands first.
-    asked = pairs.select(F.col("a_set").alias("set")).unionByName(pairs.select(F.col("b_set").alias("set"))).distinct()
-    asked = materialize(asked.join(sets, "set").select("set", "first.doc_id", "first.line"), stages)
-    whole = (_word_sets(documents.filter(worth_joining(F.col("doc_id"), asked, "doc_id")), rarity)
-             .join(asked.drop("set"), ["doc_id", "line"], "left_semi").select(F.xxhash64("words").alias("set"), "words")
-             .dropDuplicates(["set"]))
+    asked = pairs.select("set").unionByName(pairs.select(F.col("other_set").alias("set"))).distinct()
+    asked = materialize(asked.join(sets, "set").select("first.*", F.xxhash64("first.doc_id", "first.line").alias("place")), stages)
+    line = worth_joining(F.xxhash64("doc_id", "line"), asked, "place")
+    whole = (_word_sets(documents, rarity, line).join(asked, ["doc_id", "line"], "left_semi")
+             .select(F.xxhash64("words").alias("set"), "words").dropDuplicates(["set"]))
     whole = materialize(whole, stages)
-    common = F.size(F.array_intersect("a_words", "b_words"))
-    similar = (pairs.join(whole.select(F.col("set").alias("a_set"), F.col("words").alias("a_words")), "a_set")
-               .join(whole.select(F.col("set").alias("b_set"), F.col("words").alias("b_words")), "b_set")
-               .filter(common * SIMILAR_DEN >= (F.size("a_words") + F.size("b_words") - common) * SIMILAR_NUM)
-               .select("a_set", "b_set"))
-    both = materialize(similar, stages)
-    both = both.unionByName(both.select(F.col("b_set").alias("a_set"), F.col("a_set").alias("b_set")))
-    earlier = (both.join(sets.select(F.col("set").alias("b_set"), "first"), "b_set")
-               .groupBy(F.col("a_set").alias("set")).agg(F.min("first").alias("other")))
+
+    def similar(candidates: DataFrame) -> DataFrame:
+        common = F.size(F.array_intersect("words", "other_words"))
+        return (candidates.join(whole, "set")
+                .join(whole.select(F.col("set").alias("other_set"), F.col("words").alias("other_words")), "other_set")
+                .filter(common * SIMILAR_DEN >= (F.size("words") + F.size("other_words") - common) * SIMILAR_NUM)
+                .select("set", "other"))
+
+    # Mostly the earliest candidate is similar and settles a set; the others are compared in
+    # full only for sets where it is not.
+    earliest = pairs.groupBy("set").agg(F.min(F.struct("other", "other_set")).alias("best")).select("set", "best.*")
+    settled = materialize(similar(earliest), stages)
+    rest = similar(pairs.join(settled, "set", "left_anti")).groupBy("set").agg(F.min("other").alias("other"))
+    earlier = settled.unionByName(rest)
     # Of a set with one line and no similar one, nothing can go.
     limits = (sets.join(earlier, "set", "left").filter("n > 1 or other < first")
               .select("set", F.least("first", "other").alias("keep")))
