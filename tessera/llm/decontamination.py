@@ -107,7 +107,6 @@ def _scanner(shared):
     return scan
 
 
-@F.pandas_udf("array<struct<start: int, end: int>>")
 def _character_spans(texts: pd.Series, ranges: pd.Series) -> pd.Series:
     """Word ranges as character offsets of the original text."""
     def spans(text, found):
@@ -146,7 +145,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
 def passage_offsets(found: DataFrame, text: str = "text") -> DataFrame:
     """Adds ``passages`` to the result of :func:`find_passages`: the character offsets of
     benchmark passages in the original text, for cutting or showing them."""
-    return found.withColumn("passages", _character_spans(F.col(text), F.col("contamination")["ranges"]))
+    spans = F.pandas_udf(_character_spans, "array<struct<start: int, end: int>>")
+    return found.withColumn("passages", spans(F.col(text), F.col("contamination")["ranges"]))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:

@@ -142,13 +142,13 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     """The documents without repeated lines, and ``n_removed``, the lines each has lost."""
-    found = repeated_lines(documents, stages).withColumnRenamed("doc_id", "__doc")
+    found = repeated_lines(documents, stages).withColumnsRenamed({"doc_id": "__doc", "lines": "__removed"})
     kept = [c for c in documents.columns if c not in ("text", "n_removed")]
     joined = documents.join(found, F.col("doc_id").eqNullSafe(F.col("__doc")), "left")
     lines = F.split("text", "\n")
-    rest = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("lines", i)), "\n")
-    text = F.when(F.col("lines").isNull(), F.col("text")).otherwise(rest)
-    return joined.select(*kept, text.alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_removed"))
+    rest = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("__removed", i)), "\n")
+    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(rest)
+    return joined.select(*kept, text.alias("text"), F.coalesce(F.size("__removed"), F.lit(0)).alias("n_removed"))
 
 
 def line_report(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.common import read_corpus
 from tessera.llm.tokens import END_OF_TEXT, encode, load_encoder, vocabulary_path
-from tessera.session import Stages, materialize, scratch_path
+from tessera.session import Stages, scratch_path
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 8192
@@ -108,7 +108,10 @@ def write_shards(documents: DataFrame, vocabulary: str, path: str, stages: Stage
                  shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
     """Writes the shards below ``path``, as files in the order of their names, and returns
     their index: ``slot``, ``shard``, ``offset`` (bytes), ``doc_ids``."""
-    sequences = materialize(cut_sequences(documents, vocabulary, length), stages)
+    stored = scratch_path(documents.sparkSession, "stages")
+    cut_sequences(documents, vocabulary, length).write.option("compression", "zstd").parquet(stored)
+    stages.paths.append(stored)
+    sequences = documents.sparkSession.read.parquet(stored)
     # Sequences are numbered through: one row for each input partition holds what precedes it.
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = sequences.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
