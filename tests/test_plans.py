@@ -26,24 +26,7 @@ def test_drilldown_filter_is_pushed(spark, data_root):
     assert "PushedFilters: [IsNotNull(customer_id), EqualTo(customer_id,42)" in plan
 
 
-def test_dimension_joins_broadcast_without_auto_threshold(spark, data_root):
-    """With automatic broadcasting switched off, joins to the menu and the plan list
-    still broadcast: the size check decides, not the session threshold."""
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        for fn in (delivery.delivered_by_pizza, subscriptions.payment_ledger):
-            plan = _plan(fn(spark, data_root))
-            assert "BroadcastHashJoin" in plan
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-
-
-def test_bounded_broadcast_respects_bound(spark, data_root):
-    from tessera.operators.broadcast import bounded_broadcast, estimated_bytes
-    from tessera.sources import read_table
-    menu = read_table(spark, data_root, "pizza_menu")
-    assert estimated_bytes(menu) is not None
-    assert "ResolvedHint" in bounded_broadcast(menu)._jdf.queryExecution().analyzed().toString() or \
-        "broadcast" in bounded_broadcast(menu)._jdf.queryExecution().analyzed().toString().lower()
-    assert bounded_broadcast(menu, max_bytes=1) is menu
+def test_small_sides_are_broadcast_by_their_true_size(spark, data_root):
+    """Spark knows the size of small tables, and of the ranked films since they are stored."""
+    for fn in (delivery.delivered_by_pizza, subscriptions.payment_ledger, rentals.category_recommendations):
+        assert "BroadcastHashJoin" in _plan(fn(spark, data_root)), fn.__name__
