@@ -30,6 +30,8 @@ MIN_WORDS = 5
 SIMILAR_NUM, SIMILAR_DEN = 8, 10
 # Slots of the rarity table.
 RARITY_SLOTS = 1 << 20
+# Words of 64 bits in the sketches that rule out candidates.
+SKETCH_PARTS = 4
 
 
 def _words(line: Column) -> Column:
@@ -46,27 +48,34 @@ def _lines(documents: DataFrame) -> DataFrame:
 def _rarity(documents: DataFrame) -> DataFrame:
     """One row with an array: for each slot the magnitude of the number of words that fall
     on it."""
-    words = _lines(documents).select(F.explode_outer(_words(F.col("content"))).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(RARITY_SLOTS)).alias("slot")).agg(F.count("*").alias("n"))
-    return (documents.sparkSession.range(RARITY_SLOTS).withColumnRenamed("id", "slot").join(counts, "slot", "left")
+    words = documents.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    counts = words.groupBy(_slot(F.xxhash64("word")).alias("slot")).agg(F.count("*").alias("n"))
+    return (documents.sparkSession.range(RARITY_SLOTS).select(F.col("id").cast("int").alias("slot")).join(counts, "slot", "left")
             .select("slot", F.floor(F.log2(F.coalesce("n", F.lit(0)) + 1) * 2).cast("byte").alias("magnitude"))
             .agg(F.array_sort(F.collect_list(F.struct("slot", "magnitude"))).alias("all")).select(F.col("all")["magnitude"].alias("rarity")))
 
 
-def _word_sets(documents: DataFrame, rarity: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Adds ``words`` to the (wanted) lines of enough different words: these as numbers whose
-    order is that of rarity, magnitude first and hash after it."""
-    hashes = F.transform(F.filter(_words(F.col("content")), lambda w: w != ""), lambda w: F.xxhash64(w))
-    number = lambda h: (F.shiftleft(F.get(F.col("rarity"), F.pmod(h, F.lit(RARITY_SLOTS)).cast("int")).cast("long"), 56)
-                        .bitwiseOR(F.shiftrightunsigned(h, 8)))
-    lines = _lines(documents) if wanted is None else _lines(documents).filter(wanted)
-    return (lines.select("doc_id", "line", F.array_distinct(hashes).alias("hashes")).filter(F.size("hashes") >= MIN_WORDS)
-            .select("doc_id", "line", "hashes", rarity.scalar().alias("rarity"))
+def _slot(number: Column) -> Column:
+    return number.bitwiseAND(F.lit(RARITY_SLOTS - 1)).cast("int")
+
+
+def _word_sets(lines: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Adds ``words`` to lines: their different words as numbers whose order is that of
+    rarity, magnitude first and hash after it."""
+    hashes = F.array_remove(F.transform(_words(F.col("content")), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    # Numbers that cannot be null are sorted without boxing.
+    magnitude = lambda h: F.coalesce(F.get("rarity", _slot(h)).cast("long"), F.lit(0).cast("long"))
+    number = lambda h: F.shiftleft(magnitude(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+    return (lines.select("doc_id", "line", F.array_distinct(hashes).alias("hashes"), rarity.scalar().alias("rarity"))
             .select("doc_id", "line", F.sort_array(F.transform("hashes", number)).alias("words")))
 
 
-def _bit(word: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
+def _parity(part: int = 0, parts: int = 1) -> Column:
+    """For each of 64 bits whether an odd number of words falls on it, of the words in this
+    part. Two sets differ in at least as many words as these bits differ."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(F.lit(63)).cast("int"))
+    mine = lambda w: bit(w) if parts == 1 else F.when(F.shiftright(w, 6).bitwiseAND(F.lit(parts - 1)) == part, bit(w)).otherwise(F.lit(0).cast("long"))
+    return F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(mine(w)))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
@@ -74,56 +83,68 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * SIMILAR_NUM / (SIMILAR_NUM + SIMILAR_DEN))
 
 
+def _most_differences(a: Column, b: Column) -> Column:
+    """The most words by which similar sets of these sizes can differ."""
+    return a + b - 2 * _least_overlap(a, b)
+
+
 def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     """``doc_id`` and ``lines``, the sorted numbers of the lines to remove, for documents
     that have any."""
     rarity = materialize(_rarity(documents), stages)
     size = F.size("words")
     prefix = size - F.ceil(size * SIMILAR_NUM / SIMILAR_DEN).cast("int") + 1
-    # Whether an odd number of words falls on each of 64 bits: two sets differ in at least as
-    # many words as these bits differ.
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(_bit(w)))
-    # A set is named by its words; where it stands first decides which line is the earlier.
+    # A set is named by its words. Small sets go only after this table is stored: a filter
+    # before it would have the words computed twice.
+    named = materialize(_word_sets(_lines(documents), rarity).select(
+        "doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), _parity().alias("parity"),
+        F.slice("words", 1, prefix).alias("prefix")), stages).filter(F.col("size") >= MIN_WORDS)
+    # Where a set stands first decides which line is the earlier.
     place = F.struct("doc_id", "line")
-    named = materialize(_word_sets(documents, rarity).select(
-        "doc_id", "line", F.xxhash64("words").alias("set"), size.cast("short").alias("size"), parity.alias("parity"),
-        F.slice("words", 1, prefix).alias("prefix")), stages)
     sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
 
-    index = (named.join(sets.select("set", "first.*"), ["set", "doc_id", "line"], "left_semi")
-             .select("set", "size", "parity", F.posexplode_outer("prefix").alias("at", "word"))
-             .select("word", "set", "size", "parity", F.col("at").cast("short").alias("at")))
+    again = sets.filter("n > 1").select("set", "first")
+    index = (named.join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
+             .select("set", "size", "parity", F.posexplode("prefix").alias("at", "word")))
     left, right = (index.select("word", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "at")]) for side in "ab")
     behind = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    needed = _least_overlap(F.col("a_size"), F.col("b_size"))
     pairs = (left.join(right, "word")
              .filter((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set") < F.col("b_set"))))
              .filter(F.col("a_size") * SIMILAR_DEN >= F.col("b_size") * SIMILAR_NUM)
-             .filter(F.least("a_at", "b_at") + behind >= needed)
-             .filter(F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= F.col("a_size") + F.col("b_size") - 2 * needed)
+             .filter(F.least("a_at", "b_at") + behind >= _least_overlap(F.col("a_size"), F.col("b_size")))
+             .filter(F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= _most_differences(F.col("a_size"), F.col("b_size")))
              .select("a_set", "b_set").distinct())
-    pairs = materialize(pairs, stages)
 
     # Only earlier lines matter to a set: each pair goes from the later set to the earlier one.
     firsts = lambda side: sets.select(F.col("set").alias(f"{side}_set"), F.col("first").alias(f"{side}_first"))
     later = F.col("a_first") > F.col("b_first")
-    placed = pairs.join(firsts("a"), "a_set").join(firsts("b"), "b_set")
-    pairs = materialize(placed.select(F.when(later, F.col("a_set")).otherwise(F.col("b_set")).alias("set"),
-                                      F.when(later, F.col("b_set")).otherwise(F.col("a_set")).alias("other_set"),
-                                      F.least("a_first", "b_first").alias("other")), stages)
+    pairs = materialize(pairs.join(firsts("a"), "a_set").join(firsts("b"), "b_set")
+                        .select(F.when(later, F.col("a_set")).otherwise(F.col("b_set")).alias("set"),
+                                F.when(later, F.col("b_set")).otherwise(F.col("a_set")).alias("other_set"),
+                                F.least("a_first", "b_first").alias("other")), stages)
 
     # The words of the sets in question, from where each stands first.
     asked = pairs.select("set").unionByName(pairs.select(F.col("other_set").alias("set"))).distinct()
     asked = materialize(asked.join(sets, "set").select("first.*", F.xxhash64("first.doc_id", "first.line").alias("place")), stages)
-    line = worth_joining(F.xxhash64("doc_id", "line"), asked, "place")
-    whole = (_word_sets(documents, rarity, line).join(asked, ["doc_id", "line"], "left_semi")
-             .select(F.xxhash64("words").alias("set"), "words").dropDuplicates(["set"]))
-    whole = materialize(whole, stages)
+    wanted = worth_joining(F.xxhash64("doc_id", "line"), asked, "place")
+    whole = _word_sets(_lines(documents).filter(wanted).join(asked, ["doc_id", "line"], "left_semi"), rarity)
+    parities = [f"parity{i}" for i in range(SKETCH_PARTS)]
+    whole = materialize(whole.select(F.xxhash64("words").alias("set"), "words", *[_parity(i, SKETCH_PARTS).alias(p) for i, p in enumerate(parities)]),
+                        stages)
+
+    # Longer sketches rule out most pairs before whole sets are sent to each other.
+    sketches = whole.select("set", F.size("words").alias("size"), *parities).dropDuplicates(["set"])
+    others = sketches.withColumnsRenamed({c: f"other_{c}" for c in sketches.columns})
+    differ = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities)
+    pairs = materialize(pairs.join(sketches, "set").join(others, "other_set")
+                        .filter(differ <= _most_differences(F.col("size"), F.col("other_size")))
+                        .select("set", "other_set", "other"), stages)
+    words = whole.select("set", "words").dropDuplicates(["set"])
 
     def similar(candidates: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("words", "other_words"))
-        return (candidates.join(whole, "set")
-                .join(whole.select(F.col("set").alias("other_set"), F.col("words").alias("other_words")), "other_set")
+        return (candidates.join(words, "set")
+                .join(words.select(F.col("set").alias("other_set"), F.col("words").alias("other_words")), "other_set")
                 .filter(common * SIMILAR_DEN >= (F.size("words") + F.size("other_words") - common) * SIMILAR_NUM)
                 .select("set", "other"))
 
