@@ -5,12 +5,14 @@ earlier one is at least 0.8. Lines with fewer than ``MIN_WORDS`` different words
 short lines repeat by nature.
 
 Words stand between spaces and are compared without case. Equal sets are one entry of the
-join, so a line that stands in a third of all documents is compared once. Words are ordered by rarity. Two similar sets must share a word among the
-first few of that order (the prefix), at places that leave enough words behind them, and
-must be of similar size. Only pairs that pass are compared in full.
+join, so a line that stands in a third of all documents is compared once. Words are ordered
+by rarity. Two similar sets must share a word among the first few of that order (the prefix),
+at places that leave enough words behind them, and must be of similar size. Sketches of the
+sets rule out most pairs that pass; the rest are compared in full.
 
 Rarity comes from a table of fixed size that counts words by hash, so that it needs no join
-with a vocabulary; any fixed order gives the same result. Words are held as 63-bit hashes.
+with a vocabulary; any fixed order gives the same result. Words are held as 56-bit hashes
+below their rarity.
 
 Defined results for odd input: a null text stays null; lines keep their white space; the
 order of documents is that of ``doc_id`` (nulls first), and rows that share an id are one
