@@ -29,13 +29,16 @@ from tessera.llm.common import read_corpus
 SAMPLE_ROWS = 20_000
 TERMS = 600
 VOTERS = 24
-# A term must stand in this share of the toxic texts, and in so many of them at least.
-MIN_SHARE = 0.03
+# A term must stand in so many toxic texts, whatever their total, so that the words of smaller
+# languages count; and chance must give it so high a toxic rate at most this often.
 MIN_DOCUMENTS = 4
-SAME_DOCUMENTS = 6
+CHANCE = 1e-3
 REJECT = 0.7
-# Word beginnings of these lengths are terms as well, marked by an asterisk.
-STEMS = (4, 5)
+# Word beginnings of these lengths are terms as well, marked by an asterisk. The longer ones
+# gather the forms of a word that is rare by itself.
+STEMS = (4, 5, 6, 7, 8)
+# Two words that always stand together, with their stems, are not taken for a copied text.
+SAME_DOCUMENTS = 2 * (1 + len(STEMS))
 
 _WORD = re.compile(r"[^\W\d_]+")
 PATTERNS = [
@@ -139,7 +142,11 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     # Terms by how much more often they stand in toxic texts than chance would have it.
     rate = F.col("toxic") / F.col("n")
     surprise = F.col("toxic") * F.log(rate / prior)
-    likely = by_term.filter((F.col("toxic") >= max(MIN_DOCUMENTS, MIN_SHARE * totals[0])) & (rate > (1 + prior) / 2) & F.col("term").isNotNull())
+    clean = F.col("n") - F.col("toxic")
+    # Chernoff's bound of the binomial tail.
+    significance = surprise + F.when(clean > 0, clean * F.log((1 - rate) / (1 - prior))).otherwise(0.0)
+    likely = by_term.filter((F.col("toxic") >= MIN_DOCUMENTS) & (rate > (1 + prior) / 2) & (significance >= -np.log(CHANCE))
+                            & F.col("term").isNotNull())
     # Many terms of exactly the same documents come from a copied text and say nothing.
     copied = likely.groupBy("documents").count().filter(F.col("count") > SAME_DOCUMENTS)
     suggested = (likely.join(copied, "documents", "left_anti")

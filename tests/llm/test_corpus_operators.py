@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -199,6 +200,18 @@ def test_toxicity_learns_from_labels(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == 402
 
 
+def test_toxicity_learns_words_of_a_small_language(spark):
+    """Six of 300 toxic training texts are in the small language."""
+    rng = random.Random(6)
+    insults = {"large": ["zorgling", "blatfink", "gnarfer"], "small": ["ploskau", "wimdrek", "quastol"]}  # made up
+    training = [i for i in range(1, 4000) if zlib.crc32(str(i).encode()) % 3 != 1][:2000]
+    kinds = {i: "large" if k < 294 else "small" if k < 300 else None for k, i in enumerate(training)}
+    texts = [(i, " ".join([prose(i, 12), *rng.sample(insults[kind], 3)]) if kind else prose(i, 12)) for i, kind in kinds.items()]
+    labels = spark.createDataFrame([(i, 1, int(kind is not None)) for i, kind in kinds.items()], "doc_id long, quality int, toxic int")
+    classifier = toxicity.train(frame(spark, texts), labels)
+    assert classifier.score(f"{prose(1, 12)} ploskau wimdrek quastol") >= toxicity.REJECT > classifier.score(prose(1, 12))
+
+
 def test_near_vectors(spark, stages):
     rng = np.random.default_rng(0)
     base = rng.normal(size=(300, 32))
