@@ -16,9 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import read_corpus
 
+# What follows the word "copyright" where a line of running text happens to begin with it.
+# Otherwise a year, "(c)" or a holder's name follows.
+_PROSE = (r"""[ \t]*+(?:$|[",.;)”]|(?:holders?|owners?|ownership|notices?|interests?|laws?|licen[cs]es?|statements?|disclaimers?"""
+          r"|doctrines?|treaty|permission|line|and|or|on|in|also|are|is|if|those|the (?:software|library|program|work))\b)")
+
 # What does not count in a line of a licence: a copyright line, words that only lead to the
 # licence's name, ".0" after a version, white space and punctuation.
-NOISE = (r"^[ \t*/#;-]*+(?:copyright|\(c\)|©|all rights reserved).*+$"
+NOISE = (rf"^[ \t*/#;-]*+(?:copyright\b(?!{_PROSE})|\(c\)(?! (?:you|under)\b)|©|all rights reserved).*+$"
          r"|\b(?:the|a|an|of|is|this|work|software|file|program|project|version|v(?=[0-9])|terms"
          r"|licen[cs]ed|released|distributed|available|published|under)\b"
          r"|\.0(?![0-9])|[^\p{L}\p{N}]++")
@@ -95,10 +100,21 @@ used to endorse or promote products derived from this software without specific
 """ + _BSD_TAIL),
 ]
 
+# Titles that often stand above these texts.
+TITLES = [
+    ("MIT", "MIT License"), ("MIT", "The MIT License (MIT)"), ("ISC", "ISC License"), ("ISC", "ISC License (ISC)"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-2-Clause", "The 2-Clause BSD License"),
+    ("BSD-2-Clause", "Simplified BSD License"), ("BSD-2-Clause", 'BSD 2-Clause "Simplified" License'),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("BSD-3-Clause", "The 3-Clause BSD License"), ("BSD-3-Clause", "New BSD License"),
+    ("BSD-3-Clause", "Modified BSD License"), ("BSD-3-Clause", 'BSD 3-Clause "New" or "Revised" License'),
+]
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in licences and notices: ``license``, ``text``."""
-    return spark.createDataFrame(NOTICES + TEXTS, "license string, text string")
+    """The built-in licences, with and without a title, and notices: ``license``, ``text``."""
+    texts = dict(TEXTS)
+    titled = [(name, f"{title}\n\n{texts[name]}") for name, title in TITLES]
+    return spark.createDataFrame(NOTICES + TEXTS + titled, "license string, text string")
 
 
 def canonical_lines(text: Column) -> Column:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -74,6 +75,19 @@ def test_licenses(spark):
     assert found == {1: ("MIT", []), 2: (None, ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, []), 6: ("ISC", ["ISC"])}
 
 
+def rewrapped(text, width):
+    """The text with each paragraph filled to lines of this width."""
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in text.split("\n\n"))
+
+
+def test_licenses_in_any_wrapping(spark):
+    titles = {name: title for name, title in licenses.TITLES}
+    texts = {(name, width, title): f"{title}\n\nCopyright (c) 2020 Someone\nCopyright The Other Authors\n\n{rewrapped(text, width)}"
+             for name, text in licenses.TEXTS for width in (*range(30, 90, 3), 10_000) for title in ("", titles[name])}
+    found = licenses.find_licenses(frame(spark, texts.values()), licenses.known_licenses(spark)).collect()
+    assert {r.doc_id: r.text_license for r in found} == {i: name for i, (name, _, _) in enumerate(texts, 1)}
+
+
 def test_similar_documents_equal_brute_force(spark, stages):
     texts = []
     for group in range(12):
