@@ -40,6 +40,10 @@ FURNITURE_WORDS = {
     "popup", "promo", "promotion", "recommended", "related", "replies", "reply", "responses", "search", "share",
     "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that say what surrounds an element, as in "has-sidebar", not what it is.
+_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
+# Elements that may stand in a head, besides raw ones; any other ends it.
+HEAD_CONTENT = {"meta", "link", "base"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -48,25 +52,29 @@ INLINE = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: str, in_article: bool, by_words: bool = True) -> bool:
     if tag in FURNITURE or (tag == "header" and not in_article):
         return True
     if tag in {"html", "body", "main", "article"} and not re.search("comment|repl(?:y|ies)", attributes, re.I):
         return False
-    for found in _ATTRIBUTE.finditer(attributes) if attributes else ():
-        value = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", found[1] or found[2] or found[3] or "")
+    for found in _ATTRIBUTE.finditer(attributes) if attributes and by_words else ():
+        value = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", _LAYOUT.sub("", found[1] or found[2] or found[3] or ""))
         if FURNITURE_WORDS & set(re.split(r"[^a-z]+", value.lower())):
             return True
     return False
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
+def page_lines(page: str, by_words: bool = True, enter: bool = False) -> list[tuple[str, bool]]:
     """The text blocks of a page in order, each with whether it stands in an article, and
-    gaps of empty lines at the borders of articles and page furniture."""
+    gaps of empty lines at the borders of articles and page furniture.
+
+    ``by_words`` tells furniture by its class, id or role as well; with ``enter``, an article
+    inside such an element counts all the same."""
     lines: list[tuple[str, bool]] = []
     block: list[str] = []
     open_tags: list[str] = []
     skip_at = None  # depth of the furniture element being skipped
+    skip_by_word = False
     gap = [("", False)] * (WINDOW_LINES + 1)
     at, size = 0, len(page)
     lowered = None
@@ -113,6 +121,11 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             if skip_at is None and tag in {"article", "main"}:
                 lines += gap
             continue
+        if tag not in HEAD_CONTENT and "head" in open_tags:  # the end tag of a head may be left out
+            depth = open_tags.index("head")
+            del open_tags[depth:]
+            if skip_at is not None and depth <= skip_at:
+                skip_at = None
         if skip_at is None and tag not in INLINE:
             end_block()
         if tag in VOID or found[3].endswith("/"):
@@ -121,10 +134,13 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             del open_tags[len(open_tags) - 1 - open_tags[::-1].index("p"):]
             if skip_at is not None and len(open_tags) <= skip_at:
                 skip_at = None
+        if enter and skip_by_word and skip_at is not None and tag in {"article", "main"} and not _is_furniture(tag, found[3], False):
+            skip_at = None
         if skip_at is None:
-            if _is_furniture(tag, found[3], inside()):
+            if _is_furniture(tag, found[3], inside(), by_words):
                 end_block()
                 skip_at = len(open_tags)
+                skip_by_word = not _is_furniture(tag, found[3], inside(), False)
             elif tag in {"article", "main"}:
                 lines += gap
         open_tags.append(tag)
@@ -133,9 +149,19 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 
 
 def main_text(page: str | None) -> str:
+    """The main text of a page. An element whose class names page furniture is read after all
+    where it holds an article longer than the text outside, or all text of the page."""
+    if not page:
+        return ""
+    text = _richest_run(page_lines(page))
+    if re.search("<(?:article|main)", page, re.I):
+        text = max(text, _richest_run(page_lines(page, enter=True)), key=len)
+    return text or _richest_run(page_lines(page, by_words=False))
+
+
+def _richest_run(found: list[tuple[str, bool]]) -> str:
     """The blocks of the richest run of text, joined by line feeds. Where a page marks its
     article, text outside does not count."""
-    found = page_lines(page) if page else []
     marked = any(inside for _, inside in found)
     lines = [text if inside or not marked else "" for text, inside in found]
     sizes = [len(x) for x in lines] + [0] * WINDOW_LINES

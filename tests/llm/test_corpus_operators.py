@@ -62,6 +62,12 @@ def test_benchmark_passages(spark):
     ("<script>var a='</p>';</script><div class=content><p>First part of it</p><form><p>Sign up</p></form><p>Last</p></div>",
      "First part of it\nLast"),
     ("<p>unclosed <b>text <p>next <!-- gone", "unclosed text\nnext"),
+    ("<html><head><meta charset=utf-8><title>T</title><body><p>The text of the page</p></body></html>", "The text of the page"),
+    ("<head><link rel=icon><p>No body tag either", "No body tag either"),
+    ("<div class='content has-sidebar'><p>Text beside a bar</p><div class=sidebar>Links</div></div>", "Text beside a bar"),
+    ("<p>Logo</p><div class='content sidebar'><article><p>The article inside</p><p class=ad>Buy</p></article></div>", "The article inside"),
+    ("<p>The long main text of this page</p><div class=related><article>Teaser</article></div>", "The long main text of this page"),
+    ("<div class='widget'><p>All text of the page</p></div>", "All text of the page"),
 ])
 def test_main_text(page, text):
     assert html_text.main_text(page) == text
