@@ -12,6 +12,9 @@ Defined results for odd input: null and empty texts match nothing; rows that sha
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.common import read_corpus
@@ -110,11 +113,27 @@ TITLES = [
 ]
 
 
+# Licences whose full texts are files of their own, below license_texts.
+LONG_TEXTS = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+
+
+def long_text(name: str) -> str:
+    return (resources.files("tessera.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
+def _forms(text: str) -> set[str]:
+    """A long text as it is and with each paragraph on one line, which puts its example of a
+    copyright line elsewhere; both also without the appendix on how to apply the licence."""
+    terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)\s", text)[0]
+    return {form for t in (text, terms) for form in (t, "\n\n".join(" ".join(p.split()) for p in re.split(r"\n\s*\n", t)))}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licences, with and without a title, and notices: ``license``, ``text``."""
     texts = dict(TEXTS)
     titled = [(name, f"{title}\n\n{texts[name]}") for name, title in TITLES]
-    return spark.createDataFrame(NOTICES + TEXTS + titled, "license string, text string")
+    long = [(name, form) for name in LONG_TEXTS for form in sorted(_forms(long_text(name)))]
+    return spark.createDataFrame(NOTICES + TEXTS + titled + long, "license string, text string")
 
 
 def canonical_lines(text: Column) -> Column:

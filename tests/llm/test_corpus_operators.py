@@ -94,6 +94,21 @@ def test_licenses_in_any_wrapping(spark):
     assert {r.doc_id: r.text_license for r in found} == {i: name for i, (name, _, _) in enumerate(texts, 1)}
 
 
+def test_long_licenses(spark):
+    """Paragraphs that hold a copyright line keep their lines, unless all are joined."""
+    fill = lambda text, width: "\n\n".join(p if "Copyright (C)" in p else rewrapped(p, width) for p in text.split("\n\n"))
+    texts = {}
+    for name in licenses.LONG_TEXTS:
+        whole = licenses.long_text(name)
+        terms = whole.split("END OF TERMS AND CONDITIONS")[0] + ("END OF TERMS AND CONDITIONS" if "END OF TERMS" in whole else "")
+        for form, text in {"whole": whole, "joined": rewrapped(whole, 100_000), "terms": terms, "narrow": fill(terms, 50),
+                           "wide": fill(terms, 100)}.items():
+            texts[name, form] = text
+    found = licenses.find_licenses(frame(spark, texts.values()), licenses.known_licenses(spark)).collect()
+    licence = {r.doc_id: r.text_license for r in found}
+    assert {key: licence[i] for i, key in enumerate(texts, 1)} == {key: key[0] for key in texts}
+
+
 def test_similar_documents_equal_brute_force(spark, stages):
     texts = []
     for group in range(12):
