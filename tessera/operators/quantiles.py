@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tessera.session import materialize
+
 
 def value_positions(df: DataFrame, value: str, ranges: int = 64, descending: bool = False) -> DataFrame:
     """Histogram of ``value`` with exact positions.
@@ -20,7 +22,8 @@ def value_positions(df: DataFrame, value: str, ranges: int = 64, descending: boo
     (or descending) order over all non-NULL rows, plus ``n_total``.
     """
     v = F.col(value)
-    hist = df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("cnt"))
+    # Read for the split points, the totals and the result, but counted once.
+    hist = materialize(df.filter(v.isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("cnt")))
     # Approximate split points of the distinct values, a bounded list of at most `ranges`.
     splits = sorted(set(x for x in hist.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.01)
                         if x is not None))

@@ -108,6 +108,53 @@ def quarantined_deliveries(raw: DataFrame) -> DataFrame:
                      F.col("raw_cancellation").alias("cancellation"), "reason"))
 
 
+def broken_records(raw_lines: DataFrame, raw_runner: DataFrame) -> DataFrame:
+    """One row per order and problem: its order lines and its courier row are missing or
+    contradict each other. Both sides are one row per order when they meet, so a single full
+    join finds every problem. Values that cannot be read are present, and are not compared."""
+    lines = raw_lines.groupBy("order_id").agg(
+        F.min("customer_id").alias("customer"), F.max("customer_id").alias("other_customer"),
+        F.min("order_time").alias("ordered"), F.max("order_time").alias("last_ordered"))
+    courier = _parsed_runner(_once(raw_runner)).withColumn("delivered", F.col("cancellation").isNull())
+    missing = lambda c: F.col("delivered") & is_none_text(f"raw_{c}")
+    problems = {
+        "no courier row": F.col("delivered").isNull(),
+        "no order lines": F.col("ordered").isNull(),
+        "several customers": F.col("customer") != F.col("other_customer"),
+        "several order times": F.col("ordered") != F.col("last_ordered"),
+        "pickup before order": F.col("pickup_time") < F.col("ordered"),
+        "delivered without pickup": missing("pickup_time"),
+        "delivered without distance": missing("distance"),
+        "delivered without duration": missing("duration"),
+        "cancelled with pickup": ~F.col("delivered") & ~is_none_text("raw_pickup_time"),
+    }
+    named = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, applies in problems.items()]))
+    return lines.join(courier, "order_id", "full").select("order_id", F.explode(named).alias("problem")).distinct()
+
+
+def delivery_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose courier row and order lines are missing or contradict each other."""
+    return broken_records(*_tables(spark, root, "pizza_orders", "runner_orders"))
+
+
+DELIVERY_EXCEPTIONS_SQL = f"""
+WITH l AS (SELECT order_id, count(DISTINCT customer_id) AS c, count(DISTINCT order_time) AS t, min(order_time) AS ordered
+           FROM pizza_orders GROUP BY 1),
+r AS (SELECT order_id, {none_sql('cancellation')} AS delivered, {none_sql('pickup_time')} AS no_pickup, {none_sql('distance')} AS no_distance,
+             {none_sql('duration')} AS no_duration, TRY_CAST({clean_text_sql('pickup_time')} AS TIMESTAMP) AS pickup
+      FROM (SELECT DISTINCT * FROM runner_orders))
+SELECT order_id, 'no courier row' AS problem FROM l WHERE order_id NOT IN (SELECT order_id FROM r)
+UNION SELECT order_id, 'no order lines' FROM r WHERE order_id NOT IN (SELECT order_id FROM l)
+UNION SELECT order_id, 'several customers' FROM l WHERE c > 1
+UNION SELECT order_id, 'several order times' FROM l WHERE t > 1
+UNION SELECT order_id, 'pickup before order' FROM l JOIN r USING (order_id) WHERE pickup < ordered
+UNION SELECT order_id, 'delivered without pickup' FROM r WHERE delivered AND no_pickup
+UNION SELECT order_id, 'delivered without distance' FROM r WHERE delivered AND no_distance
+UNION SELECT order_id, 'delivered without duration' FROM r WHERE delivered AND no_duration
+UNION SELECT order_id, 'cancelled with pickup' FROM r WHERE NOT delivered AND NOT no_pickup
+"""
+
+
 def delivered_orders(raw_runner: DataFrame) -> DataFrame:
     """Distinct ids of delivered orders (cancellation is a spelling of "no value")."""
     return (raw_runner.filter(is_none_text("cancellation")).select("order_id").distinct())

@@ -173,3 +173,36 @@ def promo_window_points(lines: DataFrame, menu: DataFrame, members: DataFrame, b
     mult = F.when(in_window | (F.col("pizza_id") == bonus), factor).otherwise(1)
     return daily.groupBy("customer_id").agg(
         F.sum(F.col("n") * F.col("price") * rate * mult).cast("bigint").alias("points"))
+
+
+def membership_effect(lines: DataFrame, menu: DataFrame, members: DataFrame, days: int = 90) -> DataFrame:
+    """Visits and spending of members in the ``days`` days before they joined and from that day
+    on, per month of joining. Members whose windows reach beyond the days on record are left
+    out, as are those without a sale in either."""
+    daily = daily_counts(lines, menu)
+    # One row: the first and last day with a sale of any customer.
+    known = lines.join(menu.select("pizza_id"), "pizza_id", "left_semi").agg(
+        F.to_date(F.min("order_time")).alias("first_day"), F.to_date(F.max("order_time")).alias("last_day"))
+    observed = (members.crossJoin(F.broadcast(known))
+                .filter((F.date_sub("join_date", days) >= F.col("first_day")) & (F.date_add("join_date", days - 1) <= F.col("last_day")))
+                .select("customer_id", "join_date"))
+    since = F.datediff("sale_date", "join_date")
+    after = F.col("since") >= 0
+    per_day = (daily.join(observed, "customer_id").withColumn("since", since)
+               .filter((F.col("since") >= -days) & (F.col("since") < days))
+               .groupBy("customer_id", "join_date", "since").agg(F.sum(F.col("n") * F.col("price")).alias("spend")))
+    spent = lambda side: F.coalesce(F.sum(F.when(side, F.col("spend"))), F.lit(0))
+    per_member = per_day.groupBy("customer_id", "join_date").agg(
+        F.count_if(~after).alias("visits_before"), F.count_if(after).alias("visits_after"),
+        spent(~after).alias("spend_before"), spent(after).alias("spend_after"))
+    total = lambda c: F.sum(c).cast("bigint").alias(c)
+    return per_member.groupBy(F.trunc("join_date", "month").alias("join_month")).agg(
+        F.count("*").alias("members"), total("visits_before"), total("visits_after"), total("spend_before"), total("spend_after"),
+        F.count_if(F.col("spend_after") > F.col("spend_before")).alias("spent_more"))
+
+
+def readable_sales(lines: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per sale with product, price and whether the customer was a member that day."""
+    sales = dated_sales(lines, menu).join(members.select("customer_id", "join_date"), "customer_id", "left")
+    return sales.select("order_id", "customer_id", "sale_date", "pizza_id", "pizza_name", "price", "join_date",
+                        F.coalesce(F.col("sale_date") >= F.col("join_date"), F.lit(False)).alias("is_member"))

@@ -176,11 +176,14 @@ SELECT CAST(row_number() OVER (ORDER BY amount DESC) AS INTEGER) AS row_no, amou
 """
 
 
+def _trimmed_durations(spark: SparkSession, root: str, lo: int, hi: int) -> DataFrame:
+    runner = read_table(spark, root, "runner_orders").distinct()
+    return P.trim_outliers(runner.select(leading_int("duration").alias("m")), "m", lo, hi)
+
+
 def trimmed_profile(spark: SparkSession, root: str, lo: int = 0, hi: int = 201) -> DataFrame:
     """Delivery duration statistics after keeping only ``lo < value < hi``."""
-    runner = read_table(spark, root, "runner_orders").distinct()
-    v = P.trim_outliers(runner.select(leading_int("duration").alias("m")), "m", lo, hi)
-    st = P.summary_stats(v, "m")
+    st = P.summary_stats(_trimmed_durations(spark, root, lo, hi), "m")
     return st.select("n", F.col("min_value").alias("min_min"), F.col("max_value").alias("max_min"),
                      F.col("mean").cast("decimal(12,2)").alias("mean"), F.col("median").cast("decimal(12,2)").alias("median"),
                      F.col("stddev").cast("decimal(12,2)").alias("stddev"))
@@ -195,6 +198,19 @@ SELECT count(*) AS n, min(m) AS min_min, max(m) AS max_min,
        CAST(round(stddev_samp(m), 2) AS DECIMAL(12,2)) AS stddev FROM v
 """
 
+
+def trimmed_buckets(spark: SparkSession, root: str, lo: int = 0, hi: int = 201, n: int = 100) -> DataFrame:
+    """Delivery durations in ``n`` equal-count buckets after keeping only ``lo < value < hi``:
+    the distribution that the outliers hid."""
+    return equal_count_buckets(_trimmed_durations(spark, root, lo, hi), "m", n)
+
+
+TRIMMED_BUCKETS_SQL = f"""
+WITH v AS (SELECT m, ntile(100) OVER (ORDER BY m) AS bucket FROM (SELECT {leading_int_sql('duration')} AS m
+           FROM (SELECT DISTINCT * FROM runner_orders)) WHERE m > 0 AND m < 201)
+SELECT CAST(bucket AS INTEGER) AS bucket, min(m) AS floor, max(m) AS ceiling, count(*) AS size FROM v GROUP BY 1
+"""
+
 # ---------------------------------------------------------------- key diagnostics
 
 
@@ -305,6 +321,22 @@ FROM employee e LEFT JOIN s ON s.employee_id = e.id LEFT JOIN t ON t.employee_id
 """
 
 
+def join_fanout_total(spark: SparkSession, root: str) -> DataFrame:
+    """What :func:`join_fanout` adds up to: the rows that joining all histories without dates
+    would make, against the salary rows that went in."""
+    joined = join_fanout(spark, root).filter(F.col("joined_rows") > 0)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return joined.agg(F.count("*").alias("employees"), total("salary_rows"), total("joined_rows"))
+
+
+JOIN_FANOUT_TOTAL_SQL = """
+WITH j AS (SELECT e.id, s.from_date FROM employee e JOIN salary s ON s.employee_id = e.id
+           JOIN job_history t ON t.employee_id = e.id AND t.kind = 'title'
+           JOIN job_history d ON d.employee_id = e.id AND d.kind = 'department')
+SELECT count(DISTINCT id) AS employees, count(DISTINCT (id, from_date)) AS salary_rows, count(*) AS joined_rows FROM j
+"""
+
+
 def actor_film_degrees(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of actors per film (films without actors have degree 0) and films
     per actor in the film-actor bridge."""

@@ -50,12 +50,12 @@ def enrich_rentals(spark: SparkSession, root: str) -> DataFrame:
     return _inter(spark, root)
 
 
-_INTER_CTE = """
+INTERACTIONS_CTE = """
 inter AS (SELECT r.rental_id, r.customer_id, r.rental_date, f.film_id, f.title, f.category
           FROM (SELECT DISTINCT rental_id, customer_id, rental_date, inventory_id FROM rental) r
           JOIN inventory i USING (inventory_id) JOIN film f ON f.film_id = i.film_id)"""
 
-ENRICH_RENTALS_SQL = f"WITH {_INTER_CTE} SELECT * FROM inter"
+ENRICH_RENTALS_SQL = f"WITH {INTERACTIONS_CTE} SELECT * FROM inter"
 
 
 def affinity(inter: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def category_affinity(spark: SparkSession, root: str) -> DataFrame:
     return affinity(_inter(spark, root)).drop("films")
 
 
-_AFF_CTE = _INTER_CTE + """,
+_AFF_CTE = INTERACTIONS_CTE + """,
 aff AS (SELECT customer_id, category, count(*) AS rentals, max(rental_date) AS latest FROM inter GROUP BY 1, 2)"""
 
 CATEGORY_AFFINITY_SQL = f"WITH {_AFF_CTE} SELECT * FROM aff"
@@ -91,7 +91,7 @@ def customer_drilldown(spark: SparkSession, root: str, customer: int = 42, by_fi
 
 
 CUSTOMER_DRILLDOWN_SQL = f"""
-WITH {_INTER_CTE}
+WITH {INTERACTIONS_CTE}
 SELECT category, film_id, title, count(*) AS rentals, max(rental_date) AS latest
 FROM inter WHERE customer_id = 42 GROUP BY 1, 2, 3
 """
@@ -177,11 +177,15 @@ def standing(aff: DataFrame, summary: DataFrame, weighted: bool = True) -> DataF
     return hist.select("category", "rentals", F.when(pct == 0, F.lit(1)).otherwise(pct).cast("bigint").alias("percentile"))
 
 
-def first_category_insights_from(aff: DataFrame, top: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def first_category_insights_from(aff: DataFrame, top: DataFrame, summary: DataFrame | None = None,
+                                 stages: Stages | None = None) -> DataFrame:
+    """The figures of each category are stored first: they are few, so Spark sends them to the
+    customers and does not shuffle all customers by category."""
     summary = summary if summary is not None else customer_summary(aff)
     first = top.filter(F.col("category_rank") == 1).select("customer_id", "category", "rentals")
     avg = category_averages_from(aff).select("category", "average")
-    return (first.join(avg, "category").join(standing(aff, summary), ["category", "rentals"])
+    figures = materialize(standing(aff, summary).join(avg, "category"), stages)
+    return (first.join(figures, ["category", "rentals"])
                  .select("customer_id", "category", "rentals",
                          (F.col("rentals") - F.col("average")).cast("bigint").alias("excess"), "percentile"))
 
@@ -189,7 +193,7 @@ def first_category_insights_from(aff: DataFrame, top: DataFrame, summary: DataFr
 def first_category_insights(spark: SparkSession, root: str) -> DataFrame:
     """For each customer's top category: rentals, excess over the category average and a
     'top X percent' standing."""
-    aff = affinity(_inter(spark, root))
+    aff = materialize(affinity(_inter(spark, root)))
     return first_category_insights_from(aff, top_categories_from(aff, 2))
 
 
@@ -258,7 +262,7 @@ def film_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 FILM_POPULARITY_SQL = f"""
-WITH {_INTER_CTE}
+WITH {INTERACTIONS_CTE}
 SELECT film_id, title, category, count(*) AS rentals FROM inter GROUP BY 1, 2, 3
 """
 
@@ -269,7 +273,7 @@ def _ranked(pop: DataFrame, by: str) -> DataFrame:
     return pop.withColumn("film_rank", F.row_number().over(w))
 
 
-def _pick_unseen(wanted: DataFrame, by: str, ranked: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+def _pick_unseen(wanted: DataFrame, by: str, ranked: DataFrame, excluded: DataFrame, k: int, stages: Stages | None) -> DataFrame:
     """For each row of ``wanted`` (customer, ``by``, ``s``), the first ``k`` films of
     ``ranked`` within ``by`` that are not in ``excluded`` (customer, film_id).
 
@@ -278,7 +282,7 @@ def _pick_unseen(wanted: DataFrame, by: str, ranked: DataFrame, excluded: DataFr
     product. The ranked films are stored first, so Spark knows how few they are and does not
     shuffle all customers by category or rank.
     """
-    ranked = materialize(ranked)
+    ranked = materialize(ranked, stages)
     cand = (wanted.withColumn("film_rank", F.explode(F.sequence(F.lit(1), F.col("s") + k)))
                   .join(ranked, [by, "film_rank"])
                   .join(excluded, ["customer_id", "film_id"], "left_anti"))
@@ -286,14 +290,15 @@ def _pick_unseen(wanted: DataFrame, by: str, ranked: DataFrame, excluded: DataFr
     return cand.withColumn("reco_rank", F.row_number().over(w).cast("int")).filter(F.col("reco_rank") <= k)
 
 
-def category_recommendations_from(inter: DataFrame, aff: DataFrame, top: DataFrame, k: int = 3) -> DataFrame:
+def category_recommendations_from(inter: DataFrame, aff: DataFrame, top: DataFrame, k: int = 3,
+                                  stages: Stages | None = None) -> DataFrame:
     pop = film_popularity_from(inter).withColumnRenamed("rentals", "popularity")
     ranked = _ranked(pop, "category").select("category", "film_rank", "film_id", "title", "popularity")
     seen = inter.select("customer_id", "film_id").distinct()
     if "films" not in top.columns:
         top = top.join(aff.select("customer_id", "category", "films"), ["customer_id", "category"])
     wanted = top.select("customer_id", "category_rank", "category", F.col("films").cast("int").alias("s"))
-    recs = _pick_unseen(wanted, "category", ranked, seen, k)
+    recs = _pick_unseen(wanted, "category", ranked, seen, k, stages)
     return recs.select("customer_id", "category_rank", "category", "reco_rank", "film_id", "title", "popularity")
 
 
@@ -304,7 +309,7 @@ def category_recommendations(spark: SparkSession, root: str, k: int = 3) -> Data
     return category_recommendations_from(inter, aff, top_categories_from(aff, 2), k)
 
 
-_CATREC_CTE = _TOP_CTE + """,
+RECOMMENDATIONS_CTE = _TOP_CTE + """,
 pop AS (SELECT film_id, title, category, count(*) AS popularity FROM inter GROUP BY 1, 2, 3),
 seen AS (SELECT DISTINCT customer_id, film_id FROM inter),
 cand AS (SELECT top.customer_id, top.category_rank, top.category, pop.film_id, pop.title, pop.popularity
@@ -314,7 +319,7 @@ catrec AS (SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY custome
             ORDER BY popularity DESC, title, film_id) AS INTEGER) AS reco_rank FROM cand) WHERE reco_rank <= 3)"""
 
 CATEGORY_RECOMMENDATIONS_SQL = f"""
-WITH {_CATREC_CTE}
+WITH {RECOMMENDATIONS_CTE}
 SELECT customer_id, category_rank, category, reco_rank, film_id, title, popularity FROM catrec
 """
 
@@ -366,13 +371,13 @@ ta AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
          ORDER BY rentals DESC, latest DESC, first_name, last_name, actor_id) AS r FROM pa) WHERE r = 1)"""
 
 TOP_ACTOR_SQL = f"""
-WITH {_INTER_CTE}, {_ACTOR_CTE}
+WITH {INTERACTIONS_CTE}, {_ACTOR_CTE}
 SELECT customer_id, actor_id, first_name, last_name, rentals, latest FROM ta
 """
 
 
 def actor_recommendations_from(inter: DataFrame, bridge: DataFrame, tops: DataFrame, catrecs: DataFrame,
-                               k: int = 3) -> DataFrame:
+                               k: int = 3, stages: Stages | None = None) -> DataFrame:
     """Up to ``k`` popular films with the customer's favourite actor, excluding films the
     customer rented and films already recommended by category."""
     pop = film_popularity_from(inter).select("film_id", "title", F.col("rentals").alias("popularity"))
@@ -384,7 +389,7 @@ def actor_recommendations_from(inter: DataFrame, bridge: DataFrame, tops: DataFr
     s = (excluded.join(who, "customer_id").join(bridge.select("film_id", "actor_id"), ["film_id", "actor_id"], "left_semi")
                  .groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("s")))
     wanted = who.join(s, "customer_id", "left").withColumn("s", F.coalesce("s", F.lit(0)))
-    recs = _pick_unseen(wanted, "actor_id", ranked, excluded, k)
+    recs = _pick_unseen(wanted, "actor_id", ranked, excluded, k, stages)
     return recs.select("customer_id", "actor_id", "reco_rank", "film_id", "title", "popularity")
 
 
@@ -399,16 +404,16 @@ def actor_recommendations(spark: SparkSession, root: str, k: int = 3) -> DataFra
     return actor_recommendations_from(inter, bridge, top_actor_from(inter, bridge, actor_names(film)), catrecs, k)
 
 
-ACTOR_RECOMMENDATIONS_SQL = f"""
-WITH {_CATREC_CTE}, {_ACTOR_CTE},
+ALL_RECOMMENDATIONS_CTE = RECOMMENDATIONS_CTE + f""", {_ACTOR_CTE},
 excl AS (SELECT customer_id, film_id FROM seen UNION SELECT customer_id, film_id FROM catrec),
 acand AS (SELECT ta.customer_id, ta.actor_id, pop.film_id, pop.title, pop.popularity
          FROM ta JOIN bridge b ON b.actor_id = ta.actor_id JOIN pop ON pop.film_id = b.film_id
-         WHERE NOT EXISTS (SELECT 1 FROM excl WHERE excl.customer_id = ta.customer_id AND excl.film_id = pop.film_id))
-SELECT customer_id, actor_id, reco_rank, film_id, title, popularity FROM (
+         WHERE NOT EXISTS (SELECT 1 FROM excl WHERE excl.customer_id = ta.customer_id AND excl.film_id = pop.film_id)),
+actrec AS (SELECT customer_id, actor_id, reco_rank, film_id, title, popularity FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY popularity DESC, title, film_id) AS INTEGER) AS reco_rank
-  FROM acand) WHERE reco_rank <= 3
-"""
+  FROM acand) WHERE reco_rank <= 3)"""
+
+ACTOR_RECOMMENDATIONS_SQL = f"WITH {ALL_RECOMMENDATIONS_CTE} SELECT * FROM actrec"
 
 # ------------------------------------------------------------------ campaign table
 
@@ -461,9 +466,10 @@ def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3, stages: Stages
     aff = materialize(affinity(inter), stages)
     top = materialize(top_categories_from(aff, 2), stages)
     bridge = actor_bridge(film)
-    catrecs = materialize(category_recommendations_from(inter, aff, top, k), stages)
+    catrecs = materialize(category_recommendations_from(inter, aff, top, k, stages), stages)
     tops = materialize(top_actor_from(inter, bridge, actor_names(film)), stages)
-    actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k)
+    actrecs = actor_recommendations_from(inter, bridge, tops, catrecs, k, stages)
+
     def first_where(arr: str, pred, field: str):
         return F.try_element_at(F.filter(arr, pred), F.lit(1))[field]
 
@@ -485,7 +491,7 @@ def campaign_from(inter: DataFrame, film: DataFrame, k: int = 3, stages: Stages
         tops.select("customer_id", title_words(F.concat_ws(" ", "first_name", "last_name")).alias("actor")),
         "customer_id")
     summary = customer_summary(aff)
-    msgs = insight_texts(first_category_insights_from(aff, top, summary), second_category_share_from(aff, top, summary),
+    msgs = insight_texts(first_category_insights_from(aff, top, summary, stages), second_category_share_from(aff, top, summary),
                          tops)
     out = cats.join(cr, "customer_id").join(ac, "customer_id").join(msgs, "customer_id")
     return out.select("customer_id", "cat_1", *[f"cat1_reco{i}" for i in range(1, k + 1)],
@@ -550,7 +556,7 @@ def actor_film_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 
 ACTOR_FILM_POPULARITY_SQL = f"""
-WITH {_INTER_CTE},
+WITH {INTERACTIONS_CTE},
 pop AS (SELECT film_id, title, count(*) AS popularity FROM inter GROUP BY 1, 2),
 b AS (SELECT DISTINCT film_id, a.actor_id AS actor_id FROM (SELECT film_id, unnest(actors) AS a FROM film))
 SELECT b.actor_id, pop.film_id, pop.title, pop.popularity FROM pop JOIN b USING (film_id)

@@ -167,6 +167,63 @@ FROM c JOIN plans p USING (plan_id)
 """
 
 
+def _months_until(start: Column, day: Column) -> Column:
+    """The least number of months after ``start`` (clamped to month ends) that reaches ``day``."""
+    months = (F.year(day) - F.year(start)) * 12 + F.month(day) - F.month(start)
+    return F.when(F.add_months(start, months) >= day, months).otherwise(months + 1)
+
+
+def retention(log: DataFrame) -> DataFrame:
+    """Per month of first subscription and number of months after it, the customers and those
+    then on a paid plan, while the log covers the whole cohort.
+
+    Each plan lasts from one number of months to another. Only the two ends are written, as
+    +1 and -1; running sums over a cohort's months give the customers retained, so a long
+    subscription costs no more rows than a short one.
+    """
+    ev = with_next(events(log)).withColumn("first_date", F.min("start_date").over(Window.partitionBy("customer_id")))
+    cohort = F.trunc("first_date", "month").alias("cohort_month")
+    first = F.col("first_date")
+    steps = (ev.filter(F.col("plan_id").isin(*PAID))
+             .select(cohort, F.greatest(_months_until(first, F.col("start_date")), F.lit(1)).alias("since"),
+                     F.when(F.col("next_start").isNotNull(), F.greatest(_months_until(first, F.col("next_start")), F.lit(1))).alias("until"))
+             .select("cohort_month", F.inline(F.array(F.struct(F.col("since").alias("months_after"), F.lit(1).alias("step")),
+                                                      F.struct(F.col("until").alias("months_after"), F.lit(-1).alias("step")))))
+             .filter("months_after is not null").groupBy("cohort_month", "months_after").agg(F.sum("step").alias("step")))
+    cohorts = (log.groupBy("customer_id").agg(F.min("start_date").alias("first_date"))
+               .groupBy(cohort).agg(F.count("*").alias("customers")))
+    # One row: the last day that the log covers.
+    covered = _months_until(F.last_day("cohort_month"), F.date_add("last_date", 1)) - 1
+    months = (cohorts.crossJoin(F.broadcast(log.agg(F.max("start_date").alias("last_date"))))
+              .withColumn("covered", covered).filter("covered >= 1")
+              .select("cohort_month", "customers", F.explode(F.sequence(F.lit(1), "covered")).alias("months_after")))
+    so_far = F.sum(F.coalesce("step", F.lit(0))).over(Window.partitionBy("cohort_month").orderBy("months_after"))
+    return (months.join(steps, ["cohort_month", "months_after"], "left").withColumn("retained", so_far)
+            .select("cohort_month", "months_after", "customers", "retained",
+                    pct_half_up("retained", "customers", 1, "decimal(9,1)").alias("retained_pct")))
+
+
+def subscription_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each starting month are on a paid plan one, two and more months
+    later."""
+    return retention(read_table(spark, root, "subscriptions"))
+
+
+SUBSCRIPTION_RETENTION_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM subscriptions),
+f AS (SELECT customer_id, min(start_date) AS first_date FROM e GROUP BY 1),
+c AS (SELECT *, CAST(date_trunc('month', first_date) AS DATE) AS cohort_month FROM f),
+k AS (SELECT c.*, unnest(range(1, 600)) AS k FROM c),
+kept AS (SELECT * FROM k WHERE CAST(last_day(cohort_month) + to_months(CAST(k AS INTEGER)) AS DATE) <= (SELECT max(start_date) FROM e)),
+p AS (SELECT kept.*, (SELECT e.plan_id FROM e WHERE e.customer_id = kept.customer_id
+                        AND e.start_date <= CAST(first_date + to_months(CAST(k AS INTEGER)) AS DATE)
+                      ORDER BY e.start_date DESC, e.plan_id DESC LIMIT 1) AS plan_id FROM kept),
+a AS (SELECT cohort_month, CAST(k AS INTEGER) AS months_after, count(*) AS customers,
+             count(*) FILTER (WHERE plan_id IN (1, 2, 3)) AS retained FROM p GROUP BY 1, 2)
+SELECT *, {ratio_half_up_sql('retained', 'customers', 1, 100, 'DECIMAL(9,1)')} AS retained_pct FROM a
+"""
+
+
 def conversions_in_period(spark: SparkSession, root: str, plan: int = ANNUAL,
                           start: dt.date = dt.date(2020, 1, 1), end: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
     """Distinct customers starting a plan within a closed date range."""

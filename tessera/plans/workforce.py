@@ -23,6 +23,7 @@ from tessera.functions.numeric import pct_half_up, ratio_half_up
 from tessera.operators import history as H
 from tessera.operators.keys import unique_key_violations
 from tessera.plans.sqlbits import ratio_half_up_sql
+from tessera.session import Stages, materialize
 from tessera.sources import read_table
 
 REPAIR_YEARS = 18
@@ -193,6 +194,94 @@ SELECT * FROM (SELECT employee_id, CAST(row_number() OVER (PARTITION BY employee
 """
 
 
+def _shift_sql(c: str) -> str:
+    return f"(CASE WHEN {c} = DATE '9999-01-01' THEN {c} ELSE CAST({c} + INTERVAL 18 YEAR AS DATE) END)"
+
+
+def positions(raw: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Each title and department of each employee, numbered from the newest, with its length in
+    whole months (up to ``as_of`` for an open one). ``raw`` is the job history before its dates
+    are moved: two of its days can become one, so rows are numbered by the stored dates."""
+    newest = Window.partitionBy("employee_id", "kind").orderBy(F.desc("from_date"), "value")
+    held = (raw.filter(F.col("kind").isin("title", "department"))
+            .withColumn("position_no", F.row_number().over(newest).cast("int")))
+    held = shift_dates(held, DATE_COLUMNS["job_history"])
+    end = F.when(F.col("to_date") == F.lit(OPEN_END), F.lit(as_of)).otherwise(F.col("to_date"))
+    months = ((F.year(end) - F.year("from_date")) * 12 + F.month(end) - F.month("from_date")
+              - (F.day(end) < F.day("from_date")).cast("int"))
+    return held.select("employee_id", "kind", "position_no", "value", F.col("from_date").alias("start_date"),
+                       F.col("to_date").alias("end_date"), F.greatest(months, F.lit(0)).cast("bigint").alias("months"))
+
+
+def position_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every title and department that each employee has held, and for how long."""
+    return positions(read_table(spark, root, "job_history"))
+
+
+POSITION_HISTORY_SQL = f"""
+WITH p AS (SELECT employee_id, kind, value, {_shift_sql('from_date')} AS start_date, {_shift_sql('to_date')} AS end_date,
+                  CAST(row_number() OVER (PARTITION BY employee_id, kind ORDER BY from_date DESC, value) AS INTEGER) AS position_no
+           FROM job_history WHERE kind IN ('title', 'department')),
+e AS (SELECT *, CASE WHEN end_date = DATE '9999-01-01' THEN DATE '2020-08-01' ELSE end_date END AS until FROM p)
+SELECT employee_id, kind, position_no, value, start_date, end_date,
+       CAST(greatest((year(until) - year(start_date)) * 12 + month(until) - month(start_date)
+                     - CASE WHEN day(until) < day(start_date) THEN 1 ELSE 0 END, 0) AS BIGINT) AS months FROM e
+"""
+
+
+def turnover(jh: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per department and year up to ``as_of``: who joined, moved in, moved out and left, between
+    opening and closing headcount. Takes dates of the reporting calendar.
+
+    Each stay is a start and an end. A start on the day another stay of the same employee ends is
+    a move, and so is that end; running sums of both give the headcounts.
+    """
+    stays = jh.filter((F.col("kind") == "department") & (F.col("from_date") < F.col("to_date")))
+    turns = stays.select("employee_id", F.col("value").alias("department_id"),
+                         F.inline(F.array(F.struct(F.lit(1).alias("step"), F.col("from_date").alias("day")),
+                                          F.struct(F.lit(-1).alias("step"), F.col("to_date").alias("day")))))
+    same_day = Window.partitionBy("employee_id", "day")
+    turns = (turns.filter(F.col("day") <= F.lit(as_of))
+             .withColumn("moves", F.min("step").over(same_day) != F.max("step").over(same_day)))
+    counted = lambda step, moves: F.count_if((F.col("step") == step) & (F.col("moves") == moves))
+    changes = turns.groupBy("department_id", F.year("day").alias("year")).agg(
+        counted(1, False).alias("joined"), counted(1, True).alias("moved_in"),
+        counted(-1, True).alias("moved_out"), counted(-1, False).alias("departed"))
+    # Quiet years have no changes but may have staff.
+    years = changes.groupBy("department_id").agg(F.explode(F.sequence(F.min("year"), F.lit(as_of.year))).alias("year"))
+    kinds = ["joined", "moved_in", "moved_out", "departed"]
+    so_far = Window.partitionBy("department_id").orderBy("year")
+    growth = F.col("joined") + F.col("moved_in") - F.col("moved_out") - F.col("departed")
+    return (years.join(changes, ["department_id", "year"], "left").na.fill(0, kinds)
+            .withColumn("closing", F.sum(growth).over(so_far)).withColumn("opening", F.col("closing") - growth)
+            .filter(F.greatest("opening", "closing", *kinds) > 0)
+            .select("department_id", "year", "opening", *kinds, "closing"))
+
+
+def department_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Staff turnover per department and year, as of the reporting date."""
+    return turnover(repaired(spark, root, "job_history"))
+
+
+DEPARTMENT_TURNOVER_SQL = f"""
+WITH s AS (SELECT employee_id, value AS department_id, {_shift_sql('from_date')} AS f, {_shift_sql('to_date')} AS t
+           FROM job_history WHERE kind = 'department'),
+stay AS (SELECT * FROM s WHERE f < t),
+y AS (SELECT department_id, CAST(year AS INTEGER) AS year, make_date(year - 1, 12, 31) AS opened,
+             CASE WHEN year = 2020 THEN DATE '2020-08-01' ELSE make_date(year, 12, 31) END AS closed
+      FROM (SELECT DISTINCT department_id FROM stay) CROSS JOIN (SELECT unnest(range(1900, 2021)) AS year)),
+c AS (SELECT y.department_id, y.year,
+             count(*) FILTER (WHERE f <= opened AND opened < t) AS opening,
+             count(*) FILTER (WHERE f > opened AND f <= closed AND NOT EXISTS (SELECT 1 FROM stay o WHERE o.employee_id = stay.employee_id AND o.t = stay.f)) AS joined,
+             count(*) FILTER (WHERE f > opened AND f <= closed AND EXISTS (SELECT 1 FROM stay o WHERE o.employee_id = stay.employee_id AND o.t = stay.f)) AS moved_in,
+             count(*) FILTER (WHERE t > opened AND t <= closed AND EXISTS (SELECT 1 FROM stay o WHERE o.employee_id = stay.employee_id AND o.f = stay.t)) AS moved_out,
+             count(*) FILTER (WHERE t > opened AND t <= closed AND NOT EXISTS (SELECT 1 FROM stay o WHERE o.employee_id = stay.employee_id AND o.f = stay.t)) AS departed,
+             count(*) FILTER (WHERE f <= closed AND closed < t) AS closing
+      FROM y JOIN stay USING (department_id) GROUP BY 1, 2)
+SELECT * FROM c WHERE greatest(opening, joined, moved_in, moved_out, departed, closing) > 0
+"""
+
+
 def _new_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes not applied yet, one for each employee and date (the highest amount), with
     ``open_from``, the start of the employee's open row."""
@@ -270,10 +359,6 @@ def current_employee_snapshot(spark: SparkSession, root: str, as_of: dt.date = A
                          repaired(spark, root, "job_history"), as_of)
 
 
-def _shift_sql(c: str) -> str:
-    return f"(CASE WHEN {c} = DATE '9999-01-01' THEN {c} ELSE CAST({c} + INTERVAL 18 YEAR AS DATE) END)"
-
-
 _SNAPSHOT_CTE = f"""
 e AS (SELECT id, first_name, last_name, gender, {_shift_sql('hire_date')} AS hire_date FROM employee),
 s AS (SELECT employee_id, amount, to_date,
@@ -407,10 +492,13 @@ UNION ALL SELECT 'title', title, count(*), CAST(sum(salary) AS DOUBLE) / count(*
 """
 
 
-def benchmark_comparison_from(snap: DataFrame) -> DataFrame:
+def benchmark_comparison_from(snap: DataFrame, stages: Stages | None = None) -> DataFrame:
     """Each employee's salary against the rounded mean of each peer group and the whole
-    percent gap to the unrounded mean, computed exactly from the group's salary sum."""
-    groups = peer_groups(snap)
+    percent gap to the unrounded mean, computed exactly from the group's salary sum.
+
+    ``snap`` is read twice and should be stored. The groups are stored, so that Spark sees how
+    few they are and sends them to the employees, not the employees to them."""
+    groups = materialize(peer_groups(snap), stages)
     out = snap.select("employee_id", "salary", *[_peer_value(d).alias(f"__{d}") for d in PEER_DIMENSIONS])
     for d in PEER_DIMENSIONS:
         g = groups.filter(F.col("dimension") == d).select(
@@ -428,7 +516,7 @@ def benchmark_comparison_from(snap: DataFrame) -> DataFrame:
 def benchmark_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Each current employee's salary against the rounded mean of their tenure, gender,
     department and title peers, with whole-percent gaps."""
-    return benchmark_comparison_from(current_employee_snapshot(spark, root))
+    return benchmark_comparison_from(materialize(current_employee_snapshot(spark, root)))
 
 
 BENCHMARK_COMPARISON_SQL = f"""
@@ -453,10 +541,13 @@ JOIN gd ON gd.v = snap.department_id JOIN gl ON gl.v = snap.title
 # ------------------------------------------------------------------ timeline
 
 
-def intersect_from(sal: DataFrame, jh: DataFrame) -> DataFrame:
+def intersect_from(sal: DataFrame, jh: DataFrame, stages: Stages | None = None) -> DataFrame:
     """Career slices where salary, title, department and that department's manager are all
     constant: every combination of overlapping versions, cut to ``[latest from, earliest
-    to)``; times without a manager give no slice."""
+    to)``; times without a manager give no slice.
+
+    The few manager periods are stored first: knowing their size, Spark sends them to the
+    slices and does not shuffle all careers by department."""
     s = sal.select("employee_id", "amount", F.col("from_date").alias("lo"), F.col("to_date").alias("hi"))
     t = jh.filter(F.col("kind") == "title").select("employee_id", F.col("value").alias("title"),
                                                    F.col("from_date").alias("f"), F.col("to_date").alias("t"))
@@ -465,6 +556,7 @@ def intersect_from(sal: DataFrame, jh: DataFrame) -> DataFrame:
     m = jh.filter(F.col("kind") == "manager").select(F.col("value").alias("department_id"),
                                                      F.col("employee_id").alias("manager_id"),
                                                      F.col("from_date").alias("f"), F.col("to_date").alias("t"))
+    m = materialize(m, stages)
     x = H.intersect_periods(s, t, ["employee_id"], ["title"])
     x = H.intersect_periods(x, d, ["employee_id"], ["department_id"])
     x = H.intersect_periods(x, m, ["department_id"], ["manager_id"])
@@ -539,17 +631,18 @@ FROM p
 """
 
 
-def history_report_from(emp: DataFrame, sal: DataFrame, jh: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def history_report_from(emp: DataFrame, sal: DataFrame, jh: DataFrame, as_of: dt.date = AS_OF,
+                        stages: Stages | None = None) -> DataFrame:
     """The employee deep-dive: every labelled career slice (reporting-calendar dates) with
     the employee's and manager's names, age and company tenure at ``as_of``, the current
     peer benchmarks, and the latest rise on the newest slice only; ``event_no`` numbers
     slices newest first."""
-    ev = change_events_of(intersect_from(sal, jh))
+    ev = change_events_of(intersect_from(sal, jh, stages))
     people = emp.select(F.col("id").alias("employee_id"), F.concat_ws(" ", "first_name", "last_name").alias("employee_name"),
                         "gender", "birth_date", "hire_date")
     mgr = emp.select(F.col("id").alias("manager_id"), F.concat_ws(" ", "first_name", "last_name").alias("manager_name"))
-    snap = snapshot_from(emp, sal, jh, as_of)
-    bench = benchmark_comparison_from(snap).drop("salary")
+    snap = materialize(snapshot_from(emp, sal, jh, as_of), stages)
+    bench = benchmark_comparison_from(snap, stages).drop("salary")
     latest = snap.select("employee_id", F.col("rise_pct").alias("__latest_rise"))
     w = Window.partitionBy("employee_id").orderBy(F.col("from_date").desc())
     y = F.lit(as_of.year)

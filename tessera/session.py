@@ -58,6 +58,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop path object and the file system that holds it."""
+    sc = spark.sparkContext
+    location = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Has a folder that this run has written removed when the application ends."""
+    location, files = _filesystem(spark, path)
+    files.deleteOnExit(location)
+
+
 class Stages:
     """Tracks the stage folders one job run writes, so the run can remove them (and
     only them) once its output is written."""
@@ -67,18 +80,17 @@ class Stages:
         self.paths: list[str] = []
 
     def cleanup(self) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for p in self.paths:
-            path = jvm.org.apache.hadoop.fs.Path(p)
-            path.getFileSystem(conf).delete(path, True)
+        for path in self.paths:
+            location, files = _filesystem(self.spark, path)
+            files.delete(location, True)
         self.paths.clear()
 
 
 def materialize(df, stages: Stages | None = None):
     """Computes ``df`` once and writes it as Parquet below the checkpoint folder, cutting
     its lineage (one job, no recomputation; later reads are pruned column scans).
-    With ``stages`` the folder is recorded for removal at the end of the run.
+    With ``stages`` the folder is removed when these are cleaned up, and otherwise when the
+    application ends.
 
     Used for stages that a job reads many times: later stages read the stored rows
     instead of recomputing the joins behind them, plans stay small, and a lost executor
@@ -87,6 +99,7 @@ def materialize(df, stages: Stages | None = None):
     spark = df.sparkSession
     path = scratch_path(spark, "stages")
     df.write.parquet(path)
+    remove_at_exit(spark, path)
     if stages is not None:
         stages.paths.append(path)
     return spark.read.parquet(path)

@@ -60,10 +60,13 @@ def test_insight_numbers_match_components(spark, data_root):
     msgs = {r.customer_id: r for r in rentals.insight_messages(spark, data_root).collect()}
     first = rentals.first_category_insights(spark, data_root).collect()
     assert len(msgs) == len(first)
-    for f in first[:200]:
-        nums = [int(x) for x in re.findall(r"-?\d+", msgs[f.customer_id].insight_cat_1)]
-        assert nums == [f.rentals, f.excess, f.percentile]
-    for s in rentals.second_category_share(spark, data_root).collect()[:200]:
+    assert {f.excess > 0 for f in first} == {True, False}
+    for f in first:
+        text = msgs[f.customer_id].insight_cat_1
+        against = "as many as" if f.excess == 0 else f"{abs(f.excess)} {'more' if f.excess > 0 else 'fewer'} than"
+        assert f" {against} the average " in text
+        assert [int(x) for x in re.findall(r"\d+", text)] == [f.rentals, *([abs(f.excess)] if f.excess else []), f.percentile]
+    for s in rentals.second_category_share(spark, data_root).collect():
         nums = [int(x) for x in re.findall(r"\d+", msgs[s.customer_id].insight_cat_2)]
         assert nums == [s.rentals, s.share_pct]
 

@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_same, duck
 
 MODULES = ["tessera.plans.delivery", "tessera.plans.loyalty", "tessera.plans.profiles", "tessera.plans.rentals",
-           "tessera.plans.subscriptions", "tessera.plans.workforce", "tessera.streaming.feeds"]
+           "tessera.plans.suggestions", "tessera.plans.subscriptions", "tessera.plans.workforce", "tessera.streaming.feeds"]
 
 
 def _cases():
