@@ -1,8 +1,8 @@
 """Line deduplication by an exact set-similarity join, in DataFrame functions only.
 
 Lines are compared as sets of words; a later line goes when its Jaccard similarity with an
-earlier one is at least 0.8. Lines with fewer than ``MIN_WORDS`` different words stay, as
-short lines repeat by nature.
+earlier one is at least 0.8. Lines with fewer than ``MIN_WORDS`` different words go only if an
+earlier line is exactly the same.
 
 Words stand between spaces and are compared without case. Equal sets are one entry of the
 join, so a line that stands in a third of all documents is compared once. Words are ordered
@@ -10,18 +10,25 @@ by rarity. Two similar sets must share a word among the first few of that order
 at places that leave enough words behind them, and must be of similar size. Sketches of the
 sets rule out most pairs that pass; the rest are compared in full.
 
+A set needs one earlier similar set to go, not all of them. Among the sets with a common prefix
+word, each first tries the earlier one that stands in most lines, the one just before it, and
+the first. Only where none of these looks similar is it paired with all. So a group of near
+copies costs one pair for each member, though every two of them are similar. Sets whose single
+partner turns out not to be similar are paired with all afterwards.
+
 Rarity comes from a table of fixed size that counts words by hash, so that it needs no join
 with a vocabulary; any fixed order gives the same result. Words are held as 56-bit hashes
 below their rarity.
 
 Defined results for odd input: a null text stays null; lines keep their white space; the
 order of documents is that of ``doc_id`` (nulls first), and rows that share an id are one
-document whose lines come in turn, so equal lines at the same place of such rows all stay.
+document whose lines come in turn, so equal lines at the same place of such rows all stay;
+blank lines stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.common import read_corpus
 from tessera.llm.components import worth_joining
@@ -41,10 +48,9 @@ def _words(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its number from 0) and ``content`` of the lines long enough to
-    be compared."""
+    """``doc_id``, ``line`` (its number from 0) and ``content`` of the lines that are not blank."""
     return (documents.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line", "content"))
-            .filter(F.length("content") >= 2 * MIN_WORDS - 1))
+            .filter(F.trim("content") != ""))
 
 
 def _rarity(documents: DataFrame) -> DataFrame:
@@ -68,8 +74,8 @@ def _word_sets(lines: DataFrame, rarity: DataFrame) -> DataFrame:
     # Numbers that cannot be null are sorted without boxing.
     magnitude = lambda h: F.coalesce(F.get("rarity", _slot(h)).cast("long"), F.lit(0).cast("long"))
     number = lambda h: F.shiftleft(magnitude(h), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-    return (lines.select("doc_id", "line", F.array_distinct(hashes).alias("hashes"), rarity.scalar().alias("rarity"))
-            .select("doc_id", "line", F.sort_array(F.transform("hashes", number)).alias("words")))
+    return (lines.select("doc_id", "line", "content", F.array_distinct(hashes).alias("hashes"), rarity.scalar().alias("rarity"))
+            .select("doc_id", "line", "content", F.sort_array(F.transform("hashes", number)).alias("words")))
 
 
 def _parity(part: int = 0, parts: int = 1) -> Column:
@@ -90,41 +96,42 @@ def _most_differences(a: Column, b: Column) -> Column:
     return a + b - 2 * _least_overlap(a, b)
 
 
-def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
-    """``doc_id`` and ``lines``, the sorted numbers of the lines to remove, for documents
-    that have any."""
-    rarity = materialize(_rarity(documents), stages)
-    size = F.size("words")
-    prefix = size - F.ceil(size * SIMILAR_NUM / SIMILAR_DEN).cast("int") + 1
-    # A set is named by its words. Small sets go only after this table is stored: a filter
-    # before it would have the words computed twice.
-    named = materialize(_word_sets(_lines(documents), rarity).select(
-        "doc_id", "line", F.xxhash64("words").alias("set"), size.alias("size"), _parity().alias("parity"),
-        F.slice("words", 1, prefix).alias("prefix")), stages).filter(F.col("size") >= MIN_WORDS)
-    # Where a set stands first decides which line is the earlier.
-    place = F.struct("doc_id", "line")
-    sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
-
-    again = sets.filter("n > 1").select("set", "first")
-    index = (named.join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
-             .select("set", "size", "parity", F.posexplode("prefix").alias("at", "word")))
-    left, right = (index.select("word", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "at")]) for side in "ab")
-    behind = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    pairs = (left.join(right, "word")
-             .filter((F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set") < F.col("b_set"))))
-             .filter(F.col("a_size") * SIMILAR_DEN >= F.col("b_size") * SIMILAR_NUM)
-             .filter(F.least("a_at", "b_at") + behind >= _least_overlap(F.col("a_size"), F.col("b_size")))
-             .filter(F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= _most_differences(F.col("a_size"), F.col("b_size")))
-             .select("a_set", "b_set").distinct())
-
-    # Only earlier lines matter to a set: each pair goes from the later set to the earlier one.
-    firsts = lambda side: sets.select(F.col("set").alias(f"{side}_set"), F.col("first").alias(f"{side}_first"))
-    later = F.col("a_first") > F.col("b_first")
-    pairs = materialize(pairs.join(firsts("a"), "a_set").join(firsts("b"), "b_set")
-                        .select(F.when(later, F.col("a_set")).otherwise(F.col("b_set")).alias("set"),
-                                F.when(later, F.col("b_set")).otherwise(F.col("a_set")).alias("other_set"),
-                                F.least("a_first", "b_first").alias("other")), stages)
-
+def _plausible(a: Column, b: Column) -> Column:
+    """Whether sets that share a prefix word can be similar, by their sizes, the places of the
+    word and their sketches. Both are structs as in `repeated_lines`."""
+    smaller, greater = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+    behind = F.least(a["size"] - a["at"], b["size"] - b["at"])
+    return ((smaller * SIMILAR_DEN >= greater * SIMILAR_NUM)
+            & (F.least(a["at"], b["at"]) + behind >= _least_overlap(a["size"], b["size"]))
+            & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= _most_differences(a["size"], b["size"])))
+
+
+def _earlier_partners(index: DataFrame) -> DataFrame:
+    """``set``, ``other_set`` and ``other`` (where it stands first) for earlier sets that can be
+    similar; ``guess`` if only one of a word's sets was tried."""
+    in_turn = Window.partitionBy("word").orderBy("entry.first")
+    before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    likely = [F.max("entry").over(before), F.lag("entry").over(in_turn), F.first("entry").over(before)]
+    earlier = lambda other, entry: (other["first"] < entry["first"]) & _plausible(entry, other)
+    tried = index.select("word", "entry", *[c.alias(f"likely{i}") for i, c in enumerate(likely)])
+    guess = F.coalesce(*[F.when(earlier(F.col(f"likely{i}"), F.col("entry")), F.col(f"likely{i}")) for i in range(len(likely))])
+    return _pair_up(tried.select("word", "entry", guess.alias("guess")), index)
+
+
+def _pair_up(asking: DataFrame, index: DataFrame) -> DataFrame:
+    """The guess of each row of ``asking``, or else all earlier sets of its word that can be similar."""
+    others = index.select(F.col("word").alias("other_word"), F.col("entry").alias("other"))
+    earlier = (F.col("other.first") < F.col("entry.first")) & _plausible(F.col("entry"), F.col("other"))
+    found = F.coalesce("guess", "other")
+    return (asking.join(others, (F.col("word") == F.col("other_word")) & F.col("guess").isNull() & earlier, "left")
+            .filter(found.isNotNull())
+            .select(F.col("entry.set").alias("set"), found["set"].alias("other_set"), found["first"].alias("other"), F.col("guess").isNotNull().alias("guess"))
+            .groupBy("set", "other_set", "other").agg(F.max("guess").alias("guess")))
+
+
+def _similar_pairs(pairs: DataFrame, documents: DataFrame, sets: DataFrame, rarity: DataFrame, stages: Stages) -> DataFrame:
+    """``set`` and ``other``, the place of an earlier similar set, for the sets in ``pairs`` that
+    have one."""
     # The words of the sets in question, from where each stands first.
     asked = pairs.select("set").unionByName(pairs.select(F.col("other_set").alias("set"))).distinct()
     asked = materialize(asked.join(sets, "set").select("first.*", F.xxhash64("first.doc_id", "first.line").alias("place")), stages)
@@ -155,11 +162,42 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     earliest = pairs.groupBy("set").agg(F.min(F.struct("other", "other_set")).alias("best")).select("set", "best.*")
     settled = materialize(similar(earliest), stages)
     rest = similar(pairs.join(settled, "set", "left_anti")).groupBy("set").agg(F.min("other").alias("other"))
-    earlier = settled.unionByName(rest)
+    return materialize(settled.unionByName(rest), stages)
+
+
+def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
+    """``doc_id`` and ``lines``, the sorted numbers of the lines to remove, for documents
+    that have any."""
+    rarity = materialize(_rarity(documents), stages)
+    size = F.size("words")
+    prefix = size - F.ceil(size * SIMILAR_NUM / SIMILAR_DEN).cast("int") + 1
+    # A set is named by its words, a short line by its text. Short lines have no prefix, so they
+    # meet no others.
+    long_enough = size >= MIN_WORDS
+    named = materialize(_word_sets(_lines(documents), rarity).select(
+        "doc_id", "line", F.when(long_enough, F.xxhash64("words")).otherwise(F.xxhash64("content")).alias("set"), size.alias("size"),
+        _parity().alias("parity"), F.slice("words", 1, F.when(long_enough, prefix).otherwise(0)).alias("prefix")), stages)
+    # Where a set stands first decides which line is the earlier.
+    place = F.struct("doc_id", "line")
+    sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
+
+    again = sets.filter("n > 1")
+    entry = F.struct(F.coalesce("n", F.lit(1)).alias("n"), place.alias("first"), "set", "size", "parity", "at")
+    index = (named.filter(F.size("prefix") > 0).join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
+             .select("doc_id", "line", "n", "set", "size", "parity", F.posexplode("prefix").alias("at", "word")).select("word", entry.alias("entry")))
+    pairs = materialize(_earlier_partners(index), stages)
+    earlier = _similar_pairs(pairs.drop("guess"), documents, sets, rarity, stages)
+    failed = materialize(pairs.filter("guess").select("set").distinct().join(earlier, "set", "left_anti"), stages)
+    if not failed.isEmpty():
+        asking = index.join(failed, F.col("entry.set") == failed["set"], "left_semi").withColumn("guess", F.lit(None).cast(index.schema["entry"].dataType))
+        more = materialize(_pair_up(asking, index).drop("guess").join(pairs, ["set", "other_set"], "left_anti"), stages)
+        if not more.isEmpty():
+            earlier = earlier.unionByName(_similar_pairs(more, documents, sets, rarity, stages))
+
     # Of a set with one line and no similar one, nothing can go.
     limits = (sets.join(earlier, "set", "left").filter("n > 1 or other < first")
               .select("set", F.least("first", "other").alias("keep")))
-    return (named.join(limits, "set").filter(place > F.col("keep"))
+    return (named.select("doc_id", "line", "set").join(limits, "set").filter(place > F.col("keep"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 

@@ -158,10 +158,38 @@ def test_repeated_lines(spark, stages):
     texts = [f"{line}\nshort line\nother words stand in this line", f"short line\n{line.upper()}\nkept words of the second text",
              None, "", f"{line} eleven\n\n{line[4:]} zero", line]
     rows = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(frame(spark, texts), stages).collect()}
-    assert rows == {1: (texts[0], 0), 2: ("short line\nkept words of the second text", 1), 3: (None, 0), 4: ("", 0), 5: ("", 2), 6: ("", 1)}
+    assert rows == {1: (texts[0], 0), 2: ("kept words of the second text", 2), 3: (None, 0), 4: ("", 0), 5: ("", 2), 6: ("", 1)}
     assert line_dedup.drop_repeated_lines(frame(spark, texts).limit(0), stages).count() == 0
 
 
+def test_repeated_lines_agree_with_brute_force(spark, stages):
+    """Families of near copies, in which most lines are similar to each other, short lines, and
+    rare words that hide a copy from its family."""
+    rng = random.Random(11)
+    families = [[rng.choice(WORDS) + str(rng.randrange(9)) for _ in range(n)] for n in (5, 6, 9, 12, 25, 40) for _ in range(3)]
+    def copy(words):
+        words = list(words)
+        for _ in range(rng.choice([0, 0, 1, 2, 3])):
+            words[rng.randrange(len(words))] = rng.choice(["rare" + str(rng.randrange(10 ** 6)), rng.choice(WORDS)])
+        return " ".join(words)
+    short = ["Subscribe now!", "subscribe now!", "文字" * 40, "", "  ", "a b a b"]
+    texts = ["\n".join(rng.choice([copy(rng.choice(families)), rng.choice(short)]) for _ in range(8)) for _ in range(250)]
+    seen, kept = [], {}
+    for i, text in enumerate(texts, 1):
+        rest = []
+        for line in text.split("\n"):
+            words = set(line.lower().split())
+            key = words if len(words) >= 5 else line
+            alike = lambda o: o == key if isinstance(key, str) or isinstance(o, str) else 10 * len(o & key) >= 8 * len(o | key)
+            if not line.strip() or not any(alike(o) for o in seen):
+                rest.append(line)
+            if line.strip():
+                seen.append(key)
+        kept[i] = "\n".join(rest)
+    found = line_dedup.drop_repeated_lines(frame(spark, texts), stages)
+    assert {r.doc_id: r.text for r in found.collect()} == kept
+
+
 def test_personal_data(spark, stages):
     texts = ["Mail é a.b@c.example.org, from 10.0.0.1 or 999.1.1.1", "card 4111 1111 1111 1111, not 4111 1111 1111 1112",
              "call +44 (20) 7946-0958 now", None, "", "a@b " * 2000]
