@@ -96,9 +96,14 @@ def _most_differences(a: Column, b: Column) -> Column:
     return a + b - 2 * _least_overlap(a, b)
 
 
+# What is known of a set wherever one of its prefix words stands: how often it stands in lines (as
+# a magnitude), where first (which names it), its size, the place of the word, and its sketch.
+_ENTRY = ["often", "doc_id", "line", "size", "at", "parity"]
+
+
 def _plausible(a: Column, b: Column) -> Column:
     """Whether sets that share a prefix word can be similar, by their sizes, the places of the
-    word and their sketches. Both are structs as in `repeated_lines`."""
+    word and their sketches. Both are entries."""
     smaller, greater = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
     behind = F.least(a["size"] - a["at"], b["size"] - b["at"])
     return ((smaller * SIMILAR_DEN >= greater * SIMILAR_NUM)
@@ -106,62 +111,67 @@ def _plausible(a: Column, b: Column) -> Column:
             & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= _most_differences(a["size"], b["size"])))
 
 
+def _place(entry: Column) -> Column:
+    return F.struct(entry["doc_id"], entry["line"])
+
+
+def _can_be_partner(other: Column, entry: Column) -> Column:
+    return (_place(other) < _place(entry)) & _plausible(entry, other)
+
+
 def _earlier_partners(index: DataFrame) -> DataFrame:
-    """``set``, ``other_set`` and ``other`` (where it stands first) for earlier sets that can be
+    """``first`` and ``other``, the first places of a set and of an earlier one that can be
     similar; ``guess`` if only one of a word's sets was tried."""
-    in_turn = Window.partitionBy("word").orderBy("entry.first")
+    in_turn = Window.partitionBy("word").orderBy("doc_id", "line")
     before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
-    likely = [F.max("entry").over(before), F.lag("entry").over(in_turn), F.first("entry").over(before)]
-    earlier = lambda other, entry: (other["first"] < entry["first"]) & _plausible(entry, other)
-    tried = index.select("word", "entry", *[c.alias(f"likely{i}") for i, c in enumerate(likely)])
-    guess = F.coalesce(*[F.when(earlier(F.col(f"likely{i}"), F.col("entry")), F.col(f"likely{i}")) for i in range(len(likely))])
+    entry = F.struct(*_ENTRY)
+    tried = index.select("word", entry.alias("entry"), F.max(entry).over(before).alias("most"), F.lag(entry).over(in_turn).alias("last"),
+                         F.first(entry).over(before).alias("least"))
+    guess = F.coalesce(*[F.when(_can_be_partner(F.col(c), F.col("entry")), F.col(c)) for c in ("most", "last", "least")])
     return _pair_up(tried.select("word", "entry", guess.alias("guess")), index)
 
 
 def _pair_up(asking: DataFrame, index: DataFrame) -> DataFrame:
     """The guess of each row of ``asking``, or else all earlier sets of its word that can be similar."""
-    others = index.select(F.col("word").alias("other_word"), F.col("entry").alias("other"))
-    earlier = (F.col("other.first") < F.col("entry.first")) & _plausible(F.col("entry"), F.col("other"))
+    others = index.select(F.col("word").alias("other_word"), F.struct(*_ENTRY).alias("other"))
+    open_ = (F.col("word") == F.col("other_word")) & F.col("guess").isNull() & _can_be_partner(F.col("other"), F.col("entry"))
     found = F.coalesce("guess", "other")
-    return (asking.join(others, (F.col("word") == F.col("other_word")) & F.col("guess").isNull() & earlier, "left")
-            .filter(found.isNotNull())
-            .select(F.col("entry.set").alias("set"), found["set"].alias("other_set"), found["first"].alias("other"), F.col("guess").isNotNull().alias("guess"))
-            .groupBy("set", "other_set", "other").agg(F.max("guess").alias("guess")))
+    return (asking.join(others, open_, "left").filter(found.isNotNull())
+            .select(_place(F.col("entry")).alias("first"), _place(found).alias("other"), F.col("guess").isNotNull().alias("guess"))
+            .groupBy("first", "other").agg(F.max("guess").alias("guess")))
 
 
-def _similar_pairs(pairs: DataFrame, documents: DataFrame, sets: DataFrame, rarity: DataFrame, stages: Stages) -> DataFrame:
-    """``set`` and ``other``, the place of an earlier similar set, for the sets in ``pairs`` that
-    have one."""
+def _similar_pairs(pairs: DataFrame, documents: DataFrame, rarity: DataFrame, stages: Stages) -> DataFrame:
+    """The first places of the sets in ``pairs`` that have an earlier similar one."""
     # The words of the sets in question, from where each stands first.
-    asked = pairs.select("set").unionByName(pairs.select(F.col("other_set").alias("set"))).distinct()
-    asked = materialize(asked.join(sets, "set").select("first.*", F.xxhash64("first.doc_id", "first.line").alias("place")), stages)
+    asked = pairs.select("first").unionByName(pairs.select(F.col("other").alias("first"))).distinct()
+    asked = materialize(asked.select("first.*", F.xxhash64("first.doc_id", "first.line").alias("place")), stages)
     wanted = worth_joining(F.xxhash64("doc_id", "line"), asked, "place")
-    whole = _word_sets(_lines(documents).filter(wanted).join(asked, ["doc_id", "line"], "left_semi"), rarity)
+    here = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("line") == F.col("l"))
+    lines = _lines(documents).filter(wanted).join(asked.select(F.col("doc_id").alias("d"), F.col("line").alias("l")), here, "left_semi")
     parities = [f"parity{i}" for i in range(SKETCH_PARTS)]
-    whole = materialize(whole.select(F.xxhash64("words").alias("set"), "words", *[_parity(i, SKETCH_PARTS).alias(p) for i, p in enumerate(parities)]),
+    whole = materialize(_word_sets(lines, rarity).select(F.struct("doc_id", "line").alias("first"), "words", *[_parity(i, SKETCH_PARTS).alias(p) for i, p in enumerate(parities)]),
                         stages)
 
     # Longer sketches rule out most pairs before whole sets are sent to each other.
-    sketches = whole.select("set", F.size("words").alias("size"), *parities).dropDuplicates(["set"])
-    others = sketches.withColumnsRenamed({c: f"other_{c}" for c in sketches.columns})
+    sketches = whole.select("first", F.size("words").alias("size"), *parities).dropDuplicates(["first"])
+    others = sketches.withColumnsRenamed({"first": "other"} | {c: f"other_{c}" for c in ("size", *parities)})
     differ = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities)
-    pairs = materialize(pairs.join(sketches, "set").join(others, "other_set")
-                        .filter(differ <= _most_differences(F.col("size"), F.col("other_size")))
-                        .select("set", "other_set", "other"), stages)
-    words = whole.select("set", "words").dropDuplicates(["set"])
+    pairs = materialize(pairs.select("first", "other").join(sketches, "first").join(others, "other")
+                        .filter(differ <= _most_differences(F.col("size"), F.col("other_size"))).select("first", "other"), stages)
+    words = whole.select("first", "words").dropDuplicates(["first"])
 
     def similar(candidates: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("words", "other_words"))
-        return (candidates.join(words, "set")
-                .join(words.select(F.col("set").alias("other_set"), F.col("words").alias("other_words")), "other_set")
+        return (candidates.join(words, "first")
+                .join(words.select(F.col("first").alias("other"), F.col("words").alias("other_words")), "other")
                 .filter(common * SIMILAR_DEN >= (F.size("words") + F.size("other_words") - common) * SIMILAR_NUM)
-                .select("set", "other"))
+                .select("first"))
 
     # Mostly the earliest candidate is similar and settles a set; the others are compared in
     # full only for sets where it is not.
-    earliest = pairs.groupBy("set").agg(F.min(F.struct("other", "other_set")).alias("best")).select("set", "best.*")
-    settled = materialize(similar(earliest), stages)
-    rest = similar(pairs.join(settled, "set", "left_anti")).groupBy("set").agg(F.min("other").alias("other"))
+    settled = materialize(similar(pairs.groupBy("first").agg(F.min("other").alias("other"))), stages)
+    rest = similar(pairs.join(settled, "first", "left_anti")).distinct()
     return materialize(settled.unionByName(rest), stages)
 
 
@@ -181,23 +191,26 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     place = F.struct("doc_id", "line")
     sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
 
-    again = sets.filter("n > 1")
-    entry = F.struct(F.coalesce("n", F.lit(1)).alias("n"), place.alias("first"), "set", "size", "parity", "at")
+    again = sets.filter("n > 1").select("set", "first", F.floor(F.log2("n")).cast("int").alias("often"))
     index = (named.filter(F.size("prefix") > 0).join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
-             .select("doc_id", "line", "n", "set", "size", "parity", F.posexplode("prefix").alias("at", "word")).select("word", entry.alias("entry")))
+             .select("doc_id", "line", "size", "parity", F.coalesce("often", F.lit(0)).alias("often"), F.posexplode("prefix").alias("at", "word")))
+    # Sent to their words once, for the guesses and for the pairs.
+    index = index.repartition("word")
     pairs = materialize(_earlier_partners(index), stages)
-    earlier = _similar_pairs(pairs.drop("guess"), documents, sets, rarity, stages)
-    failed = materialize(pairs.filter("guess").select("set").distinct().join(earlier, "set", "left_anti"), stages)
+    gone = _similar_pairs(pairs, documents, rarity, stages)
+    failed = materialize(pairs.filter("guess").select("first").distinct().join(gone, "first", "left_anti"), stages)
     if not failed.isEmpty():
-        asking = index.join(failed, F.col("entry.set") == failed["set"], "left_semi").withColumn("guess", F.lit(None).cast(index.schema["entry"].dataType))
-        more = materialize(_pair_up(asking, index).drop("guess").join(pairs, ["set", "other_set"], "left_anti"), stages)
+        entry = F.struct(*_ENTRY)
+        asking = (index.join(failed, place == F.col("first"), "left_semi")
+                  .select("word", entry.alias("entry"), F.lit(None).cast(index.select(entry.alias("e")).schema["e"].dataType).alias("guess")))
+        more = materialize(_pair_up(asking, index).join(pairs, ["first", "other"], "left_anti"), stages)
         if not more.isEmpty():
-            earlier = earlier.unionByName(_similar_pairs(more, documents, sets, rarity, stages))
+            gone = gone.unionByName(_similar_pairs(more, documents, rarity, stages))
 
-    # Of a set with one line and no similar one, nothing can go.
-    limits = (sets.join(earlier, "set", "left").filter("n > 1 or other < first")
-              .select("set", F.least("first", "other").alias("keep")))
-    return (named.select("doc_id", "line", "set").join(limits, "set").filter(place > F.col("keep"))
+    # Of a set that is gone, every line goes; of another, all but the first.
+    gone = gone.select("first", F.lit(True).alias("gone"))
+    limits = sets.join(gone, "first", "left").filter("n > 1 or gone").select("set", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
+    return (named.select("doc_id", "line", "set").join(limits, "set").filter(F.col("gone") | (place > F.col("first")))
             .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines")))
 
 
