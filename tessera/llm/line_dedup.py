@@ -96,19 +96,28 @@ def _most_differences(a: Column, b: Column) -> Column:
     return a + b - 2 * _least_overlap(a, b)
 
 
-# What is known of a set wherever one of its prefix words stands: how often it stands in lines (as
-# a magnitude), where first (which names it), its size, the place of the word, and its sketch.
-_ENTRY = ["often", "doc_id", "line", "size", "at", "parity"]
+# What is known of a set wherever one of its prefix words stands: a number made of how often it
+# stands in lines (as a magnitude), its size and the place of the word; where it stands first
+# (which names it); and its sketch. Everything here is sent once for each prefix word.
+_ENTRY = ["shape", "doc_id", "line", "parity"]
+_SHAPE_BITS = 28
+
+
+def _shape(often: Column, size: Column, at: Column) -> Column:
+    return F.shiftleft(often.cast("long"), 2 * _SHAPE_BITS).bitwiseOR(F.shiftleft(size.cast("long"), _SHAPE_BITS)).bitwiseOR(at.cast("long"))
 
 
 def _plausible(a: Column, b: Column) -> Column:
     """Whether sets that share a prefix word can be similar, by their sizes, the places of the
     word and their sketches. Both are entries."""
-    smaller, greater = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
-    behind = F.least(a["size"] - a["at"], b["size"] - b["at"])
+    low = F.lit((1 << _SHAPE_BITS) - 1).cast("long")
+    size = lambda entry: F.shiftright(entry["shape"], _SHAPE_BITS).bitwiseAND(low)
+    at = lambda entry: entry["shape"].bitwiseAND(low)
+    smaller, greater = F.least(size(a), size(b)), F.greatest(size(a), size(b))
+    behind = F.least(size(a) - at(a), size(b) - at(b))
     return ((smaller * SIMILAR_DEN >= greater * SIMILAR_NUM)
-            & (F.least(a["at"], b["at"]) + behind >= _least_overlap(a["size"], b["size"]))
-            & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= _most_differences(a["size"], b["size"])))
+            & (F.least(at(a), at(b)) + behind >= _least_overlap(size(a), size(b)))
+            & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= _most_differences(size(a), size(b))))
 
 
 def _place(entry: Column) -> Column:
@@ -193,9 +202,11 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
 
     again = sets.filter("n > 1").select("set", "first", F.floor(F.log2("n")).cast("int").alias("often"))
     index = (named.filter(F.size("prefix") > 0).join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
-             .select("doc_id", "line", "size", "parity", F.coalesce("often", F.lit(0)).alias("often"), F.posexplode("prefix").alias("at", "word")))
-    # Sent to their words once, for the guesses and for the pairs.
-    index = index.repartition("word")
+             .select("doc_id", "line", "size", "parity", F.coalesce("often", F.lit(0)).alias("often"), F.posexplode("prefix").alias("at", "word"))
+             .select("word", "doc_id", "line", "parity", _shape(F.col("often"), F.col("size"), F.col("at")).alias("shape")))
+    # Sent to their words once, for the guesses and for the pairs. None of these is ever null, but
+    # without the filter Spark adds one to one side of the join and then sends both.
+    index = index.filter("word is not null and parity is not null and shape is not null").repartition("word")
     pairs = materialize(_earlier_partners(index), stages)
     gone = _similar_pairs(pairs, documents, rarity, stages)
     failed = materialize(pairs.filter("guess").select("first").distinct().join(gone, "first", "left_anti"), stages)
