@@ -52,11 +52,10 @@ def _windows(items: Iterator, width: int) -> dict[str, tuple[int, set[int]]]:
     found: dict[str, tuple[int, set[int]]] = {}
     for item_id, text in items:
         words = words_of(text)
-        if item_id is None or not words:
-            continue
         for i in range(max(1, len(words) - width + 1)):
             part = words[i:i + width]
-            found.setdefault(_framed(part), (len(part), set()))[1].add(item_id)
+            if part:  # passages of items without an id count as hits, but name no item
+                found.setdefault(_framed(part), (len(part), set()))[1].update([] if item_id is None else [item_id])
     return found
 
 

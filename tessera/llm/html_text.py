@@ -2,9 +2,10 @@
 
 Markup is stripped into lines, one per text block, and the text lengths of a sliding
 window of lines are summed. The sums surge where a run of text begins and dive to zero
-where it ends; the richest run is the article. Boundaries of page furniture (menus,
-headers, footers, sidebars, notices, adverts, forms, reader comments) leave a gap of
-empty lines wider than the window, so text on either side never joins one run.
+where it ends; the richest run is the article, with all others that hold a paragraph.
+Boundaries of page furniture (menus, headers, footers, sidebars, notices, adverts, forms,
+reader comments) leave a gap of empty lines wider than the window, so text on either side
+never joins one run.
 
 Defined results for odd input: a null or empty page, or one without text, gives an empty
 string; unclosed tags end with the element that holds them; repeated pages each return
@@ -22,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessera.llm.common import read_corpus
 
 WINDOW_LINES = 3
+# A block of this length is a paragraph, not a label, a tagline or a link.
+PARAGRAPH_CHARACTERS = 100
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -40,6 +43,13 @@ FURNITURE_WORDS = {
     "popup", "promo", "promotion", "recommended", "related", "replies", "reply", "responses", "search", "share",
     "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that may stand beside these in an article. With any other word, as in "related-work" or
+# "notice-period", the element belongs to the text.
+PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "container", "content", "form", "inline", "inner", "item", "items", "left",
+    "link", "links", "list", "main", "outer", "page", "panel", "post", "right", "section", "site", "slot", "text", "top",
+    "unit", "wrap", "wrapper",
+}
 # Words that say what surrounds an element, as in "has-sidebar", not what it is.
 _LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_][\w-]+", re.I)
 # Elements that may stand in a head, besides raw ones; any other ends it.
@@ -59,8 +69,10 @@ def _is_furniture(tag: str, attributes: str, in_article: bool, by_words: bool =
         return False
     for found in _ATTRIBUTE.finditer(attributes) if attributes and by_words else ():
         value = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", _LAYOUT.sub("", found[1] or found[2] or found[3] or ""))
-        if FURNITURE_WORDS & set(re.split(r"[^a-z]+", value.lower())):
-            return True
+        for name in value.lower().split() if in_article else [value.lower()]:
+            words = {w for w in re.split(r"[^a-z]+", name) if len(w) > 1}
+            if words & FURNITURE_WORDS and not (in_article and words - FURNITURE_WORDS - PLACE_WORDS):
+                return True
     return False
 
 
@@ -160,23 +172,26 @@ def main_text(page: str | None) -> str:
 
 
 def _richest_run(found: list[tuple[str, bool]]) -> str:
-    """The blocks of the richest run of text, joined by line feeds. Where a page marks its
-    article, text outside does not count."""
+    """The blocks of the richest run of text and of all others that hold a paragraph, joined by
+    line feeds. Where a page marks its article, text outside does not count."""
     marked = any(inside for _, inside in found)
     lines = [text if inside or not marked else "" for text, inside in found]
     sizes = [len(x) for x in lines] + [0] * WINDOW_LINES
-    best, start, total, window = (0, 0, 0), None, 0, 0
+    runs, start, total, window = [(0, 0, 0)], None, 0, 0
     for i, size in enumerate(sizes):
         window += size - (sizes[i - WINDOW_LINES] if i >= WINDOW_LINES else 0)
         if window and start is None:  # surge
             start, total = i, 0
         total += size
         if start is not None and not window:  # dive
-            best = max(best, (total, -start, i))
+            runs.append((total, -start, i))
             start = None
     if start is not None:
-        best = max(best, (total, -start, len(lines)))
-    return "\n".join(x for x in lines[-best[1]:best[2]] if x)
+        runs.append((total, -start, len(lines)))
+    best = max(runs)
+    kept = [lines[-first:end] for total, first, end in runs
+            if (total, first, end) == best or max(sizes[-first:end], default=0) >= PARAGRAPH_CHARACTERS]
+    return "\n".join(x for run in kept for x in run if x)
 
 
 def extract_text(page: Column) -> Column:

@@ -153,6 +153,21 @@ def test_large_groups_are_cut_into_blocks(spark, stages, monkeypatch):
     assert {r.component_id for r in shingle_join.similar_documents(frame(spark, texts), stages).collect()} == {1}
 
 
+def test_page_text_keeps_the_whole_article():
+    long = "A paragraph that goes on for a good while, so that nobody could take it for a label or a link of some page."
+    article = (f"<article><h2 id='search-algorithms'>Search</h2><section id='related-work'><p>{long} 1</section>"
+               f"<p class='notice-period'>{long} 2</p><div class='ad-slot'>{long} 3</div></article>")
+    assert html_text.main_text(article) == f"Search\n{long} 1\n{long} 2"
+    assert html_text.main_text(f"<body><h1>Title</h1><p>{long} 1<nav><a>Part one</a></nav><p>{long} 2</body>") == f"Title\n{long} 1\n{long} 2"
+    assert html_text.main_text(f"<article><p>{long}</article><article><p>{long} {long}</article>") == f"{long}\n{long} {long}"
+
+
+def test_benchmark_items_without_an_id_count_as_hits(spark):
+    bench = spark.createDataFrame([(None, "ka lo mi"), (4, "mi ru")], "item_id long, text string")
+    found = decontamination.find_passages(frame(spark, ["say ka lo mi ru now"]), bench).first().contamination
+    assert (found.n_words, found.n_hit, found.items) == (6, 4, [4])
+
+
 def test_repeated_lines(spark, stages):
     line = "one two three four five six seven eight nine ten"
     texts = [f"{line}\nshort line\nother words stand in this line", f"short line\n{line.upper()}\nkept words of the second text",
