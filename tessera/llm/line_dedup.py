@@ -201,20 +201,30 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
 
     again = sets.filter("n > 1").select("set", "first", F.floor(F.log2("n")).cast("int").alias("often"))
-    index = (named.filter(F.size("prefix") > 0).join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
-             .select("doc_id", "line", "size", "parity", F.coalesce("often", F.lit(0)).alias("often"), F.posexplode("prefix").alias("at", "word"))
-             .select("word", "doc_id", "line", "parity", _shape(F.col("often"), F.col("size"), F.col("at")).alias("shape")))
-    # Sent to their words once, for the guesses and for the pairs. None of these is ever null, but
-    # without the filter Spark adds one to one side of the join and then sends both.
-    index = index.filter("word is not null and parity is not null and shape is not null").repartition("word")
-    pairs = materialize(_earlier_partners(index), stages)
+    # Each set where it stands first, with its prefix.
+    firsts = materialize(named.filter(F.size("prefix") > 0).join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
+                         .select("doc_id", "line", "size", "parity", "prefix", F.coalesce("often", F.lit(0)).alias("often")), stages)
+
+    def by_word(rows: DataFrame) -> DataFrame:
+        # None of these is ever null, but without the filter Spark adds one to one side of a join
+        # with itself, and then sends both.
+        return (rows.select("doc_id", "line", "size", "parity", "often", F.posexplode("prefix").alias("at", "word"))
+                .select("word", "doc_id", "line", "parity", _shape(F.col("often"), F.col("size"), F.col("at")).alias("shape"))
+                .filter("word is not null and parity is not null and shape is not null"))
+
+    # Sent to their words once, for the guesses and for the pairs.
+    pairs = materialize(_earlier_partners(by_word(firsts).repartition("word")), stages)
     gone = _similar_pairs(pairs, documents, rarity, stages)
     failed = materialize(pairs.filter("guess").select("first").distinct().join(gone, "first", "left_anti"), stages)
     if not failed.isEmpty():
+        named_place = F.xxhash64("doc_id", "line")
+        wanted = worth_joining(named_place, failed.select(F.xxhash64("first.doc_id", "first.line").alias("place")), "place")
+        asking = materialize(by_word(firsts.filter(wanted).join(failed, place == F.col("first"), "left_semi")), stages)
         entry = F.struct(*_ENTRY)
-        asking = (index.join(failed, place == F.col("first"), "left_semi")
-                  .select("word", entry.alias("entry"), F.lit(None).cast(index.select(entry.alias("e")).schema["e"].dataType).alias("guess")))
-        more = materialize(_pair_up(asking, index).join(pairs, ["first", "other"], "left_anti"), stages)
+        no_guess = F.lit(None).cast(asking.select(entry.alias("entry")).schema["entry"].dataType)
+        others = by_word(firsts).filter(worth_joining(F.col("word"), asking, "word"))
+        more = _pair_up(asking.select("word", entry.alias("entry"), no_guess.alias("guess")), others)
+        more = materialize(more.join(pairs, ["first", "other"], "left_anti"), stages)
         if not more.isEmpty():
             gone = gone.unionByName(_similar_pairs(more, documents, rarity, stages))
 
