@@ -217,12 +217,10 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     gone = _similar_pairs(pairs, documents, rarity, stages)
     failed = materialize(pairs.filter("guess").select("first").distinct().join(gone, "first", "left_anti"), stages)
     if not failed.isEmpty():
-        named_place = F.xxhash64("doc_id", "line")
-        wanted = worth_joining(named_place, failed.select(F.xxhash64("first.doc_id", "first.line").alias("place")), "place")
-        asking = materialize(by_word(firsts.filter(wanted).join(failed, place == F.col("first"), "left_semi")), stages)
+        asking = materialize(by_word(firsts.join(failed, place == F.col("first"), "left_semi")), stages)
         entry = F.struct(*_ENTRY)
         no_guess = F.lit(None).cast(asking.select(entry.alias("entry")).schema["entry"].dataType)
-        others = by_word(firsts).filter(worth_joining(F.col("word"), asking, "word"))
+        others = by_word(firsts).join(asking.select("word").distinct(), "word", "left_semi")
         more = _pair_up(asking.select("word", entry.alias("entry"), no_guess.alias("guess")), others)
         more = materialize(more.join(pairs, ["first", "other"], "left_anti"), stages)
         if not more.isEmpty():
