@@ -17,6 +17,7 @@ each; the last sequence of an input partition is padded with end-of-text ids.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,7 +62,8 @@ def _slots(index: Column, size: int, key: int) -> Column:
 
 
 def cut_sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
-    """Rows of ``part``, ``number`` (from 0 in each part), ``doc_ids`` and ``tokens``."""
+    """Rows of ``part``, ``number`` (from 0 in each part), ``doc_ids`` and ``tokens``, which are
+    compressed: they are stored and shuffled before they are written."""
     with open(vocabulary, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
@@ -86,7 +88,7 @@ def cut_sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFra
             number += n
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * n, pa.int32()), pa.array(range(number - n, number), pa.int64()),
-                 pa.array(ids, pa.list_(pa.int64())), pa.array([t.tobytes() for t in tokens], pa.binary())],
+                 pa.array(ids, pa.list_(pa.int64())), pa.array([zlib.compress(t.tobytes()) for t in tokens], pa.binary())],
                 ["part", "number", "doc_ids", "tokens"])
 
         for batch in batches:
@@ -104,12 +106,16 @@ def cut_sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFra
     return documents.select("doc_id", "text").mapInArrow(cut, "part int, number long, doc_ids array<long>, tokens binary")
 
 
+def _unpacked(tokens: Column) -> Column:
+    return F.pandas_udf(lambda t: t.map(zlib.decompress), "binary")(tokens)
+
+
 def write_shards(documents: DataFrame, vocabulary: str, path: str, stages: Stages, length: int = SEQUENCE_TOKENS,
                  shard_sequences: int = SHARD_SEQUENCES, key: int = KEY) -> DataFrame:
     """Writes the shards below ``path``, as files in the order of their names, and returns
     their index: ``slot``, ``shard``, ``offset`` (bytes), ``doc_ids``."""
     stored = scratch_path(documents.sparkSession, "stages")
-    cut_sequences(documents, vocabulary, length).write.option("compression", "zstd").parquet(stored)
+    cut_sequences(documents, vocabulary, length).write.parquet(stored)
     stages.paths.append(stored)
     sequences = documents.sparkSession.read.parquet(stored)
     # Sequences are numbered through: one row for each input partition holds what precedes it.
@@ -120,7 +126,7 @@ def write_shards(documents: DataFrame, vocabulary: str, path: str, stages: Stage
               .withColumn("slot", _slots(F.col("before") + F.col("number"), size, key))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
     (placed.select("shard", "slot", "tokens").repartitionById(max(1, -(-size // shard_sequences)), F.col("shard"))
-     .sortWithinPartitions("slot").select(F.col("tokens").cast("string").alias("value")).write.text(path))
+     .sortWithinPartitions("slot").select(_unpacked(F.col("tokens")).cast("string").alias("value")).write.text(path))
     return placed.select("slot", "shard", ((F.col("slot") % shard_sequences) * record_bytes(length)).alias("offset"), "doc_ids")
 
 
