@@ -28,6 +28,8 @@ blank lines stay.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.common import read_corpus
@@ -39,8 +41,10 @@ MIN_WORDS = 5
 SIMILAR_NUM, SIMILAR_DEN = 8, 10
 # Slots of the rarity table.
 RARITY_SLOTS = 1 << 20
-# Words of 64 bits in the sketches that rule out candidates.
+# Words of 64 bits in the sketches that rule out candidates. In the index only sets of more than
+# LONG_SET words have them all; for the others one is enough.
 SKETCH_PARTS = 4
+LONG_SET = 96
 
 
 def _words(line: Column) -> Column:
@@ -86,6 +90,17 @@ def _parity(part: int = 0, parts: int = 1) -> Column:
     return F.aggregate("words", F.lit(0).cast("long"), lambda s, w: s.bitwiseXOR(mine(w)))
 
 
+_PARITIES = [f"parity{i}" for i in range(SKETCH_PARTS)]
+
+
+def _short_sketch() -> list[Column]:
+    """The sketch of a set in the index. The parts of a long set together, by exclusive or, are
+    what a smaller set has as its first part."""
+    long = F.size("words") > LONG_SET
+    return [F.when(long, _parity(i, SKETCH_PARTS)).otherwise(F.lit(0).cast("long") if i else _parity()).alias(p)
+            for i, p in enumerate(_PARITIES)]
+
+
 def _least_overlap(a: Column, b: Column) -> Column:
     """The fewest common words with which sets of these sizes are similar."""
     return F.ceil((a + b) * SIMILAR_NUM / (SIMILAR_NUM + SIMILAR_DEN))
@@ -99,7 +114,7 @@ def _most_differences(a: Column, b: Column) -> Column:
 # What is known of a set wherever one of its prefix words stands: a number made of how often it
 # stands in lines (as a magnitude), its size and the place of the word; where it stands first
 # (which names it); and its sketch. Everything here is sent once for each prefix word.
-_ENTRY = ["shape", "doc_id", "line", "parity"]
+_ENTRY = ["shape", "doc_id", "line", *_PARITIES]
 _SHAPE_BITS = 28
 
 
@@ -107,25 +122,49 @@ def _shape(often: Column, size: Column, at: Column) -> Column:
     return F.shiftleft(often.cast("long"), 2 * _SHAPE_BITS).bitwiseOR(F.shiftleft(size.cast("long"), _SHAPE_BITS)).bitwiseOR(at.cast("long"))
 
 
-def _plausible(a: Column, b: Column) -> Column:
-    """Whether sets that share a prefix word can be similar, by their sizes, the places of the
-    word and their sketches. Both are entries."""
-    low = F.lit((1 << _SHAPE_BITS) - 1).cast("long")
-    size = lambda entry: F.shiftright(entry["shape"], _SHAPE_BITS).bitwiseAND(low)
-    at = lambda entry: entry["shape"].bitwiseAND(low)
-    smaller, greater = F.least(size(a), size(b)), F.greatest(size(a), size(b))
-    behind = F.least(size(a) - at(a), size(b) - at(b))
+Entry = dict[str, Column]
+
+
+def _entry(prefix: str = "", within: str | None = None) -> Entry:
+    """The parts of an entry, which are columns of their own or lie within one."""
+    return {c: F.col(within)[c] if within else F.col(prefix + c) for c in _ENTRY}
+
+
+def _size(entry: Entry) -> Column:
+    return F.shiftright(entry["shape"], _SHAPE_BITS).bitwiseAND(F.lit((1 << _SHAPE_BITS) - 1).cast("long"))
+
+
+def _words_from_here(entry: Entry) -> Column:
+    """The words of a set from the place of this prefix word on."""
+    return _size(entry) - entry["shape"].bitwiseAND(F.lit((1 << _SHAPE_BITS) - 1).cast("long"))
+
+
+def _plausible(a: Entry, b: Entry) -> Column:
+    """Whether sets can be similar by their sizes and sketches."""
+    smaller, greater = F.least(_size(a), _size(b)), F.greatest(_size(a), _size(b))
+    differ = [a[p].bitwiseXOR(b[p]) for p in _PARITIES]
+    apart = sum((F.bit_count(d) for d in differ[1:]), F.bit_count(differ[0]))
+    together = F.bit_count(reduce(Column.bitwiseXOR, differ))
+    same_kind = (smaller > LONG_SET) | (greater <= LONG_SET)
+    most = (smaller + greater) * (SIMILAR_DEN - SIMILAR_NUM)
     return ((smaller * SIMILAR_DEN >= greater * SIMILAR_NUM)
-            & (F.least(at(a), at(b)) + behind >= _least_overlap(size(a), size(b)))
-            & (F.bit_count(a["parity"].bitwiseXOR(b["parity"])) <= _most_differences(size(a), size(b))))
+            & (F.when(same_kind, apart).otherwise(together) * (SIMILAR_DEN + SIMILAR_NUM) <= most))
+
+
+def _first_in_common(a: Entry, b: Entry) -> Column:
+    """Whether this can be the first word that similar sets share: then all words they share
+    stand from here on. Every similar pair meets at such a word."""
+    least = (_size(a) + _size(b)) * SIMILAR_NUM
+    return ((_words_from_here(a) * (SIMILAR_DEN + SIMILAR_NUM) >= least)
+            & (_words_from_here(b) * (SIMILAR_DEN + SIMILAR_NUM) >= least))
 
 
-def _place(entry: Column) -> Column:
-    return F.struct(entry["doc_id"], entry["line"])
+def _place(entry: Entry) -> Column:
+    return F.struct(entry["doc_id"].alias("doc_id"), entry["line"].alias("line"))
 
 
-def _can_be_partner(other: Column, entry: Column) -> Column:
-    return (_place(other) < _place(entry)) & _plausible(entry, other)
+def _can_be_partner(other: Entry, entry: Entry) -> Column:
+    return _plausible(entry, other) & (_place(other) < _place(entry))
 
 
 def _earlier_partners(index: DataFrame) -> DataFrame:
@@ -134,19 +173,21 @@ def _earlier_partners(index: DataFrame) -> DataFrame:
     in_turn = Window.partitionBy("word").orderBy("doc_id", "line")
     before = in_turn.rowsBetween(Window.unboundedPreceding, -1)
     entry = F.struct(*_ENTRY)
-    tried = index.select("word", entry.alias("entry"), F.max(entry).over(before).alias("most"), F.lag(entry).over(in_turn).alias("last"),
+    tried = index.select("word", *_ENTRY, F.max(entry).over(before).alias("most"), F.lag(entry).over(in_turn).alias("last"),
                          F.first(entry).over(before).alias("least"))
-    guess = F.coalesce(*[F.when(_can_be_partner(F.col(c), F.col("entry")), F.col(c)) for c in ("most", "last", "least")])
-    return _pair_up(tried.select("word", "entry", guess.alias("guess")), index)
+    guess = F.coalesce(*[F.when(_can_be_partner(_entry(within=c), _entry()), _place(_entry(within=c))) for c in ("most", "last", "least")])
+    return _pair_up(tried.select("word", *_ENTRY, guess.alias("guess")), index)
 
 
 def _pair_up(asking: DataFrame, index: DataFrame) -> DataFrame:
     """The guess of each row of ``asking``, or else all earlier sets of its word that can be similar."""
-    others = index.select(F.col("word").alias("other_word"), F.struct(*_ENTRY).alias("other"))
-    open_ = (F.col("word") == F.col("other_word")) & F.col("guess").isNull() & _can_be_partner(F.col("other"), F.col("entry"))
-    found = F.coalesce("guess", "other")
+    others = index.withColumnsRenamed({c: f"other_{c}" for c in ("word", *_ENTRY)})
+    entry, other = _entry(), _entry("other_")
+    open_ = ((F.col("word") == F.col("other_word")) & F.col("guess").isNull() & _first_in_common(entry, other)
+             & _can_be_partner(other, entry))
+    found = F.coalesce(F.col("guess"), F.when(F.col("other_word").isNotNull(), _place(other)))
     return (asking.join(others, open_, "left").filter(found.isNotNull())
-            .select(_place(F.col("entry")).alias("first"), _place(found).alias("other"), F.col("guess").isNotNull().alias("guess"))
+            .select(_place(entry).alias("first"), found.alias("other"), F.col("guess").isNotNull().alias("guess"))
             .groupBy("first", "other").agg(F.max("guess").alias("guess")))
 
 
@@ -158,14 +199,13 @@ def _similar_pairs(pairs: DataFrame, documents: DataFrame, rarity: DataFrame, st
     wanted = worth_joining(F.xxhash64("doc_id", "line"), asked, "place")
     here = F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("line") == F.col("l"))
     lines = _lines(documents).filter(wanted).join(asked.select(F.col("doc_id").alias("d"), F.col("line").alias("l")), here, "left_semi")
-    parities = [f"parity{i}" for i in range(SKETCH_PARTS)]
-    whole = materialize(_word_sets(lines, rarity).select(F.struct("doc_id", "line").alias("first"), "words", *[_parity(i, SKETCH_PARTS).alias(p) for i, p in enumerate(parities)]),
+    whole = materialize(_word_sets(lines, rarity).select(F.struct("doc_id", "line").alias("first"), "words", *[_parity(i, SKETCH_PARTS).alias(p) for i, p in enumerate(_PARITIES)]),
                         stages)
 
     # Longer sketches rule out most pairs before whole sets are sent to each other.
-    sketches = whole.select("first", F.size("words").alias("size"), *parities).dropDuplicates(["first"])
-    others = sketches.withColumnsRenamed({"first": "other"} | {c: f"other_{c}" for c in ("size", *parities)})
-    differ = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in parities)
+    sketches = whole.select("first", F.size("words").alias("size"), *_PARITIES).dropDuplicates(["first"])
+    others = sketches.withColumnsRenamed({"first": "other"} | {c: f"other_{c}" for c in ("size", *_PARITIES)})
+    differ = sum(F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in _PARITIES)
     pairs = materialize(pairs.select("first", "other").join(sketches, "first").join(others, "other")
                         .filter(differ <= _most_differences(F.col("size"), F.col("other_size"))).select("first", "other"), stages)
     words = whole.select("first", "words").dropDuplicates(["first"])
@@ -195,7 +235,7 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     long_enough = size >= MIN_WORDS
     named = materialize(_word_sets(_lines(documents), rarity).select(
         "doc_id", "line", F.when(long_enough, F.xxhash64("words")).otherwise(F.xxhash64("content")).alias("set"), size.alias("size"),
-        _parity().alias("parity"), F.slice("words", 1, F.when(long_enough, prefix).otherwise(0)).alias("prefix")), stages)
+        *_short_sketch(), F.slice("words", 1, F.when(long_enough, prefix).otherwise(0)).alias("prefix")), stages)
     # Where a set stands first decides which line is the earlier.
     place = F.struct("doc_id", "line")
     sets = materialize(named.groupBy("set").agg(F.min(place).alias("first"), F.count("*").alias("n")), stages)
@@ -203,14 +243,14 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     again = sets.filter("n > 1").select("set", "first", F.floor(F.log2("n")).cast("int").alias("often"))
     # Each set where it stands first, with its prefix.
     firsts = materialize(named.filter(F.size("prefix") > 0).join(again, "set", "left").filter(F.col("first").isNull() | (F.col("first") == place))
-                         .select("doc_id", "line", "size", "parity", "prefix", F.coalesce("often", F.lit(0)).alias("often")), stages)
+                         .select("doc_id", "line", "size", *_PARITIES, "prefix", F.coalesce("often", F.lit(0)).alias("often")), stages)
 
     def by_word(rows: DataFrame) -> DataFrame:
         # None of these is ever null, but without the filter Spark adds one to one side of a join
         # with itself, and then sends both.
-        return (rows.select("doc_id", "line", "size", "parity", "often", F.posexplode("prefix").alias("at", "word"))
-                .select("word", "doc_id", "line", "parity", _shape(F.col("often"), F.col("size"), F.col("at")).alias("shape"))
-                .filter("word is not null and parity is not null and shape is not null"))
+        return (rows.select("doc_id", "line", "size", *_PARITIES, "often", F.posexplode("prefix").alias("at", "word"))
+                .select("word", "doc_id", "line", *_PARITIES, _shape(F.col("often"), F.col("size"), F.col("at")).alias("shape"))
+                .filter(" and ".join(f"{c} is not null" for c in ("word", "shape", *_PARITIES))))
 
     # Sent to their words once, for the guesses and for the pairs.
     pairs = materialize(_earlier_partners(by_word(firsts).repartition("word")), stages)
@@ -218,10 +258,9 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     failed = materialize(pairs.filter("guess").select("first").distinct().join(gone, "first", "left_anti"), stages)
     if not failed.isEmpty():
         asking = materialize(by_word(firsts.join(failed, place == F.col("first"), "left_semi")), stages)
-        entry = F.struct(*_ENTRY)
-        no_guess = F.lit(None).cast(asking.select(entry.alias("entry")).schema["entry"].dataType)
+        no_guess = F.lit(None).cast(pairs.schema["other"].dataType)
         others = by_word(firsts).join(asking.select("word").distinct(), "word", "left_semi")
-        more = _pair_up(asking.select("word", entry.alias("entry"), no_guess.alias("guess")), others)
+        more = _pair_up(asking.select("word", *_ENTRY, no_guess.alias("guess")), others)
         more = materialize(more.join(pairs, ["first", "other"], "left_anti"), stages)
         if not more.isEmpty():
             gone = gone.unionByName(_similar_pairs(more, documents, rarity, stages))
