@@ -26,7 +26,7 @@ from tessera.functions import title_words
 from tessera.functions.numeric import pct_half_up, ratio_half_even
 from tessera.operators.keys import key_overlap_counts, orphan_rows_of
 from tessera.plans.sqlbits import ratio_half_up_sql
-from tessera.session import Stages, materialize
+from tessera.session import Stages, materialize, spread
 from tessera.sources import read_table
 
 # --------------------------------------------------------------------- base tables
@@ -337,12 +337,17 @@ def actor_names(film: DataFrame) -> DataFrame:
                 .dropDuplicates(["actor_id"]))
 
 
-def top_actor_from(inter: DataFrame, bridge: DataFrame, names: DataFrame) -> DataFrame:
+def top_actor_from(inter: DataFrame, bridge: DataFrame, names: DataFrame, rows: int | None = None) -> DataFrame:
     """Each customer's favourite actor: rentals desc, latest desc, first name, last name,
     actor id. Interactions are reduced to (customer, film) first and aggregated on ids
-    only; names join afterwards from the small actor table."""
+    only; names join afterwards from the small actor table.
+
+    Customers are dealt out before their films are multiplied by actors, so the multiplied rows
+    are never shuffled. ``rows`` is the number of interactions, or a bound on it; without it
+    they are counted, which is cheap if they are stored."""
     per_film = inter.groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("n"),
                                                            F.max("rental_date").alias("latest"))
+    per_film = spread(per_film, inter.count() if rows is None else rows, "customer_id")
     per_actor = (per_film.join(bridge, "film_id")
                  .groupBy("customer_id", "actor_id")
                  .agg(F.sum("n").alias("rentals"), F.count("*").alias("films"), F.max("latest").alias("latest"))
@@ -358,7 +363,8 @@ def top_actor_from(inter: DataFrame, bridge: DataFrame, names: DataFrame) -> Dat
 def top_actor(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's favourite actor by rentals, with fixed tie-breaks."""
     film = read_table(spark, root, "film")
-    return top_actor_from(_inter(spark, root), actor_bridge(film), actor_names(film)).drop("films")
+    return top_actor_from(_inter(spark, root), actor_bridge(film), actor_names(film),
+                          read_table(spark, root, "rental").count()).drop("films")
 
 
 _ACTOR_CTE = """

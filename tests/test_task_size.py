@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessera import session
-from tessera.plans import workforce
+from tessera.plans import rentals, workforce
 
 
 def _tasks(df):
@@ -13,6 +13,18 @@ def _tasks(df):
     return df.select(F.spark_partition_id()).distinct().count()
 
 
+def test_favourite_actors_take_more_tasks_for_more_rentals(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    inter = spark.range(400).select(F.col("id").alias("rental_id"), (F.col("id") % 200).alias("customer_id"), (F.col("id") % 2).alias("film_id"),
+                                    F.lit(dt.datetime(2020, 1, 1)).alias("rental_date"))
+    # Values in SQL have a known size, as stored tables do.
+    bridge = spark.sql("SELECT * FROM VALUES (0L, 1L), (1L, 1L), (1L, 2L) AS t(film_id, actor_id)")
+    names = spark.sql("SELECT * FROM VALUES (1L, 'B', 'B'), (2L, 'A', 'A') AS t(actor_id, first_name, last_name)")
+    tops = rentals.top_actor_from(inter, bridge, names)
+    assert _tasks(tops) > 8
+    assert {(r.customer_id, r.actor_id, r.rentals) for r in tops.collect()} == {(c, 1 + c % 2, 2) for c in range(200)}
+
+
 def test_history_report_takes_more_tasks_for_more_versions(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     day, end = dt.date(2010, 1, 1), dt.date(9999, 1, 1)
