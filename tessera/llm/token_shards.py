@@ -62,8 +62,7 @@ def _slots(index: Column, size: int, key: int) -> Column:
 
 
 def cut_sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFrame:
-    """Rows of ``part``, ``number`` (from 0 in each part), ``doc_ids`` and ``tokens``, which are
-    compressed: they are stored and shuffled before they are written."""
+    """Rows of ``part``, ``number`` (from 0 in each part), ``doc_ids`` and ``tokens``."""
     with open(vocabulary, "rb") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
 
@@ -88,7 +87,7 @@ def cut_sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFra
             number += n
             return pa.RecordBatch.from_arrays(
                 [pa.array([part] * n, pa.int32()), pa.array(range(number - n, number), pa.int64()),
-                 pa.array(ids, pa.list_(pa.int64())), pa.array([zlib.compress(t.tobytes()) for t in tokens], pa.binary())],
+                 pa.array(ids, pa.list_(pa.int64())), pa.array([t.tobytes() for t in tokens], pa.binary())],
                 ["part", "number", "doc_ids", "tokens"])
 
         for batch in batches:
@@ -106,6 +105,16 @@ def cut_sequences(documents: DataFrame, vocabulary: str, length: int) -> DataFra
     return documents.select("doc_id", "text").mapInArrow(cut, "part int, number long, doc_ids array<long>, tokens binary")
 
 
+# Sequences are stored before they are shuffled. Compressed many at a time they take a quarter less
+# room than one by one, as texts share passages.
+_STORED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9", "parquet.page.size": str(4 << 20)}
+
+
+def _packed(tokens: Column) -> Column:
+    """Sequences compressed one by one, for the shuffle."""
+    return F.pandas_udf(lambda t: t.map(zlib.compress), "binary")(tokens)
+
+
 def _unpacked(tokens: Column) -> Column:
     return F.pandas_udf(lambda t: t.map(zlib.decompress), "binary")(tokens)
 
@@ -115,7 +124,7 @@ def write_shards(documents: DataFrame, vocabulary: str, path: str, stages: Stage
     """Writes the shards below ``path``, as files in the order of their names, and returns
     their index: ``slot``, ``shard``, ``offset`` (bytes), ``doc_ids``."""
     stored = scratch_path(documents.sparkSession, "stages")
-    cut_sequences(documents, vocabulary, length).write.parquet(stored)
+    cut_sequences(documents, vocabulary, length).write.options(**_STORED).parquet(stored)
     stages.paths.append(stored)
     sequences = documents.sparkSession.read.parquet(stored)
     # Sequences are numbered through: one row for each input partition holds what precedes it.
@@ -125,7 +134,7 @@ def write_shards(documents: DataFrame, vocabulary: str, path: str, stages: Stage
     placed = (sequences.join(F.broadcast(parts), "part")
               .withColumn("slot", _slots(F.col("before") + F.col("number"), size, key))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
-    (placed.select("shard", "slot", "tokens").repartitionById(max(1, -(-size // shard_sequences)), F.col("shard"))
+    (placed.select("shard", "slot", _packed(F.col("tokens")).alias("tokens")).repartitionById(max(1, -(-size // shard_sequences)), F.col("shard"))
      .sortWithinPartitions("slot").select(_unpacked(F.col("tokens")).cast("string").alias("value")).write.text(path))
     return placed.select("slot", "shard", ((F.col("slot") % shard_sequences) * record_bytes(length)).alias("offset"), "doc_ids")
 

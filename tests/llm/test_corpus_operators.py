@@ -262,6 +262,16 @@ def test_shards_hold_every_text_once(spark, stages, tmp_path):
     assert {k for k in held if not isinstance(k, tuple)} == set(range(1, 41))
 
 
+def test_stored_sequences_share_their_passages(spark, stages, tmp_path):
+    """Random letters hardly compress, so only what texts have in common can save room."""
+    rng = random.Random(8)
+    text = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(9000))  # made up
+    index = token_shards.write_shards(frame(spark, [text] * 60), tokens.vocabulary_path(), str(tmp_path / "shards"), stages)
+    raw = index.count() * token_shards.record_bytes()
+    stored = sum(os.path.getsize(f) for f in glob.glob(os.path.join(stages.paths[0].removeprefix("file:"), "part-*")))
+    assert stored < raw / 3
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 64, 1000])
 def test_permutation_is_a_permutation(size):
     assert sorted(token_shards.permute(np.arange(size), size, 42)) == list(range(size))
