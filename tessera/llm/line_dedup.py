@@ -259,8 +259,7 @@ def repeated_lines(documents: DataFrame, stages: Stages) -> DataFrame:
     if not failed.isEmpty():
         asking = materialize(by_word(firsts.join(failed, place == F.col("first"), "left_semi")), stages)
         no_guess = F.lit(None).cast(pairs.schema["other"].dataType)
-        others = by_word(firsts).join(asking.select("word").distinct(), "word", "left_semi")
-        more = _pair_up(asking.select("word", *_ENTRY, no_guess.alias("guess")), others)
+        more = _pair_up(asking.select("word", *_ENTRY, no_guess.alias("guess")), by_word(firsts))
         more = materialize(more.join(pairs, ["first", "other"], "left_anti"), stages)
         if not more.isEmpty():
             gone = gone.unionByName(_similar_pairs(more, documents, rarity, stages))
